@@ -30,6 +30,7 @@ from periodica.plans import refresh as RF
 from periodica.session import new_work_dir
 from periodica.sinks import tables as S
 from periodica.sources.tables import landing_zone, read_table
+from periodica.streaming import jobs as ST
 
 # The day the fetched tables describe, and the run clock of that day's ingest.
 RUN_DAY = dt.date(2026, 3, 12)
@@ -376,3 +377,40 @@ def notebook_reports(spark: SparkSession, d: str) -> DataFrame:
     targets = _refresh_targets(spark, "notebook_reports")
     RF.refresh_reports(spark, landing_zone(spark, d), targets, RUN_DAY, LAYOUT)
     return NB.review(spark, targets, RUN_DAY).top
+
+
+# --- streaming -------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_work_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_yearly_sum(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_yearly_sum")
+    return ST.run_yearly_sum(spark, d, out, ck, LAYOUT)
+
+
+def stream_refresh_best_year(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_refresh_best_year")
+    return ST.run_refresh_best_year(spark, d, out, ck, LAYOUT)
+
+
+def stream_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_latest_snapshot")
+    return ST.run_latest_snapshot(spark, d, out, ck, LAYOUT)
+
+
+def stream_manifest_upsert(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_manifest_upsert")
+    return ST.run_manifest_upsert(spark, d, out, ck)
+
+
+def stream_line_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_line_quarantine")
+    return ST.run_line_quarantine(spark, d, out, ck)
+
+
+def stream_land_files(spark: SparkSession, d: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_land_files")
+    return ST.run_land_files(spark, d, out, ck, LAYOUT)
