@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 # Ship this module's functions to executors by value, so Python workers need
 # no installed copy of the library to run the check.
@@ -36,7 +37,7 @@ def _one_value(text) -> bool | None:
     return True
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def _one_json_value_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_one_value).astype("boolean")
 
