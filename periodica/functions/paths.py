@@ -6,8 +6,6 @@ from pyspark.sql import Column, functions as F
 
 from periodica.layout import Layout
 
-# ingest_dt= followed by a four-digit year, then an optional /MM and an optional /DD.
-INGEST_DT = r"ingest_dt=([0-9]{4})(?:/([0-9]{2}))?(?:/([0-9]{2}))?"
 # Everything before the first dated ingest_dt= segment.
 BEFORE_INGEST_DT = r"^(.*?)ingest_dt=[0-9]{4}"
 
@@ -16,21 +14,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The whole YYYY[/MM[/DD]] run after the first dated ingest_dt=, in one match.
+INGEST_DT_RUN = r"ingest_dt=([0-9]{4}(?:/[0-9]{2}){0,2})"
+
+
 def ingest_date(path: Column | str) -> Column:
     """Snapshot date of an object path; missing month or day is 1.
 
     Paths without ``ingest_dt=`` and four digits give null.  An impossible date
     such as month 13 raises when evaluated (ANSI ``make_date``), failing the query.
+    One regex match per row captures ``YYYY[/MM[/DD]]``; the parts are then cut
+    at fixed positions.
     """
-    p = _col(path)
-    year = F.regexp_extract(p, INGEST_DT, 1)
-    month = F.nullif(F.regexp_extract(p, INGEST_DT, 2), F.lit(""))
-    day = F.nullif(F.regexp_extract(p, INGEST_DT, 3), F.lit(""))
-    return F.when(
-        p.rlike(INGEST_DT),
-        F.make_date(year.cast("int"),
-                    F.coalesce(month.cast("int"), F.lit(1)),
-                    F.coalesce(day.cast("int"), F.lit(1))))
+    run = F.regexp_extract(_col(path), INGEST_DT_RUN, 1)
+    year = F.substring(run, 1, 4).cast("int")
+    month = F.nullif(F.substring(run, 6, 2), F.lit("")).cast("int")
+    day = F.nullif(F.substring(run, 9, 2), F.lit("")).cast("int")
+    return F.when(run != "", F.make_date(year, F.coalesce(month, F.lit(1)), F.coalesce(day, F.lit(1))))
 
 
 def day_path(date: Column) -> Column:

@@ -31,6 +31,19 @@ def is_data_line(line: Column | str) -> Column:
     return F.coalesce(_col(line).rlike(DATA_LINE_START), F.lit(False))
 
 
+def is_header_line(line: Column | str) -> Column:
+    """True when a data line's first token is ``series_id``.
+
+    For lines that start with a letter or digit (data lines) the first token
+    is the text up to the first ASCII whitespace, so this reads the raw line
+    without splitting it -- cheap enough to run in a filter.
+    """
+    c = _col(line)
+    n = len(HEADER_FIRST_TOKEN)
+    nxt = F.substring(c, n + 1, 1)
+    return c.startswith(HEADER_FIRST_TOKEN) & ((F.length(c) == n) | nxt.isin(" ", "\t", "\n", "\x0b", "\f", "\r"))
+
+
 def tokens(line: Column | str) -> Column:
     """Trim U+0020 at both ends, then split on ASCII whitespace runs.
 

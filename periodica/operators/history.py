@@ -16,48 +16,62 @@ from periodica.operators import reports as R
 KEY = ["series_id", "year", "period"]
 
 
-def snapshot_dates(history: DataFrame) -> list[dt.date]:
-    """The distinct snapshot dates, ascending (one small row per date)."""
-    return sorted(r["ingest_date"] for r in history.select("ingest_date").distinct().collect())
+def snapshot_dates(paths: DataFrame) -> list[dt.date]:
+    """The distinct snapshot dates of a per-file ``(source_path, ingest_date)`` table, ascending."""
+    return sorted(r["ingest_date"] for r in paths.select("ingest_date").distinct().collect())
+
+
+def _has_key() -> "F.Column":
+    # Grouping keys share their null-ness within a group; testing it on the
+    # aggregate output keeps the test from being pushed below the parse.
+    return F.max(F.col("year").isNotNull() & F.col("period").isNotNull()).alias("_k")
 
 
 def key_values(history: DataFrame, decimals: int = 3) -> DataFrame:
     """Per (snapshot, key) with non-null year and period: the sum of non-null values, rounded."""
-    return (history.where(F.col("year").isNotNull() & F.col("period").isNotNull())
-            .groupBy("ingest_date", *KEY)
-            .agg(F.round(F.sum("value"), decimals).alias("v")))
+    return (history.groupBy("ingest_date", *KEY)
+            .agg(F.round(F.sum("value"), decimals).alias("v"), _has_key())
+            .where("_k").drop("_k"))
+
 
+def observation_revisions(history: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Keys whose value differs between each snapshot and the previous snapshot date.
 
-def observation_revisions(history: DataFrame) -> DataFrame:
-    """Keys whose value differs between each snapshot and the previous one."""
+    After reducing to one row per (snapshot, key), a window over each key's
+    rows (one per snapshot, so no key is hot) finds the key's previous row; it
+    counts only when that row is from the previous snapshot date overall.
+    """
     per_key = key_values(history)
-    dates = per_key.select("ingest_date").distinct()
-    # One row per snapshot date: a tiny table, ordered globally to find each predecessor.
-    pairs = dates.select(F.col("ingest_date").alias("d"),
-                         F.lag("ingest_date").over(Window.orderBy("ingest_date")).alias("p")) \
-                 .where(F.col("p").isNotNull())
-    cur = per_key.join(F.broadcast(pairs), per_key.ingest_date == pairs.d).drop("d")
-    prev = per_key.select(*KEY, F.col("ingest_date").alias("p"), F.col("v").alias("prev_v"))
-    both = cur.join(prev, [*KEY, "p"])
+    if dates is None:
+        dates = sorted(r["ingest_date"] for r in per_key.select("ingest_date").distinct().collect())
+    spark = history.sparkSession
+    # One row per snapshot date: each date with its predecessor.
+    pairs = spark.createDataFrame([(d, p) for p, d in zip(dates, dates[1:])], "d date, p date")
+    w = Window.partitionBy(*KEY).orderBy("ingest_date")
+    seq = per_key.select(*KEY, "ingest_date", "v",
+                         F.lag("ingest_date").over(w).alias("lag_date"),
+                         F.lag("v").over(w).alias("prev_v"))
+    both = seq.join(F.broadcast(pairs), seq.ingest_date == pairs.d).where(F.col("lag_date") == F.col("p"))
     return (both.where(~F.col("v").eqNullSafe(F.col("prev_v")))
             .select(*KEY, F.col("p").alias("prev_date"), "ingest_date",
                     F.col("prev_v").alias("prev_value"), F.col("v").alias("value"),
                     (F.col("v") - F.col("prev_v")).alias("delta")))
 
 
-def snapshot_diff(history: DataFrame, a: dt.date | None = None, b: dt.date | None = None) -> DataFrame:
-    """Keys present in exactly one of snapshots ``a < b`` (default: the two newest)."""
+def snapshot_diff(history: DataFrame, a: dt.date | None = None, b: dt.date | None = None,
+                  paths: DataFrame | None = None) -> DataFrame:
+    """Keys present in exactly one of snapshots ``a < b`` (default: the two newest
+    dates in ``paths``, the per-file date table)."""
     if a is None or b is None:
-        dates = snapshot_dates(history)
+        dates = snapshot_dates(paths)
         if len(dates) < 2:
             raise RuntimeError("snapshot_diff needs two snapshot dates")
         a, b = dates[-2], dates[-1]
-    keys = (history.where(F.col("ingest_date").isin(a, b) & F.col("year").isNotNull()
-                          & F.col("period").isNotNull())
+    keys = (history.where(F.col("ingest_date").isin(a, b))
             .groupBy(*KEY)
             .agg(F.max(F.col("ingest_date") == F.lit(a)).alias("in_a"),
-                 F.max(F.col("ingest_date") == F.lit(b)).alias("in_b")))
-    return (keys.where(F.col("in_a") != F.col("in_b"))
+                 F.max(F.col("ingest_date") == F.lit(b)).alias("in_b"), _has_key()))
+    return (keys.where(F.col("_k") & (F.col("in_a") != F.col("in_b")))
             .select(*KEY, F.when(F.col("in_b"), F.lit("added")).otherwise(F.lit("removed"))
                     .alias("change")))
 
@@ -67,10 +81,12 @@ def best_year_by_snapshot(history: DataFrame) -> DataFrame:
     return R.best_of_yearly_sums(sums, "ingest_date")
 
 
-def best_year_changes(history: DataFrame, a: dt.date, b: dt.date | None = None) -> DataFrame:
-    """Series in both snapshots whose best year differs (nulls compared as values)."""
+def best_year_changes(history: DataFrame, a: dt.date, b: dt.date | None = None,
+                      paths: DataFrame | None = None) -> DataFrame:
+    """Series in both snapshots whose best year differs (nulls compared as values);
+    ``b`` defaults to the newest date in ``paths``."""
     if b is None:
-        b = snapshot_dates(history)[-1]
+        b = snapshot_dates(paths)[-1]
     best = best_year_by_snapshot(history.where(F.col("ingest_date").isin(a, b)))
     ra = best.where(F.col("ingest_date") == F.lit(a)).select(
         "series_id", F.col("best_year").alias("best_year_a"),
@@ -83,11 +99,12 @@ def best_year_changes(history: DataFrame, a: dt.date, b: dt.date | None = None)
             .select("series_id", "best_year_a", "best_year_b", "sum_a", "sum_b"))
 
 
-def series_first_seen(history: DataFrame) -> DataFrame:
+def series_first_seen(history: DataFrame, paths: DataFrame) -> DataFrame:
     """Keys whose first snapshot is later than the earliest snapshot overall."""
-    first = (history.where(F.col("year").isNotNull() & F.col("period").isNotNull())
-             .groupBy(*KEY).agg(F.min("ingest_date").alias("first_seen")))
-    earliest = history.agg(F.min("ingest_date").alias("d")).first()["d"]
+    first = (history.groupBy(*KEY).agg(F.min("ingest_date").alias("first_seen"), _has_key())
+             .where("_k").drop("_k"))
+    dates = snapshot_dates(paths)
+    earliest = dates[0] if dates else None
     if earliest is None:
         return first.limit(0)
     return first.where(F.col("first_seen") > F.lit(earliest))

@@ -59,11 +59,12 @@ def parse_time_series(lines: DataFrame, keep_header: bool = False, column: str =
     tokens are dropped; repeated lines repeat.  ``keep`` carries extra input
     columns (for example a snapshot date) in front of the observation.
     """
-    toks = T.tokens(column)
-    data = lines.where(T.is_data_line(column)).select(*(keep or []), toks.alias("_t"))
+    data = lines.where(T.is_data_line(column))
     if not keep_header:
-        data = data.where(T.token(F.col("_t"), 0) != T.HEADER_FIRST_TOKEN)
-    return data.select(*(keep or []), *_observation_columns(F.col("_t")))
+        data = data.where(~T.is_header_line(column))
+    toks = T.tokens(column)
+    return data.select(*(keep or []), toks.alias("_t")).select(
+        *(keep or []), *_observation_columns(F.col("_t")))
 
 
 def snapshot_lines(lines: DataFrame, snapshot: Snapshot, file_name: str) -> DataFrame:
@@ -75,27 +76,57 @@ def snapshot_lines(lines: DataFrame, snapshot: Snapshot, file_name: str) -> Data
     return lines.where(F.col("source_path") == F.lit(snapshot.file(file_name)))
 
 
+def series_snapshot_paths(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
+                          full_dates_only: bool = False) -> DataFrame:
+    """``(source_path, ingest_date)`` of every dated series data file in ``lines``.
+
+    One row per file: the scan reads only the path column and combines
+    map-side, so the snapshot-date regex runs once per file, not once per line.
+    """
+    uri = layout.dataset_uri(layout.series_dataset)
+    paths = (lines.select("source_path")
+             .where(F.col("source_path").startswith(uri)
+                    & F.col("source_path").endswith("/" + layout.series_file))
+             .distinct())
+    if full_dates_only:
+        paths = paths.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
+    return (paths.withColumn("ingest_date", P.ingest_date("source_path"))
+            .where(F.col("ingest_date").isNotNull()))
+
+
 def dated_series_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
-                       full_dates_only: bool = False) -> DataFrame:
+                       full_dates_only: bool = False, dates: list | None = None) -> DataFrame:
     """Lines of every dated series data file, tagged with ``ingest_date``.
 
-    The date comes from the path itself (a narrow per-row expression, no join).
-    With ``full_dates_only`` only ``ingest_dt=YYYY/MM/DD`` paths count.
+    The date is read from each line's path with a single regex match in the
+    projection (a narrow per-row step, no join or shuffle; it also works on
+    streams); the row filter only checks that a date is there, so the regex is
+    not evaluated twice.  With ``dates``, the files of those snapshots are
+    looked up first (one row per file): their paths filter the scan, so Parquet
+    skips other files' row groups, and map to their dates without a regex.
     """
     uri = layout.dataset_uri(layout.series_dataset)
-    candidates = lines.where(F.col("source_path").startswith(uri)
-                             & F.col("source_path").endswith("/" + layout.series_file))
+    cand = lines.where(F.col("source_path").startswith(uri)
+                       & F.col("source_path").endswith("/" + layout.series_file))
     if full_dates_only:
-        candidates = candidates.where(
-            F.col("source_path").rlike(r"ingest_dt=[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
-    return (candidates.withColumn("ingest_date", P.ingest_date("source_path"))
-            .where(F.col("ingest_date").isNotNull()))
+        cand = cand.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
+    if dates is not None:
+        chosen = (series_snapshot_paths(lines, layout, full_dates_only)
+                  .where(F.col("ingest_date").isin(list(dates))).collect())
+        date = F.lit(None).cast("date")
+        for r in chosen:
+            date = F.when(F.col("source_path") == r["source_path"], F.lit(r["ingest_date"])).otherwise(date)
+        return (cand.where(F.col("source_path").isin([r["source_path"] for r in chosen]))
+                .withColumn("ingest_date", date))
+    return (cand.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}"))
+            .withColumn("ingest_date", P.ingest_date("source_path")))
 
 
 def series_history(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
-                   full_dates_only: bool = False) -> DataFrame:
-    """Typed observations of every dated series snapshot, tagged with its date."""
-    return parse_time_series(dated_series_lines(lines, layout, full_dates_only),
+                   full_dates_only: bool = False, dates: list | None = None) -> DataFrame:
+    """Typed observations of every dated series snapshot (or of ``dates`` only),
+    tagged with the snapshot date."""
+    return parse_time_series(dated_series_lines(lines, layout, full_dates_only, dates),
                              keep=["ingest_date"])
 
 
@@ -107,7 +138,7 @@ def quarantine_reason(column: str = "value") -> Column:
     """The first reason a line is not a clean observation, or null when it is clean."""
     toks = T.tokens(column)
     return (F.when(~T.is_data_line(column), F.lit("dropped"))
-            .when(T.token(toks, 0) == T.HEADER_FIRST_TOKEN, F.lit("header"))
+            .when(T.is_header_line(column), F.lit("header"))
             .when(F.size(toks) < 4, F.lit("short"))
             .when(T.truncated_int(T.token(toks, 1)).isNull(), F.lit("bad_year"))
             .when(T.lenient_double(T.token(toks, 3)).isNull(), F.lit("bad_value")))

@@ -139,24 +139,30 @@ def series_trend_fit(spark: SparkSession, d: str) -> DataFrame:
 
 # --- across snapshots ------------------------------------------------------------
 
-def _history(spark, d, full_dates_only=False):
-    return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only)
+def _history(spark, d, full_dates_only=False, dates=None):
+    return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only, dates)
+
+
+def _paths(spark, d, full_dates_only=False):
+    return SE.series_snapshot_paths(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only)
 
 
 def observation_revisions(spark: SparkSession, d: str) -> DataFrame:
-    return H.observation_revisions(_history(spark, d))
+    return H.observation_revisions(_history(spark, d), H.snapshot_dates(_paths(spark, d)))
 
 
 def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
-    return H.snapshot_diff(_history(spark, d))
+    a, b = H.snapshot_dates(_paths(spark, d))[-2:]
+    return H.snapshot_diff(_history(spark, d, dates=[a, b]), a, b)
 
 
 def best_year_changes(spark: SparkSession, d: str) -> DataFrame:
-    return H.best_year_changes(_history(spark, d), EARLIER_SNAPSHOT)
+    b = H.snapshot_dates(_paths(spark, d))[-1]
+    return H.best_year_changes(_history(spark, d, dates=[EARLIER_SNAPSHOT, b]), EARLIER_SNAPSHOT, b)
 
 
 def series_first_seen(spark: SparkSession, d: str) -> DataFrame:
-    return H.series_first_seen(_history(spark, d, full_dates_only=True))
+    return H.series_first_seen(_history(spark, d, full_dates_only=True), _paths(spark, d, True))
 
 
 def approx_distinct_series(spark: SparkSession, d: str) -> DataFrame:

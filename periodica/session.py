@@ -18,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Parsing lines is CPU-bound: let small inputs spread over all cores
+    # rather than packing several files' row groups into one task.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 
