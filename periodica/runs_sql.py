@@ -451,3 +451,85 @@ YEARLY_SUM_BY_SNAPSHOT = f"""
 SELECT ingest_date, series_id, year, sum(value) AS year_sum, count(*) AS n_rows
 FROM ({SERIES_HISTORY}) GROUP BY ingest_date, series_id, year
 """
+
+
+def _trunc(text: str, type_name: str) -> str:
+    """A JSON leaf read as a decimal number truncated toward zero, else null."""
+    return (f"CASE WHEN regexp_matches({text}, '{_DEC}') "
+            f"THEN TRY_CAST(regexp_extract({text}, '^([+-]?[0-9]+)', 1) AS {type_name}) "
+            f"WHEN regexp_matches({text}, '{_NUM}') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38,18))) AS {type_name}) END")
+
+
+def _population_rows(docs_sql: str, kinds: tuple[str, ...] = ("env", "flat")) -> str:
+    """Rows (source_path, kind, year, population) of the valid JSON lines of documents."""
+    return f"""
+WITH lines AS (
+  SELECT source_path, unnest(string_split(body, chr(10))) AS line FROM ({docs_sql})
+), recs AS (
+  SELECT source_path, line,
+         CASE WHEN json_valid(line) THEN json_type(json_extract(line, '$.data')) END AS dt
+  FROM lines WHERE NOT regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]*$') AND json_valid(line)
+), items AS (
+  SELECT source_path, 'env' AS kind, unnest(from_json(json_extract(line, '$.data'), '["JSON"]')) AS e
+  FROM recs WHERE dt = 'ARRAY'
+  UNION ALL
+  SELECT source_path, 'flat' AS kind, CAST(line AS JSON) AS e FROM recs WHERE dt IS NULL OR dt = 'NULL'
+)
+SELECT source_path, kind,
+       {_trunc("json_extract_string(e, '$.Year')", 'INTEGER')} AS year,
+       {_trunc("json_extract_string(e, '$.Population')", 'BIGINT')} AS population
+FROM items WHERE kind IN ({", ".join(f"'{k}'" for k in kinds)})
+"""
+
+
+PARSE_POPULATION_ENVELOPE = (f"SELECT source_path, year, population FROM "
+                             f"({_population_rows('SELECT * FROM population_docs', ('env',))})")
+PARSE_POPULATION_FLAT = (f"SELECT source_path, year, population FROM "
+                         f"({_population_rows('SELECT * FROM population_docs', ('flat',))})")
+
+POPULATION_HISTORY = f"""
+SELECT {_date_of('source_path')} AS ingest_date, year, population
+FROM ({_population_rows("SELECT * FROM population_docs WHERE ends_with(source_path, '/population.json')")})
+WHERE {_date_of('source_path')} IS NOT NULL
+"""
+
+_NEWEST_POPULATION_DOCS = f"""
+WITH dated AS (
+  SELECT {_date_of('object_path')} AS d FROM landing_objects WHERE starts_with(object_path, '{_POP_URI}')
+), newest AS (SELECT max(d) AS d FROM dated)
+SELECT p.source_path, p.body FROM population_docs p, newest n
+WHERE p.source_path = '{_POP_URI}ingest_dt=' || strftime(n.d, '%Y/%m/%d') || '/population.json'
+"""
+
+PROCESSED_POPULATION = f"SELECT year, population FROM ({_population_rows(_NEWEST_POPULATION_DOCS)})"
+
+REPORT_JOINED = f"""
+SELECT o.series_id, o.period, o.year, o.value, p.population
+FROM ({NEWEST_SERIES_OBSERVATIONS}) o LEFT JOIN ({PROCESSED_POPULATION}) p ON o.year = p.year
+"""
+
+POPULATION_COVERAGE = f"""
+WITH o AS (SELECT year, count(*) AS n_obs FROM ({NEWEST_SERIES_OBSERVATIONS}) GROUP BY year),
+p AS (SELECT year, count(*) AS n FROM ({PROCESSED_POPULATION}) WHERE year IS NOT NULL GROUP BY year)
+SELECT o.year, o.n_obs, COALESCE(p.n, 0) AS n_population_rows, COALESCE(p.n, 0) > 0 AS has_population
+FROM o LEFT JOIN p ON o.year = p.year
+"""
+
+POPULATION_REJECTS = f"""
+WITH lines AS (
+  SELECT source_path, unnest(string_split(body, chr(10))) AS line FROM population_docs
+), nonblank AS (
+  SELECT source_path, line FROM lines WHERE NOT regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]*$')
+), problems AS (
+  SELECT source_path, 'invalid_json' AS problem FROM nonblank WHERE NOT json_valid(line)
+  UNION ALL
+  SELECT source_path, 'empty_data' FROM nonblank
+  WHERE CASE WHEN json_valid(line) AND json_type(json_extract(line, '$.data')) = 'ARRAY'
+             THEN json_array_length(json_extract(line, '$.data')) = 0 ELSE false END
+  UNION ALL
+  SELECT source_path, CASE WHEN year IS NULL THEN 'null_year' ELSE 'null_population' END
+  FROM ({_population_rows('SELECT * FROM population_docs')}) WHERE year IS NULL OR population IS NULL
+)
+SELECT source_path, problem, count(*) AS n FROM problems GROUP BY source_path, problem
+"""

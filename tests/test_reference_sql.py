@@ -62,6 +62,13 @@ PAIRS = [
     ("stream_land_files", SQL.LAND_FILES),
     ("stream_line_quarantine", SQL.LINE_QUARANTINE_ALL),
     ("stream_yearly_sum", SQL.YEARLY_SUM_BY_SNAPSHOT),
+    ("parse_population_envelope", SQL.PARSE_POPULATION_ENVELOPE),
+    ("parse_population_flat", SQL.PARSE_POPULATION_FLAT),
+    ("population_history", SQL.POPULATION_HISTORY),
+    ("processed_population", SQL.PROCESSED_POPULATION),
+    ("report_joined", SQL.REPORT_JOINED),
+    ("population_coverage", SQL.POPULATION_COVERAGE),
+    ("population_rejects", SQL.POPULATION_REJECTS),
 ]
 
 
