@@ -24,11 +24,11 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``(source_path, value)``: one row per line of each text file, split at LF only.
 
     Large files stay splittable: the text reader cuts them into byte ranges."""
-    return (spark.read.option("lineSep", "\n").text(paths)
+    return (spark.read.text(paths, lineSep="\n")
             .select(F.input_file_name().alias("source_path"), F.col("value")))
 
 
 def read_documents(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``(source_path, body)``: each file whole, as one string."""
-    return (spark.read.option("wholetext", "true").text(paths)
+    return (spark.read.text(paths, wholetext=True)
             .select(F.input_file_name().alias("source_path"), F.col("value").alias("body")))
