@@ -108,3 +108,45 @@ def series_first_seen(history: DataFrame, paths: DataFrame) -> DataFrame:
     if earliest is None:
         return first.limit(0)
     return first.where(F.col("first_seen") > F.lit(earliest))
+
+
+def latest_vs_alldata(lines: DataFrame, layout=None, latest_file: str = "pr.data.0.Latest") -> DataFrame:
+    """Keys of the recent-data file that disagree with the all-data file of the same snapshot.
+
+    Only snapshot days holding both files count.  Both files are parsed like
+    the daily job parses its data file and reduced to one value per
+    (day, key) and file (non-null year and period, values rounded to three
+    decimals), in one aggregation.  A row per key of the recent file whose
+    all-data value differs (``differs``) or is absent (``missing``).
+    """
+    from periodica.functions import paths as P
+    from periodica.layout import DEFAULT_LAYOUT
+    from periodica.operators.series import parse_time_series, tag_files
+
+    layout = layout or DEFAULT_LAYOUT
+    uri = layout.dataset_uri(layout.series_dataset)
+    names = [latest_file, layout.series_file]
+    # One row per file, gathered on the driver: which snapshot days hold both files.
+    files = (lines.select("source_path")
+             .where(F.col("source_path").startswith(uri) & F.col("source_path").rlike(r"ingest_dt=[0-9]{4}"))
+             .distinct()
+             .select("source_path", P.ingest_date("source_path").alias("d"),
+                     P.last_segment("source_path").alias("f"))
+             .where(F.col("f").isin(names)).collect())
+    kinds: dict = {}
+    for r in files:
+        kinds.setdefault(r["d"], set()).add(r["f"])
+    chosen = [(r["source_path"], r["d"], r["f"] == latest_file) for r in files if len(kinds[r["d"]]) == 2]
+    picked = tag_files(lines.select("source_path", "value"), chosen,
+                       "source_path string, ingest_date date, is_latest boolean")
+    obs = parse_time_series(picked, keep=["ingest_date", "is_latest"])
+    per = (obs.groupBy("ingest_date", *KEY)
+           .agg(F.round(F.sum(F.when(F.col("is_latest"), F.col("value"))), 3).alias("latest_value"),
+                F.round(F.sum(F.when(~F.col("is_latest"), F.col("value"))), 3).alias("alldata_value"),
+                F.max("is_latest").alias("in_latest"), F.max(~F.col("is_latest")).alias("in_alldata"),
+                _has_key()))
+    keep = F.col("_k") & F.col("in_latest") & (
+        ~F.col("in_alldata") | ~F.col("latest_value").eqNullSafe(F.col("alldata_value")))
+    return per.where(keep).select(
+        "ingest_date", *KEY, "latest_value", "alldata_value",
+        F.when(F.col("in_alldata"), F.lit("differs")).otherwise(F.lit("missing")).alias("status"))

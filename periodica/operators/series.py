@@ -113,15 +113,24 @@ def dated_series_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
     if dates is not None:
         chosen = (series_snapshot_paths(lines, layout, full_dates_only)
                   .where(F.col("ingest_date").isin(list(dates))).collect())
-        date = F.lit(None).cast("date")
-        for r in chosen:
-            date = F.when(F.col("source_path") == r["source_path"], F.lit(r["ingest_date"])).otherwise(date)
-        return (cand.where(F.col("source_path").isin([r["source_path"] for r in chosen]))
-                .withColumn("ingest_date", date))
+        return tag_files(cand, [(r["source_path"], r["ingest_date"]) for r in chosen],
+                         "source_path string, ingest_date date")
     return (cand.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}"))
             .withColumn("ingest_date", P.ingest_date("source_path")))
 
 
+def tag_files(lines: DataFrame, files: list[tuple], schema: str) -> DataFrame:
+    """Lines of the listed files only, with the files' own columns attached.
+
+    ``files`` is one tuple per file (path first), already on the driver and of
+    known size, so it is broadcast; the path list also filters the scan, where
+    Parquet skips the row groups of other files.
+    """
+    table = lines.sparkSession.createDataFrame(files, schema)
+    return (lines.where(F.col("source_path").isin([f[0] for f in files]))
+            .join(F.broadcast(table), "source_path"))
+
+
 def series_history(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                    full_dates_only: bool = False, dates: list | None = None) -> DataFrame:
     """Typed observations of every dated series snapshot (or of ``dates`` only),

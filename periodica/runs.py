@@ -161,6 +161,10 @@ def best_year_changes(spark: SparkSession, d: str) -> DataFrame:
     return H.best_year_changes(_history(spark, d, dates=[EARLIER_SNAPSHOT, b]), EARLIER_SNAPSHOT, b)
 
 
+def latest_vs_alldata(spark: SparkSession, d: str) -> DataFrame:
+    return H.latest_vs_alldata(_t(spark, d, "landed_lines"), LAYOUT)
+
+
 def series_first_seen(spark: SparkSession, d: str) -> DataFrame:
     return H.series_first_seen(_history(spark, d, full_dates_only=True), _paths(spark, d, True))
 

@@ -533,3 +533,34 @@ WITH lines AS (
 )
 SELECT source_path, problem, count(*) AS n FROM problems GROUP BY source_path, problem
 """
+
+LATEST_VS_ALLDATA = f"""
+WITH files AS (
+  SELECT DISTINCT source_path, {_date_of('source_path')} AS d,
+         regexp_extract(source_path, '([^/]*)$', 1) AS f
+  FROM landed_lines
+  WHERE starts_with(source_path, '{_SERIES_URI}') AND regexp_matches(source_path, 'ingest_dt=[0-9]{{4}}')
+), both_days AS (
+  SELECT d FROM files WHERE f IN ('pr.data.0.Latest', 'pr.data.1.AllData') GROUP BY d
+  HAVING count(DISTINCT f) = 2
+), picked AS (
+  SELECT f.d AS ingest_date, f.f = 'pr.data.0.Latest' AS is_latest, l.value
+  FROM landed_lines l JOIN files f ON l.source_path = f.source_path
+  WHERE f.d IN (SELECT d FROM both_days) AND f.f IN ('pr.data.0.Latest', 'pr.data.1.AllData')
+), toks AS (
+  SELECT ingest_date, is_latest, {_toks('value')} AS t FROM picked WHERE regexp_matches(value, '^[A-Za-z0-9]')
+), obs AS (
+  SELECT ingest_date, is_latest, t[1] AS series_id, t[3] AS period, {_year_of('t[2]')} AS year,
+         {_value_of('t[4]')} AS value
+  FROM toks WHERE t[1] <> 'series_id'
+), per AS (
+  SELECT ingest_date, series_id, year, period,
+         round(sum(CASE WHEN is_latest THEN value END), 3) AS latest_value,
+         round(sum(CASE WHEN NOT is_latest THEN value END), 3) AS alldata_value,
+         bool_or(is_latest) AS in_latest, bool_or(NOT is_latest) AS in_alldata
+  FROM obs WHERE year IS NOT NULL AND period IS NOT NULL GROUP BY ingest_date, series_id, year, period
+)
+SELECT ingest_date, series_id, year, period, latest_value, alldata_value,
+       CASE WHEN in_alldata THEN 'differs' ELSE 'missing' END AS status
+FROM per WHERE in_latest AND (NOT in_alldata OR latest_value IS DISTINCT FROM alldata_value)
+"""

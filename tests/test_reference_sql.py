@@ -69,6 +69,7 @@ PAIRS = [
     ("report_joined", SQL.REPORT_JOINED),
     ("population_coverage", SQL.POPULATION_COVERAGE),
     ("population_rejects", SQL.POPULATION_REJECTS),
+    ("latest_vs_alldata", SQL.LATEST_VS_ALLDATA),
 ]
 
 
