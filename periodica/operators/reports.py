@@ -28,8 +28,9 @@ def best_of_yearly_sums(sums: DataFrame, *keys: str) -> DataFrame:
 
     Null sums rank last, ties go to the later year and a null year ranks lowest;
     an all-null series yields its latest year with a null sum.  ``max`` over the
-    struct ``(sum, year)`` encodes exactly that order (null fields compare lowest)
-    and is a plain aggregate, so it needs no sort.
+    struct ``(sum, year)`` encodes exactly that order (null fields compare lowest).
+    It runs as a sort-based aggregate with a map-side partial step, over rows
+    already reduced to one per (series, year) -- never over raw lines.
     """
     best = sums.groupBy(*keys, "series_id").agg(
         F.max(F.struct(F.col("year_sum"), F.col("year"))).alias("_b"))
