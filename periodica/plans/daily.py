@@ -47,41 +47,45 @@ def daily_run(spark: SparkSession, zone: LandingZone, pages: DataFrame, fetched:
     return refresh_reports(spark, updated, refresh, day, layout)
 
 
-def backfill_best_year(zone: LandingZone, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def _run_dates(zone: LandingZone, layout: Layout) -> DataFrame:
+    return (zone.objects
+            .where(F.col("object_path").startswith(layout.dataset_uri(layout.series_dataset)))
+            .select(P.ingest_date("object_path").alias("ingest_date"))
+            .where(F.col("ingest_date").isNotNull()).distinct())
+
+
+def backfill_best_year(zone: LandingZone, layout: Layout = DEFAULT_LAYOUT,
+                       days: list[dt.date] | None = None) -> DataFrame:
     """For every series snapshot day D, the best-year report the daily job would write on D.
 
     The run dates are the dated series objects; the daily job on D picks the
-    greatest snapshot not after D, which is D itself.  All days are computed in
-    one job: sums group by (day, series, year), then the best year by (day, series).
+    greatest snapshot not after D, which is D itself.  Sums group by (day,
+    series, year), then the best year by (day, series), for all days in one
+    job.  With ``days``, only those days' files are read.
     """
-    run_dates = (zone.objects
-                 .where(F.col("object_path").startswith(layout.dataset_uri(layout.series_dataset)))
-                 .select(P.ingest_date("object_path").alias("ingest_date"))
-                 .where(F.col("ingest_date").isNotNull()).distinct())
-    obs = series_history(zone.lines, layout)
+    if days is None:
+        days = sorted(r["ingest_date"] for r in _run_dates(zone, layout).collect())
+    obs = series_history(zone.lines, layout, dates=days)
     sums = obs.groupBy("ingest_date", "series_id", "year").agg(F.sum("value").alias("year_sum"))
-    best = R.best_of_yearly_sums(sums, "ingest_date")
-    return (best.join(F.broadcast(run_dates), "ingest_date", "left_semi")
-            .withColumnRenamed("ingest_date", "run_date"))
+    return R.best_of_yearly_sums(sums, "ingest_date").withColumnRenamed("ingest_date", "run_date")
 
 
 def write_backfill(spark: SparkSession, zone: LandingZone, reports_root: str,
                    layout: Layout = DEFAULT_LAYOUT, days_per_batch: int = 7) -> DataFrame:
     """Write each day's report under ``run_date=D/``, oldest days first, resuming after a stop.
 
-    Days go out in batches; each batch is one job that replaces exactly its
-    days' folders.  Days already present are skipped, so a stopped backfill
-    resumes from the first unwritten day, and ``reports_root`` read back gives
-    every day once.
+    Days go out in batches; each batch is one job that reads only its days'
+    files and replaces exactly its days' folders.  Days already present are
+    skipped, so a stopped backfill resumes from the first unwritten day, and
+    ``reports_root`` read back gives every day once.
     """
     root = reports_root.rstrip("/")
-    reports = backfill_best_year(zone, layout)
-    days = sorted(r["run_date"] for r in reports.select("run_date").distinct().collect())
+    days = sorted(r["ingest_date"] for r in _run_dates(zone, layout).collect())
     done = set(_written_days(spark, root))
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_batch):
         chunk = todo[i:i + days_per_batch]
-        (reports.where(F.col("run_date").isin(chunk))
+        (backfill_best_year(zone, layout, chunk)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("header", "true").partitionBy("run_date").csv(root))
     schema = "series_id string, best_year int, summed_value_for_best_year double, run_date date"
