@@ -19,9 +19,9 @@ from periodica.operators.series import parse_time_series, tag_files
 KEY = ["series_id", "year", "period"]
 
 
-def snapshot_dates(paths: DataFrame) -> list[dt.date]:
-    """The distinct snapshot dates of a per-file ``(source_path, ingest_date)`` table, ascending."""
-    return sorted(r["ingest_date"] for r in paths.select("ingest_date").distinct().collect())
+def snapshot_dates(files: list[tuple]) -> list[dt.date]:
+    """The distinct snapshot dates of collected ``(source_path, ingest_date)`` files, ascending."""
+    return sorted({f[1] for f in files})
 
 
 def _has_key() -> "F.Column":
@@ -62,11 +62,11 @@ def observation_revisions(history: DataFrame, dates: list[dt.date] | None = None
 
 
 def snapshot_diff(history: DataFrame, a: dt.date | None = None, b: dt.date | None = None,
-                  paths: DataFrame | None = None) -> DataFrame:
+                  files: list[tuple] | None = None) -> DataFrame:
     """Keys present in exactly one of snapshots ``a < b`` (default: the two newest
-    dates in ``paths``, the per-file date table)."""
+    dates of the collected per-file table ``files``)."""
     if a is None or b is None:
-        dates = snapshot_dates(paths)
+        dates = snapshot_dates(files)
         if len(dates) < 2:
             raise RuntimeError("snapshot_diff needs two snapshot dates")
         a, b = dates[-2], dates[-1]
@@ -85,11 +85,11 @@ def best_year_by_snapshot(history: DataFrame) -> DataFrame:
 
 
 def best_year_changes(history: DataFrame, a: dt.date, b: dt.date | None = None,
-                      paths: DataFrame | None = None) -> DataFrame:
+                      files: list[tuple] | None = None) -> DataFrame:
     """Series in both snapshots whose best year differs (nulls compared as values);
-    ``b`` defaults to the newest date in ``paths``."""
+    ``b`` defaults to the newest date of the collected per-file table ``files``."""
     if b is None:
-        b = snapshot_dates(paths)[-1]
+        b = snapshot_dates(files)[-1]
     best = best_year_by_snapshot(history.where(F.col("ingest_date").isin(a, b)))
     ra = best.where(F.col("ingest_date") == F.lit(a)).select(
         "series_id", F.col("best_year").alias("best_year_a"),
@@ -102,11 +102,11 @@ def best_year_changes(history: DataFrame, a: dt.date, b: dt.date | None = None,
             .select("series_id", "best_year_a", "best_year_b", "sum_a", "sum_b"))
 
 
-def series_first_seen(history: DataFrame, paths: DataFrame) -> DataFrame:
+def series_first_seen(history: DataFrame, files: list[tuple]) -> DataFrame:
     """Keys whose first snapshot is later than the earliest snapshot overall."""
     first = (history.groupBy(*KEY).agg(F.min("ingest_date").alias("first_seen"), _has_key())
              .where("_k").drop("_k"))
-    dates = snapshot_dates(paths)
+    dates = snapshot_dates(files)
     earliest = dates[0] if dates else None
     if earliest is None:
         return first.limit(0)

@@ -94,8 +94,20 @@ def series_snapshot_paths(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
             .where(F.col("ingest_date").isNotNull()))
 
 
+def collect_snapshot_files(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
+                           full_dates_only: bool = False) -> list[tuple]:
+    """``(source_path, ingest_date)`` per dated series data file, on the driver.
+
+    One row per file (bounded by the number of landed files, not lines); the
+    history jobs derive snapshot dates and the files to read from it.
+    """
+    rows = series_snapshot_paths(lines, layout, full_dates_only).collect()
+    return sorted((r["source_path"], r["ingest_date"]) for r in rows)
+
+
 def dated_series_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
-                       full_dates_only: bool = False, dates: list | None = None) -> DataFrame:
+                       full_dates_only: bool = False, dates: list | None = None,
+                       files: list[tuple] | None = None) -> DataFrame:
     """Lines of every dated series data file, tagged with ``ingest_date``.
 
     The date is read from each line's path with a single regex match in the
@@ -110,11 +122,11 @@ def dated_series_lines(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                        & F.col("source_path").endswith("/" + layout.series_file))
     if full_dates_only:
         cand = cand.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
-    if dates is not None:
-        chosen = (series_snapshot_paths(lines, layout, full_dates_only)
-                  .where(F.col("ingest_date").isin(list(dates))).collect())
-        return tag_files(cand, [(r["source_path"], r["ingest_date"]) for r in chosen],
-                         "source_path string, ingest_date date")
+    if dates is not None and files is None:
+        files = collect_snapshot_files(lines, layout, full_dates_only)
+    if files is not None:
+        chosen = [f for f in files if dates is None or f[1] in set(dates)]
+        return tag_files(cand, chosen, "source_path string, ingest_date date")
     return (cand.where(F.col("source_path").rlike(r"ingest_dt=[0-9]{4}"))
             .withColumn("ingest_date", P.ingest_date("source_path")))
 
@@ -132,10 +144,12 @@ def tag_files(lines: DataFrame, files: list[tuple], schema: str) -> DataFrame:
 
 
 def series_history(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
-                   full_dates_only: bool = False, dates: list | None = None) -> DataFrame:
+                   full_dates_only: bool = False, dates: list | None = None,
+                   files: list[tuple] | None = None) -> DataFrame:
     """Typed observations of every dated series snapshot (or of ``dates`` only),
-    tagged with the snapshot date."""
-    return parse_time_series(dated_series_lines(lines, layout, full_dates_only, dates),
+    tagged with the snapshot date.  ``files`` passes an already collected
+    per-file table (see :func:`collect_snapshot_files`)."""
+    return parse_time_series(dated_series_lines(lines, layout, full_dates_only, dates, files),
                              keep=["ingest_date"])
 
 

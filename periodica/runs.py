@@ -140,26 +140,30 @@ def series_trend_fit(spark: SparkSession, d: str) -> DataFrame:
 
 # --- across snapshots ------------------------------------------------------------
 
-def _history(spark, d, full_dates_only=False, dates=None):
-    return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only, dates)
+def _history(spark, d, full_dates_only=False, files=None):
+    return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only, files=files)
 
 
-def _paths(spark, d, full_dates_only=False):
-    return SE.series_snapshot_paths(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only)
+def _files(spark, d, full_dates_only=False):
+    return SE.collect_snapshot_files(_t(spark, d, "landed_lines"), LAYOUT, full_dates_only)
 
 
 def observation_revisions(spark: SparkSession, d: str) -> DataFrame:
-    return H.observation_revisions(_history(spark, d), H.snapshot_dates(_paths(spark, d)))
+    files = _files(spark, d)
+    return H.observation_revisions(_history(spark, d, files=files), H.snapshot_dates(files))
 
 
 def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
-    a, b = H.snapshot_dates(_paths(spark, d))[-2:]
-    return H.snapshot_diff(_history(spark, d, dates=[a, b]), a, b)
+    files = _files(spark, d)
+    a, b = H.snapshot_dates(files)[-2:]
+    return H.snapshot_diff(_history(spark, d, files=[f for f in files if f[1] in (a, b)]), a, b)
 
 
 def best_year_changes(spark: SparkSession, d: str) -> DataFrame:
-    b = H.snapshot_dates(_paths(spark, d))[-1]
-    return H.best_year_changes(_history(spark, d, dates=[EARLIER_SNAPSHOT, b]), EARLIER_SNAPSHOT, b)
+    files = _files(spark, d)
+    b = H.snapshot_dates(files)[-1]
+    pair = [f for f in files if f[1] in (EARLIER_SNAPSHOT, b)]
+    return H.best_year_changes(_history(spark, d, files=pair), EARLIER_SNAPSHOT, b)
 
 
 def latest_vs_alldata(spark: SparkSession, d: str) -> DataFrame:
@@ -167,7 +171,8 @@ def latest_vs_alldata(spark: SparkSession, d: str) -> DataFrame:
 
 
 def series_first_seen(spark: SparkSession, d: str) -> DataFrame:
-    return H.series_first_seen(_history(spark, d, full_dates_only=True), _paths(spark, d, True))
+    files = _files(spark, d, full_dates_only=True)
+    return H.series_first_seen(_history(spark, d, True, files=files), files)
 
 
 def approx_distinct_series(spark: SparkSession, d: str) -> DataFrame:
