@@ -20,7 +20,6 @@ from periodica.operators.manifest import MANIFEST_COLUMNS, manifest_records, typ
 from periodica.sinks.tables import ManifestStore
 from periodica.streaming import common as C
 
-YEARLY_SCHEMA = "ingest_date date, series_id string, year int, year_sum double, n_rows bigint"
 BEST_SCHEMA = "series_id string, best_year int, summed_value_for_best_year double"
 LATEST_SCHEMA = "dataset string, ingest_date date, snapshot_prefix string, n_objects bigint"
 QUARANTINE_SCHEMA = "source_path string, line string, reason string"
@@ -37,16 +36,44 @@ def _yearly_state(lines: DataFrame, layout: Layout) -> DataFrame:
         F.sum("value").alias("year_sum"), F.count(F.lit(1)).alias("n_rows"))
 
 
+UPDATE_SCHEMA = "series_id string, year int, year_sum double, n_rows bigint, batch bigint, ingest_date date"
+
+
+def _log_updates(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one batch's changed groups, partitioned by snapshot date (a replay rewrites them)."""
+    (df.write.mode("overwrite").partitionBy("ingest_date")
+       .parquet(f"{root.rstrip('/')}/updates/batch={batch_id}"))
+
+
+def current_sums(spark: SparkSession, root: str, ingest_date=None) -> DataFrame:
+    """Current sums: per (snapshot, series, year) the row of the latest batch that changed it.
+
+    Each key has one row per batch in which it changed; with ``ingest_date``
+    only that snapshot's partition folders are read.
+    """
+    updates = C.read_appended(spark, f"{root.rstrip('/')}/updates", UPDATE_SCHEMA)
+    if ingest_date is not None:
+        updates = updates.where(F.col("ingest_date") == F.lit(ingest_date))
+    latest = updates.groupBy("ingest_date", "series_id", "year").agg(
+        F.max_by(F.struct("year_sum", "n_rows"), "batch").alias("_s"))
+    return latest.select("ingest_date", "series_id", "year", "_s.year_sum", "_s.n_rows")
+
+
 def run_yearly_sum(spark: SparkSession, source: str, out: str, checkpoint: str,
                    layout: Layout = DEFAULT_LAYOUT, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running sums per snapshot, series and year over all arriving series lines."""
+    """Running sums per snapshot, series and year over all arriving series lines.
+
+    The aggregation runs in update mode: the state store keeps the sums, each
+    batch appends only the groups it changed, and readers take each group's
+    latest row, so per-batch output grows with the new lines, not the state.
+    """
     lines = C.stream_table(spark, source, "landed_lines", max_files_per_trigger)
-    q = (_yearly_state(lines, layout).writeStream.outputMode("complete")
+    q = (_yearly_state(lines, layout).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: C.publish_version(df, out, bid))
+         .foreachBatch(lambda df, bid: _log_updates(df, out, bid))
          .trigger(availableNow=True).start())
     C.run_available(q)
-    return C.read_latest(spark, out, YEARLY_SCHEMA)
+    return current_sums(spark, out)
 
 
 def run_refresh_best_year(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -54,21 +81,27 @@ def run_refresh_best_year(spark: SparkSession, source: str, out: str, checkpoint
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the best-year report of the newest series snapshot current as lines arrive.
 
-    State holds sums per (snapshot, series, year); after each batch the report
-    is rebuilt from the newest snapshot's sums and published.
+    Sums are kept as in :func:`run_yearly_sum`; after each batch the report is
+    rebuilt from the newest snapshot's partition of the sums and published as
+    a new version.
     """
     lines = C.stream_table(spark, source, "landed_lines", max_files_per_trigger)
+    root = out.rstrip("/")
 
-    def publish(state: DataFrame, bid: int) -> None:
-        newest = state.agg(F.max("ingest_date").alias("d")).first()["d"]
-        sums = state.where(F.col("ingest_date") == F.lit(newest)).select("series_id", "year", "year_sum")
-        C.publish_version(R.best_of_yearly_sums(sums), out, bid)
+    def publish(changed: DataFrame, bid: int) -> None:
+        _log_updates(changed, root, bid)
+        newest = C.read_appended(spark, f"{root}/updates", UPDATE_SCHEMA) \
+            .agg(F.max("ingest_date").alias("d")).first()["d"]
+        if newest is None:
+            return
+        sums = current_sums(spark, root, newest).select("series_id", "year", "year_sum")
+        C.publish_version(R.best_of_yearly_sums(sums), f"{root}/report", bid)
 
-    q = (_yearly_state(lines, layout).writeStream.outputMode("complete")
+    q = (_yearly_state(lines, layout).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(publish)
          .trigger(availableNow=True).start())
     C.run_available(q)
-    return C.read_latest(spark, out, BEST_SCHEMA)
+    return C.read_latest(spark, f"{root}/report", BEST_SCHEMA)
 
 
 def run_latest_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
