@@ -24,8 +24,8 @@ BEST_SCHEMA = "series_id string, best_year int, summed_value_for_best_year doubl
 LATEST_SCHEMA = "dataset string, ingest_date date, snapshot_prefix string, n_objects bigint"
 QUARANTINE_SCHEMA = "source_path string, line string, reason string"
 OBS_SCHEMA = "source_path string, series_id string, period string, year int, value double"
-CANDIDATE_SCHEMA = ("dataset string, ingest_date date, file_name string, key string, content binary, "
-                    "fetched_at timestamp, fetch_id bigint")
+CANDIDATE_SCHEMA = ("file_name string, key string, content binary, fetched_at timestamp, fetch_id bigint, "
+                    "dataset string, ingest_date date")
 PUT_SCHEMA = "source_path string, status string, notes string, env string, updated_at timestamp"
 
 
@@ -196,12 +196,18 @@ def run_land_files(spark: SparkSession, source: str, out: str, checkpoint: str,
                .select(*keys, "_w.fetched_at", "_w.fetch_id")
                .join(df.select("fetch_id", "content"), "fetch_id"))
         batch = won.select(*keys, L.landing_key(*keys).alias("key"), "content", "fetched_at", "fetch_id")
-        before = landed_view(C.read_appended(spark, f"{root}/candidates", CANDIDATE_SCHEMA))
+        # Only the (dataset, day) partitions this batch touches are read back.
+        days = [(r["dataset"], r["ingest_date"]) for r in batch.select("dataset", "ingest_date").distinct().collect()]
+        touched = F.lit(False)
+        for ds, day in days:
+            touched = touched | ((F.col("dataset") == ds) & (F.col("ingest_date") == F.lit(day)))
+        before = landed_view(C.read_appended(spark, f"{root}/candidates", CANDIDATE_SCHEMA).where(touched))
         newer = (batch.alias("b").join(before.alias("a"), keys, "left")
                  .where(F.col("a.fetched_at").isNull()
                         | (F.struct("b.fetched_at", "b.fetch_id") > F.struct("a.fetched_at", "a.fetch_id")))
                  .select(*[F.col(f"b.{c}") for c in ["dataset", "key"]]))
-        C.append_batch(batch, f"{root}/candidates", bid)
+        (batch.write.mode("overwrite").partitionBy("dataset", "ingest_date")
+         .parquet(f"{root}/candidates/batch={bid}"))
         C.append_batch(manifest_records(newer, _batch_clock(df), env, layout), f"{root}/puts", bid)
 
     q = (fetched.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
