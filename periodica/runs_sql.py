@@ -564,3 +564,43 @@ SELECT ingest_date, series_id, year, period, latest_value, alldata_value,
        CASE WHEN in_alldata THEN 'differs' ELSE 'missing' END AS status
 FROM per WHERE in_latest AND (NOT in_alldata OR latest_value IS DISTINCT FROM alldata_value)
 """
+
+_DAY = "DATE '2026-03-12'"
+_DAY_PREFIX = "landing/labour/pr/ingest_dt=2026/03/12/"
+
+_SERIES_LANDED_TODAY = f"""
+WITH listed AS (
+  SELECT DISTINCT unnest(regexp_extract_all(html, '{_PATTERN}')) AS name FROM listing_pages
+  WHERE http_status = 200 AND CAST(timezone('UTC', fetched_at) AS DATE) = {_DAY}
+), fetched AS (
+  SELECT regexp_extract(url, '([^/]*)$', 1) AS name, content,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM fetched_files
+  WHERE http_status = 200 AND starts_with(url, 'https://stats.example.org/pub/time.series/pr/')
+    AND CAST(timezone('UTC', fetched_at) AS DATE) = {_DAY}
+)
+SELECT '{_DAY_PREFIX}' || f.name AS key, f.content FROM fetched f JOIN listed l ON f.name = l.name WHERE f.rn = 1
+"""
+
+INGEST_SERIES_RECEIPT = f"""
+SELECT 'ok' AS status, 'dev' AS env, 'landing-example-test' AS landing_bucket,
+       list_sort(list(DISTINCT key)) AS uploaded_keys
+FROM ({_SERIES_LANDED_TODAY})
+"""
+
+INGEST_SERIES_RESTART = f"""
+SELECT key, CAST(octet_length(content) AS BIGINT) AS size_bytes, true AS has_manifest
+FROM ({_SERIES_LANDED_TODAY})
+"""
+
+INGEST_POPULATION_RECEIPT = """
+SELECT 'ok' AS status, 'dev' AS env, 'landing-example-test' AS landing_bucket,
+       'landing/population/ingest_dt=2026/03/12/population.json' AS s3_key
+"""
+
+INGEST_SNAPSHOT_RECEIPTS = f"""
+SELECT 'labour/pr' AS dataset, status, env, landing_bucket, uploaded_keys AS keys FROM ({INGEST_SERIES_RECEIPT})
+UNION ALL
+SELECT 'population', 'ok', 'dev', 'landing-example-test',
+       ['landing/population/ingest_dt=2026/03/12/population.json']
+"""

@@ -70,6 +70,9 @@ PAIRS = [
     ("population_coverage", SQL.POPULATION_COVERAGE),
     ("population_rejects", SQL.POPULATION_REJECTS),
     ("latest_vs_alldata", SQL.LATEST_VS_ALLDATA),
+    ("ingest_series_snapshot", SQL.INGEST_SERIES_RECEIPT),
+    ("ingest_population_snapshot", SQL.INGEST_POPULATION_RECEIPT),
+    ("ingest_snapshot", SQL.INGEST_SNAPSHOT_RECEIPTS),
 ]
 
 
