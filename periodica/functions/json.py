@@ -1,61 +1,40 @@
-"""JSON checks for landed documents.
-
-Spark's ``parse_json`` reads the first value of a string and ignores anything
-after it, so it cannot tell one JSON value from several.  ``is_one_json_value``
-answers that question exactly with an Arrow-batched pandas UDF (documents are
-small and few); serialising to one line stays JVM-side with
-``to_json(parse_json(...))``.
+"""JSON checks for landed documents, JVM-side.
+
+Spark's ``try_parse_json`` reads the first JSON value of a text and ignores
+whatever follows it, so on its own it cannot tell one value from a value
+followed by more text.  Parsing the text inside two different wrappers,
+``[`` text ``]`` and ``{"v":`` text ``}``, closes that gap: after a complete
+first value, a ``]`` breaks the object wrapper, a ``}`` breaks the array
+wrapper, and a ``,`` must be followed by a value in one and by a key in the
+other, so anything but whitespace after the first value fails one of the two
+parses.  Both succeed exactly when the text is one JSON value.  As with
+Spark's parser, an object that repeats a key counts as invalid.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
-
-# Ship this module's functions to executors by value, so Python workers need
-# no installed copy of the library to run the check.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _one_value(text) -> bool | None:
-    if text is None:
-        return None
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
 
 
-@pandas_udf(BooleanType())
-def _one_json_value_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_one_value).astype("boolean")
+def _c(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
 
 
 def is_one_json_value(text: Column | str) -> Column:
     """True when the whole text is exactly one JSON value (whitespace around it allowed)."""
-    return _one_json_value_udf(F.col(text) if isinstance(text, str) else text)
+    c = _c(text)
+    as_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(c.isNotNull(), as_array.isNotNull() & as_field.isNotNull())
 
 
 def one_line_json(text: Column | str) -> Column:
     """One-line serialisation of the parsed value; key order and number spelling may change."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.to_json(F.try_parse_json(c))
+    return F.to_json(F.try_parse_json(_c(text)))
 
 
 def strict_one_line_json(text: Column | str, what: Column | str) -> Column:
     """Like :func:`one_line_json`, but an invalid body raises and fails the run."""
-    c = F.col(text) if isinstance(text, str) else text
-    w = F.col(what) if isinstance(what, str) else what
+    c = _c(text)
     return F.when(is_one_json_value(c), one_line_json(c)).otherwise(
-        F.raise_error(F.concat(F.lit("invalid JSON body: "), F.coalesce(w, F.lit("?")))))
+        F.raise_error(F.concat(F.lit("invalid JSON body: "), F.coalesce(_c(what), F.lit("?")))))

@@ -21,7 +21,9 @@ def test_snapshot_path_filter_reaches_the_scan(spark, sf001):
 def test_report_joined_broadcasts_population(spark, sf001):
     zone = landing_zone(spark, sf001)
     joined = R.report_joined(RF.newest_observations(zone, LAYOUT), RF.newest_population(zone, LAYOUT))
-    assert "BroadcastHashJoin" in _plan(joined)
+    plan = _plan(joined)
+    assert "BroadcastHashJoin" in plan
+    assert "EvalPython" not in plan
 
 
 def test_best_year_has_map_side_partial_aggregation(spark, sf001):

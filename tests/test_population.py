@@ -1,5 +1,7 @@
 """Population documents: per-record envelope or flat parsing, validation, rejects."""
 
+import json
+
 from periodica.operators import population as POP
 
 
@@ -46,3 +48,25 @@ def test_rejects(spark):
     docs = _docs(spark, ['{"data":[]}\n{x\n{"Year":null,"Population":1}\n{"Year":2014,"Population":null}'])
     got = {(r.problem, r.n) for r in POP.population_rejects(docs).collect()}
     assert got == {("empty_data", 1), ("invalid_json", 1), ("null_year", 1), ("null_population", 1)}
+
+
+def test_one_value_check_agrees_with_json_loads(spark):
+    import random
+
+    from periodica.functions.json import is_one_json_value
+
+    rnd = random.Random(11)
+    atoms = ['{', '}', '[', ']', ',', ':', '"k"', '1', 'null', ' ', '"v"', 'true', '-2.5e3', '\n']
+    texts = ["".join(rnd.choice(atoms) for _ in range(rnd.randint(1, 9))) for _ in range(1500)]
+    texts += ['{"a":1} x', '[1],[2', '1}, {"x": 2', '{"data":[{"Year"', 'NaN', '  {"a":[1,{"b":null}]}  ']
+
+    def loads_ok(s):
+        try:
+            json.loads(s, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", is_one_json_value("s").alias("ok")).collect():
+        assert r.ok == loads_ok(r.s), r.s
