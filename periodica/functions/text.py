@@ -53,6 +53,15 @@ def tokens(line: Column | str) -> Column:
     return F.split(F.trim(_col(line)), ASCII_WHITESPACE_RUN)
 
 
+def first_token(line: Column | str) -> Column:
+    """Token 0 of :func:`tokens` without splitting the whole line.
+
+    After trimming spaces, the first token is the text before the first ASCII
+    whitespace character (empty when the line starts with one).
+    """
+    return F.regexp_extract(F.trim(_col(line)), r"^[^ \t\n\x0B\f\r]*", 0)
+
+
 def token(toks: Column, i: int) -> Column:
     """Token ``i`` (0-based), null when absent."""
     return F.get(toks, F.lit(i))

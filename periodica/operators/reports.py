@@ -125,3 +125,23 @@ def union_report_parts(parts: list[DataFrame], columns: list[str] | None = None)
     """Concatenate parts by column name, keeping duplicates; missing columns are null."""
     out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return out.select(*columns) if columns else out
+
+
+QUARTERS = ("Q01", "Q02", "Q03", "Q04")
+
+
+def series_gaps(obs: DataFrame, periods: tuple[str, ...] = QUARTERS) -> DataFrame:
+    """Quarters missing inside each series' span of quarterly observations.
+
+    A series' span runs from the first to the last year that has a quarterly
+    row; every (year, quarter) slot in it without a row is a gap.  The slot
+    grid is generated per series from its first and last year (years times
+    quarters, bounded by the span, not by the rows), and present slots are
+    reduced to distinct keys before the anti-join.
+    """
+    q = obs.where(F.col("year").isNotNull() & F.col("period").isin(list(periods)))
+    present = q.select("series_id", "year", "period").distinct()
+    span = q.groupBy("series_id").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
+    grid = (span.select("series_id", F.explode(F.sequence("y0", "y1")).alias("year"))
+            .select("series_id", "year", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period")))
+    return grid.join(present, ["series_id", "year", "period"], "left_anti")

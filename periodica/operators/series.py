@@ -43,8 +43,9 @@ def lenient_cast(lines: DataFrame, column: str = "value") -> DataFrame:
         T.lenient_double(value_tok).alias("value"))
 
 
-def _observation_columns(toks: Column) -> list[Column]:
-    return [T.token(toks, 0).alias("series_id"),
+def _observation_columns(toks: Column, line: Column) -> list[Column]:
+    # series_id reads the raw line, so a job that needs only ids skips the split.
+    return [T.first_token(line).alias("series_id"),
             T.token(toks, 2).alias("period"),
             T.truncated_int(T.token(toks, 1)).alias("year"),
             T.lenient_double(T.token(toks, 3)).alias("value")]
@@ -63,8 +64,8 @@ def parse_time_series(lines: DataFrame, keep_header: bool = False, column: str =
     if not keep_header:
         data = data.where(~T.is_header_line(column))
     toks = T.tokens(column)
-    return data.select(*(keep or []), toks.alias("_t")).select(
-        *(keep or []), *_observation_columns(F.col("_t")))
+    return data.select(*(keep or []), F.col(column).alias("_line"), toks.alias("_t")).select(
+        *(keep or []), *_observation_columns(F.col("_t"), F.col("_line")))
 
 
 def snapshot_lines(lines: DataFrame, snapshot: Snapshot, file_name: str) -> DataFrame:

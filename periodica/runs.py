@@ -130,6 +130,10 @@ def period_profile(spark: SparkSession, d: str) -> DataFrame:
     return R.period_profile(_obs(spark, d))
 
 
+def series_gaps(spark: SparkSession, d: str) -> DataFrame:
+    return R.series_gaps(_obs(spark, d))
+
+
 def approx_value_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return A.approx_value_quantiles(_obs(spark, d))
 

@@ -604,3 +604,17 @@ UNION ALL
 SELECT 'population', 'ok', 'dev', 'landing-example-test',
        ['landing/population/ingest_dt=2026/03/12/population.json']
 """
+
+SERIES_GAPS = f"""
+WITH q AS (
+  SELECT series_id, year, period FROM ({NEWEST_SERIES_OBSERVATIONS})
+  WHERE year IS NOT NULL AND period IN ('Q01', 'Q02', 'Q03', 'Q04')
+), span AS (SELECT series_id, min(year) AS y0, max(year) AS y1 FROM q GROUP BY series_id),
+grid AS (
+  SELECT s.series_id, CAST(y.year AS INTEGER) AS year, p.period
+  FROM span s, LATERAL (SELECT unnest(range(s.y0, s.y1 + 1)) AS year) y,
+       (SELECT unnest(['Q01', 'Q02', 'Q03', 'Q04']) AS period) p
+)
+SELECT g.series_id, g.year, g.period FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.series_id = g.series_id AND q.year = g.year AND q.period = g.period)
+"""

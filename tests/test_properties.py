@@ -50,3 +50,15 @@ def test_every_line_is_clean_or_quarantined(spark, lines):
     df = spark.createDataFrame([("p", v) for v in lines], "source_path string, value string")
     clean = SE.parse_time_series(df).dropna(subset=["year", "value"]).count()
     assert clean + SE.line_quarantine(df).count() == len(lines)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(LINE, min_size=50, max_size=200))
+def test_first_token_equals_split_token(spark, lines):
+    from pyspark.sql import functions as F
+
+    from periodica.functions import text as T
+
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    rows = df.select(T.first_token("value").alias("a"), T.token(T.tokens("value"), 0).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)

@@ -73,6 +73,7 @@ PAIRS = [
     ("ingest_series_snapshot", SQL.INGEST_SERIES_RECEIPT),
     ("ingest_population_snapshot", SQL.INGEST_POPULATION_RECEIPT),
     ("ingest_snapshot", SQL.INGEST_SNAPSHOT_RECEIPTS),
+    ("series_gaps", SQL.SERIES_GAPS),
 ]
 
 

@@ -73,3 +73,11 @@ def test_union_report_parts_by_name(spark):
     b = spark.createDataFrame([(2.5, 2020, "S")], "summed_value_for_best_year double, best_year int, series_id string")
     got = [tuple(r) for r in R.union_report_parts([a, b, a], R.BEST_YEAR_COLUMNS).collect()]
     assert sorted(got, key=repr) == sorted([("S", 2019, None), ("S", 2020, 2.5), ("S", 2019, None)], key=repr)
+
+
+def test_series_gaps(spark):
+    rows = [("S", "Q01", 2000, 1.0), ("S", "Q02", 2000, 1.0), ("S", "Q03", 2000, None), ("S", "Q04", 2000, 1.0),
+            ("S", "Q02", 2001, 1.0), ("S", "Q05", 2002, 1.0), ("S", "Q01", None, 1.0), ("T", "Q03", 2010, 2.0)]
+    got = sorted(map(tuple, R.series_gaps(_obs(spark, rows)).collect()))
+    assert got == [("S", 2001, "Q01"), ("S", 2001, "Q03"), ("S", 2001, "Q04"),
+                   ("T", 2010, "Q01"), ("T", 2010, "Q02"), ("T", 2010, "Q04")]
