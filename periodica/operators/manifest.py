@@ -98,3 +98,31 @@ def manifest_history_by_path(puts: DataFrame) -> DataFrame:
         F.min(ts).alias("first_put"),
         F.max(ts).alias("last_put"),
         F.max(F.col("status") == "FAILED").alias("any_failed"))
+
+
+def manifest_coverage_by_day(objects: DataFrame, puts: DataFrame) -> DataFrame:
+    """Per (dataset, snapshot day): landed objects, and how many had a SUCCESS
+    manifest row by the end of that day.
+
+    Objects are dated, non-directory landing objects; an object is covered when
+    the last put for its path with a time before the day after its snapshot
+    date has status ``SUCCESS``.  Puts are reduced to the last put per (path,
+    day) before they meet the objects, so a path put many times joins with at
+    most one row per day.
+    """
+    daily = (typed_puts(puts).where(F.col("updated_at").isNotNull())
+             .withColumn("put_date", P.utc_date("updated_at"))
+             .groupBy("source_path", "put_date")
+             .agg(F.max(F.struct("updated_at", "status")).alias("_w")))
+    objs = (objects.where(~F.col("object_path").endswith("/"))
+            .select(P.dataset_of("object_path").alias("dataset"), "object_path",
+                    P.ingest_date("object_path").alias("ingest_date"))
+            .where(F.col("dataset").isNotNull() & F.col("ingest_date").isNotNull()))
+    seen = (objs.join(daily, (objs.object_path == daily.source_path) & (daily.put_date <= objs.ingest_date))
+            .groupBy("object_path").agg(F.max("_w").alias("_last")))
+    covered = objs.join(seen, "object_path", "left").select(
+        "dataset", "ingest_date", F.coalesce(F.col("_last.status") == "SUCCESS", F.lit(False)).alias("ok"))
+    return covered.groupBy("dataset", "ingest_date").agg(
+        F.count(F.lit(1)).alias("n_objects"),
+        F.count_if("ok").alias("n_covered"),
+        F.count_if(~F.col("ok")).alias("n_uncovered"))

@@ -312,6 +312,10 @@ def manifest_history_by_path(spark: SparkSession, d: str) -> DataFrame:
     return M.manifest_history_by_path(_t(spark, d, "manifest_log"))
 
 
+def manifest_coverage_by_day(spark: SparkSession, d: str) -> DataFrame:
+    return M.manifest_coverage_by_day(_t(spark, d, "landing_objects"), _t(spark, d, "manifest_log"))
+
+
 def manifest_records(spark: SparkSession, d: str) -> DataFrame:
     return M.manifest_records(L.land_files(_t(spark, d, "fetched_files"), LAYOUT), RUN_CLOCK, "dev", LAYOUT)
 

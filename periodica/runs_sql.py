@@ -618,3 +618,19 @@ grid AS (
 SELECT g.series_id, g.year, g.period FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.series_id = g.series_id AND q.year = g.year AND q.period = g.period)
 """
+
+MANIFEST_COVERAGE_BY_DAY = f"""
+WITH p AS (SELECT *, CAST(timezone('UTC', updated_at) AS DATE) AS put_date FROM ({_PUTS})),
+o AS (
+  SELECT {_DATASET_OF} AS dataset, object_path, {_date_of('object_path')} AS ingest_date
+  FROM landing_objects WHERE NOT ends_with(object_path, '/')
+), seen AS (
+  SELECT o.object_path, max({{'updated_at': p.updated_at, 'status': p.status}}) AS last
+  FROM o JOIN p ON p.source_path = o.object_path AND p.put_date <= o.ingest_date GROUP BY o.object_path
+)
+SELECT dataset, ingest_date, count(*) AS n_objects,
+       count(*) FILTER (WHERE COALESCE(s.last.status = 'SUCCESS', false)) AS n_covered,
+       count(*) FILTER (WHERE NOT COALESCE(s.last.status = 'SUCCESS', false)) AS n_uncovered
+FROM o LEFT JOIN seen s USING (object_path)
+WHERE dataset IS NOT NULL AND ingest_date IS NOT NULL GROUP BY dataset, ingest_date
+"""

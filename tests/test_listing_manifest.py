@@ -76,3 +76,18 @@ def test_history_and_orphans(spark):
                                  "object_path string, size_bytes bigint, last_modified timestamp, etag string")
     got = sorted((r.path, r.side) for r in M.manifest_orphans(objs, puts).collect())
     assert got == [("gone", "no_object"), ("new", "no_manifest")]
+
+
+def test_manifest_coverage_by_day(spark):
+    t = dt.datetime(2026, 3, 2, 6, 0, tzinfo=UTC)
+    root = "s3://b/landing/labour/pr/ingest_dt=2026/03/02/"
+    objs = spark.createDataFrame([(root + "a", 1, t, "e"), (root + "b", 1, t, "e"), (root + "c", 1, t, "e"),
+                                  (root, 0, t, "e")],
+                                 "object_path string, size_bytes bigint, last_modified timestamp, etag string")
+    puts = spark.createDataFrame([
+        (root + "a", "SUCCESS", "x", "dev", "2026-03-02T06:00:00"),
+        (root + "b", "SUCCESS", "x", "dev", "2026-03-03T06:00:00"),
+        (root + "c", "SUCCESS", "x", "dev", "2026-03-02T06:00:00"),
+        (root + "c", "FAILED", "x", "dev", "2026-03-02T07:00:00")], PUT)
+    got = [tuple(r) for r in M.manifest_coverage_by_day(objs, puts).collect()]
+    assert got == [("labour/pr", dt.date(2026, 3, 2), 3, 1, 2)]

@@ -74,6 +74,7 @@ PAIRS = [
     ("ingest_population_snapshot", SQL.INGEST_POPULATION_RECEIPT),
     ("ingest_snapshot", SQL.INGEST_SNAPSHOT_RECEIPTS),
     ("series_gaps", SQL.SERIES_GAPS),
+    ("manifest_coverage_by_day", SQL.MANIFEST_COVERAGE_BY_DAY),
 ]
 
 
