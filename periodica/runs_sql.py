@@ -568,7 +568,8 @@ FROM per WHERE in_latest AND (NOT in_alldata OR latest_value IS DISTINCT FROM al
 _DAY = "DATE '2026-03-12'"
 _DAY_PREFIX = "landing/labour/pr/ingest_dt=2026/03/12/"
 
-_SERIES_LANDED_TODAY = f"""
+# Keys and payloads the series ingest of 2026-03-12 lands: listed and fetched OK that day.
+SERIES_FILES_LANDED_ON_DAY = f"""
 WITH listed AS (
   SELECT DISTINCT unnest(regexp_extract_all(html, '{_PATTERN}')) AS name FROM listing_pages
   WHERE http_status = 200 AND CAST(timezone('UTC', fetched_at) AS DATE) = {_DAY}
@@ -585,12 +586,7 @@ SELECT '{_DAY_PREFIX}' || f.name AS key, f.content FROM fetched f JOIN listed l
 INGEST_SERIES_RECEIPT = f"""
 SELECT 'ok' AS status, 'dev' AS env, 'landing-example-test' AS landing_bucket,
        list_sort(list(DISTINCT key)) AS uploaded_keys
-FROM ({_SERIES_LANDED_TODAY})
-"""
-
-INGEST_SERIES_RESTART = f"""
-SELECT key, CAST(octet_length(content) AS BIGINT) AS size_bytes, true AS has_manifest
-FROM ({_SERIES_LANDED_TODAY})
+FROM ({SERIES_FILES_LANDED_ON_DAY})
 """
 
 INGEST_POPULATION_RECEIPT = """
@@ -634,3 +630,19 @@ SELECT dataset, ingest_date, count(*) AS n_objects,
 FROM o LEFT JOIN seen s USING (object_path)
 WHERE dataset IS NOT NULL AND ingest_date IS NOT NULL GROUP BY dataset, ingest_date
 """
+
+
+def best_year_of_snapshot(day: str) -> str:
+    """Best-year report of the series snapshot of one day."""
+    return f"""
+SELECT series_id, best_year, s AS summed_value_for_best_year FROM ({_BEST_BY_SNAPSHOT})
+WHERE ingest_date = DATE '{day}'
+"""
+
+
+# Reports written for run dates 2026-03-11 (snapshot 2026-03-10) and 2026-03-12 (newest snapshot).
+CSV_REPORTS_BY_RUN_DATE = f"""
+SELECT DATE '2026-03-11' AS run_date, * FROM ({best_year_of_snapshot('2026-03-10')})
+UNION ALL
+SELECT DATE '2026-03-12' AS run_date, * FROM ({BEST_YEAR_PER_SERIES})
+"""

@@ -75,6 +75,7 @@ PAIRS = [
     ("ingest_snapshot", SQL.INGEST_SNAPSHOT_RECEIPTS),
     ("series_gaps", SQL.SERIES_GAPS),
     ("manifest_coverage_by_day", SQL.MANIFEST_COVERAGE_BY_DAY),
+    ("sink_csv_report", SQL.CSV_REPORTS_BY_RUN_DATE),
 ]
 
 
