@@ -57,32 +57,39 @@ def _ingest_targets(spark: SparkSession, name: str) -> I.IngestTargets:
 # --- raw lines -----------------------------------------------------------------
 
 def filter_data_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Landed lines that start with an ASCII letter or digit, from every file."""
     return SE.filter_data_lines(_t(spark, d, "landed_lines"))
 
 
 def tokenize_line(spark: SparkSession, d: str) -> DataFrame:
+    """Every landed line with its first four whitespace tokens and token count."""
     return SE.tokenize_line(_t(spark, d, "landed_lines"))
 
 
 def lenient_cast(spark: SparkSession, d: str) -> DataFrame:
+    """Year and value tokens of every landed line as numbers; bad text is null."""
     return SE.lenient_cast(_t(spark, d, "landed_lines"))
 
 
 def scan_text(spark: SparkSession, d: str) -> DataFrame:
+    """Raw lines of the newest series snapshot's data file."""
     _, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
     return lines.select("value")
 
 
 def parse_time_series(spark: SparkSession, d: str) -> DataFrame:
+    """Typed observations (series_id, period, year, value) of the newest series snapshot."""
     return RF.newest_observations(landing_zone(spark, d), LAYOUT)
 
 
 def line_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Lines of the newest series snapshot that are not clean observations, with a reason."""
     _, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
     return SE.line_quarantine(lines)
 
 
 def series_history(spark: SparkSession, d: str) -> DataFrame:
+    """Typed observations of every dated series snapshot, tagged with its date."""
     return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT)
 
 
@@ -93,52 +100,64 @@ def _obs(spark, d):
 
 
 def yearly_sum(spark: SparkSession, d: str) -> DataFrame:
+    """Sum of values per series and year in the newest series snapshot."""
     return R.yearly_sum(_obs(spark, d))
 
 
 def report_best_year(spark: SparkSession, d: str) -> DataFrame:
+    """Per series, the year with the largest summed value (ties to the later year)."""
     return R.report_best_year(_obs(spark, d))
 
 
 def report_joined(spark: SparkSession, d: str) -> DataFrame:
+    """Every observation of the newest snapshot with the population of its year."""
     zone = landing_zone(spark, d)
     return R.report_joined(RF.newest_observations(zone, LAYOUT), RF.newest_population(zone, LAYOUT))
 
 
 def series_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per series: first and last year, observations with a year, mean value."""
     return R.series_summary(_obs(spark, d))
 
 
 def top_series(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
+    """The series with the most observations, ranked, ties by series id."""
     return R.top_series(R.series_summary(_obs(spark, d)), k)
 
 
 def preview(spark: SparkSession, d: str) -> DataFrame:
+    """First five observations of the newest snapshot in key order."""
     return R.preview(_obs(spark, d))
 
 
 def population_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per observation year: observations and how many population rows cover it."""
     zone = landing_zone(spark, d)
     return R.population_coverage(RF.newest_observations(zone, LAYOUT), RF.newest_population(zone, LAYOUT))
 
 
 def duplicate_observations(spark: SparkSession, d: str) -> DataFrame:
+    """Observation keys held by more than one row, with their value spread."""
     return R.duplicate_observations(_obs(spark, d))
 
 
 def period_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per series and period label: rows and year coverage."""
     return R.period_profile(_obs(spark, d))
 
 
 def series_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Quarters missing inside each series' span of quarterly observations."""
     return R.series_gaps(_obs(spark, d))
 
 
 def approx_value_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate quartiles of each series' values in the newest snapshot."""
     return A.approx_value_quantiles(_obs(spark, d))
 
 
 def series_trend_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Least-squares trend of each series' annual values."""
     return A.series_trend_fit(_obs(spark, d))
 
 
@@ -153,17 +172,20 @@ def _files(spark, d, full_dates_only=False):
 
 
 def observation_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """Keys whose value changed between consecutive series snapshots."""
     files = _files(spark, d)
     return H.observation_revisions(_history(spark, d, files=files), H.snapshot_dates(files))
 
 
 def snapshot_diff(spark: SparkSession, d: str) -> DataFrame:
+    """Keys added or removed between the two newest series snapshots."""
     files = _files(spark, d)
     a, b = H.snapshot_dates(files)[-2:]
     return H.snapshot_diff(_history(spark, d, files=[f for f in files if f[1] in (a, b)]), a, b)
 
 
 def best_year_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Series whose best year moved between an earlier snapshot and the newest."""
     files = _files(spark, d)
     b = H.snapshot_dates(files)[-1]
     pair = [f for f in files if f[1] in (EARLIER_SNAPSHOT, b)]
@@ -171,23 +193,28 @@ def best_year_changes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_vs_alldata(spark: SparkSession, d: str) -> DataFrame:
+    """Recent-data file keys that disagree with the full-history file of the same day."""
     return H.latest_vs_alldata(_t(spark, d, "landed_lines"), LAYOUT)
 
 
 def series_first_seen(spark: SparkSession, d: str) -> DataFrame:
+    """Keys that first appear after the earliest series snapshot."""
     files = _files(spark, d, full_dates_only=True)
     return H.series_first_seen(_history(spark, d, True, files=files), files)
 
 
 def approx_distinct_series(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct series per dated snapshot."""
     return A.approx_distinct_series(_history(spark, d))
 
 
 def approx_top_series(spark: SparkSession, d: str) -> DataFrame:
+    """Series ids holding more than 1% of all landed lines, with their counts."""
     return A.approx_top_series(_t(spark, d, "landed_lines"))
 
 
 def backfill_reports_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """The best-year report each past snapshot day would have produced, written per day."""
     root = new_work_dir(spark, "backfill_reports_by_day")
     return D.write_backfill(spark, landing_zone(spark, d), f"{root}/{LAYOUT.reports_prefix}backfill",
                             LAYOUT)
@@ -196,26 +223,32 @@ def backfill_reports_by_day(spark: SparkSession, d: str) -> DataFrame:
 # --- population --------------------------------------------------------------------
 
 def parse_population_envelope(spark: SparkSession, d: str) -> DataFrame:
+    """Population rows from records with a data array."""
     return POP.parse_population_envelope(_t(spark, d, "population_docs"))
 
 
 def parse_population_flat(spark: SparkSession, d: str) -> DataFrame:
+    """Population rows from flat records without a data array."""
     return POP.parse_population_flat(_t(spark, d, "population_docs"))
 
 
 def population_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Per population document, counts of invalid lines, empty data and null fields."""
     return POP.population_rejects(_t(spark, d, "population_docs"))
 
 
 def validate_json(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each population document is one JSON value, re-serialised to one line."""
     return POP.validate_json(_t(spark, d, "population_docs"))
 
 
 def scan_json(spark: SparkSession, d: str) -> DataFrame:
+    """Records of the newest population document with every leaf read as text."""
     return POP.scan_json(RF.newest_population_docs(landing_zone(spark, d), LAYOUT))
 
 
 def population_history(spark: SparkSession, d: str) -> DataFrame:
+    """Population by year as published in each dated population snapshot."""
     docs = _t(spark, d, "population_docs")
     dated = (docs.where(F.col("source_path").endswith("/" + LAYOUT.population_file))
              .withColumn("ingest_date", P.ingest_date("source_path"))
@@ -224,6 +257,7 @@ def population_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def processed_population(spark: SparkSession, d: str) -> DataFrame:
+    """The processed population table, written by year and read back."""
     targets = _refresh_targets(spark, "processed_population")
     S.write_by_year(RF.newest_population(landing_zone(spark, d), LAYOUT), targets.population)
     return S.read_by_year(spark, targets.population, S.POPULATION_SCHEMA).select("year", "population")
@@ -232,103 +266,126 @@ def processed_population(spark: SparkSession, d: str) -> DataFrame:
 # --- snapshots and the landing listing -----------------------------------------------
 
 def parse_ingest_date(spark: SparkSession, d: str) -> DataFrame:
+    """Snapshot date and padded snapshot prefix of every landed object."""
     return SN.parse_ingest_date(_t(spark, d, "landing_objects"))
 
 
 def latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Per dataset, the newest snapshot date, its prefix and its object count."""
     return SN.latest_snapshot(_t(spark, d, "landing_objects"), LAYOUT)
 
 
 def latest_snapshot_with_file(spark: SparkSession, d: str) -> DataFrame:
+    """Per dataset, the newest snapshot that holds its data file with content."""
     return SN.latest_snapshot_with_file(_t(spark, d, "landing_objects"), LAYOUT)
 
 
 def landing_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Landed objects under the series snapshot prefix; fails when there are none."""
     return SN.landing_catalog(_t(spark, d, "landing_objects"), layout=LAYOUT)
 
 
 def late_landed_objects(spark: SparkSession, d: str) -> DataFrame:
+    """Objects uploaded on a later UTC day than their snapshot date."""
     return SN.late_landed_objects(_t(spark, d, "landing_objects"))
 
 
 def landing_volume_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per dataset and snapshot day: objects, bytes, empty objects, last upload."""
     return SN.landing_volume_by_day(_t(spark, d, "landing_objects"))
 
 
 def ingest_receipt(spark: SparkSession, d: str) -> DataFrame:
+    """Per dataset and snapshot day, a receipt listing the keys landed."""
     return SN.ingest_receipt(_t(spark, d, "landing_objects"), LAYOUT)
 
 
 def snapshot_completeness(spark: SparkSession, d: str) -> DataFrame:
+    """Per series snapshot day, files listed versus files landed with content."""
     return LI.snapshot_completeness(_t(spark, d, "listing_pages"), _t(spark, d, "landing_objects"), LAYOUT)
 
 
 # --- listing and fetches ----------------------------------------------------------------
 
 def extract_listed_files(spark: SparkSession, d: str) -> DataFrame:
+    """Every file-name match in every fetched listing page, in page order."""
     return LI.extract_listed_files(_t(spark, d, "listing_pages"), LAYOUT.listing_pattern)
 
 
 def distinct_listed_files(spark: SparkSession, d: str) -> DataFrame:
+    """Per listing day, the distinct file names of successful pages, ranked."""
     return LI.distinct_listed_files(_t(spark, d, "listing_pages"), LAYOUT.listing_pattern)
 
 
 def resolve_file_url(spark: SparkSession, d: str) -> DataFrame:
+    """Download URL of each listed file name."""
     return LI.resolve_file_url(_t(spark, d, "listing_pages"), LAYOUT.listing_pattern)
 
 
 def fetch_outcomes(spark: SparkSession, d: str) -> DataFrame:
+    """Per file listed on the run day, how its fetches went."""
     return LI.fetch_outcomes(_t(spark, d, "listing_pages"), _t(spark, d, "fetched_files"), RUN_DAY,
                              LAYOUT.listing_pattern)
 
 
 def listing_changes(spark: SparkSession, d: str) -> DataFrame:
+    """File names added to or removed from the listing between listing days."""
     return LI.listing_changes(_t(spark, d, "listing_pages"), LAYOUT.listing_pattern)
 
 
 def format_partition_path(spark: SparkSession, d: str) -> DataFrame:
+    """Snapshot prefixes, object keys, report prefixes and ISO times per fetch."""
     return L.format_partition_path(_t(spark, d, "fetched_files"), LAYOUT)
 
 
 def decode_utf8(spark: SparkSession, d: str) -> DataFrame:
+    """Fetched payloads decoded as UTF-8 with replacement characters."""
     return L.decode_payloads(_t(spark, d, "fetched_files"))
 
 
 # --- manifest ----------------------------------------------------------------------------
 
 def manifest_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """The current manifest: last write per source_path."""
     return M.manifest_upsert(M.typed_puts(_t(spark, d, "manifest_log")))
 
 
 def manifest_state_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """The manifest as it stood at the end of each day."""
     return M.manifest_state_by_day(_t(spark, d, "manifest_log"))
 
 
 def manifest_orphans(spark: SparkSession, d: str) -> DataFrame:
+    """Landed objects without manifest rows, and manifest rows without objects."""
     return M.manifest_orphans(_t(spark, d, "landing_objects"), _t(spark, d, "manifest_log"))
 
 
 def manifest_history_by_path(spark: SparkSession, d: str) -> DataFrame:
+    """Per manifest path: puts, distinct puts, first and last put, failures."""
     return M.manifest_history_by_path(_t(spark, d, "manifest_log"))
 
 
 def manifest_coverage_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per snapshot day, landed objects with a SUCCESS manifest row by that day's end."""
     return M.manifest_coverage_by_day(_t(spark, d, "landing_objects"), _t(spark, d, "manifest_log"))
 
 
 def manifest_records(spark: SparkSession, d: str) -> DataFrame:
+    """The manifest puts for the objects landed from the fetched payloads."""
     return M.manifest_records(L.land_files(_t(spark, d, "fetched_files"), LAYOUT), RUN_CLOCK, "dev", LAYOUT)
 
 
 # --- landing and ingest ---------------------------------------------------------------------
 
 def land_files(spark: SparkSession, d: str) -> DataFrame:
+    """Successfully fetched payloads landed by dataset and day, read back."""
     targets = _ingest_targets(spark, "land_files")
     S.write_landed(L.land_files(_t(spark, d, "fetched_files"), LAYOUT), targets.landing_root)
     return S.read_landed(spark, targets.landing_root)
 
 
 def land_json(spark: SparkSession, d: str) -> DataFrame:
+    """The day's population body validated and turned into one-line JSON."""
     return L.land_json(_t(spark, d, "fetched_files"), LAYOUT)
 
 
@@ -339,18 +396,21 @@ def _seeded_ingest(spark, d, name):
 
 
 def ingest_series_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Series ingest of the run day: land listed files, record puts, return the receipt."""
     targets = _seeded_ingest(spark, d, "ingest_series_snapshot")
     return I.ingest_series_snapshot(spark, _t(spark, d, "listing_pages"), _t(spark, d, "fetched_files"),
                                     targets, RUN_DAY, RUN_CLOCK, "dev", LAYOUT)
 
 
 def ingest_population_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Population ingest of the run day: validate, land, record the put, return the receipt."""
     targets = _seeded_ingest(spark, d, "ingest_population_snapshot")
     return I.ingest_population_snapshot(spark, _t(spark, d, "fetched_files"), targets, RUN_DAY,
                                         RUN_CLOCK, "dev", LAYOUT)
 
 
 def ingest_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Both ingests of the run day, one receipt per dataset."""
     targets = _seeded_ingest(spark, d, "ingest_snapshot")
     return I.ingest_snapshot(spark, _t(spark, d, "listing_pages"), _t(spark, d, "fetched_files"),
                              targets, RUN_DAY, RUN_CLOCK, "dev", LAYOUT)
@@ -359,11 +419,13 @@ def ingest_snapshot(spark: SparkSession, d: str) -> DataFrame:
 # --- the analytics job and what follows it ------------------------------------------------------
 
 def refresh_reports(spark: SparkSession, d: str) -> DataFrame:
+    """The analytics job: processed tables and both reports; returns the best-year report."""
     return RF.refresh_reports(spark, landing_zone(spark, d), _refresh_targets(spark, "refresh_reports"),
                               RUN_DAY, LAYOUT)
 
 
 def daily_run(spark: SparkSession, d: str) -> DataFrame:
+    """Both ingests, then the analytics job over the updated landing zone."""
     ingest = _seeded_ingest(spark, d, "daily_run")
     refresh = _refresh_targets(spark, "daily_run")
     return D.daily_run(spark, landing_zone(spark, d), _t(spark, d, "listing_pages"),
@@ -371,12 +433,14 @@ def daily_run(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, d: str) -> DataFrame:
+    """The processed series table written by year and read back."""
     targets = _refresh_targets(spark, "scan_parquet")
     S.write_by_year(_obs(spark, d), targets.time_series)
     return S.read_by_year(spark, targets.time_series, S.TIME_SERIES_SCHEMA)
 
 
 def sink_parquet_by_year(spark: SparkSession, d: str) -> DataFrame:
+    """Two whole-table writes of the processed series table; the second replaces the first."""
     zone = landing_zone(spark, d)
     targets = _refresh_targets(spark, "sink_parquet_by_year")
     S.write_by_year(RF.observations_of(zone, EARLIER_SNAPSHOT, LAYOUT), targets.time_series)
@@ -385,6 +449,7 @@ def sink_parquet_by_year(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sink_csv_report(spark: SparkSession, d: str) -> DataFrame:
+    """Best-year reports written under two run dates, one rewritten; all read back."""
     zone = landing_zone(spark, d)
     targets = _refresh_targets(spark, "sink_csv_report")
     best = lambda day: R.report_best_year(RF.observations_of(zone, day, LAYOUT))
@@ -397,6 +462,7 @@ def sink_csv_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def notebook_reports(spark: SparkSession, d: str) -> DataFrame:
+    """The review step: top series by observations from the processed table."""
     targets = _refresh_targets(spark, "notebook_reports")
     RF.refresh_reports(spark, landing_zone(spark, d), targets, RUN_DAY, LAYOUT)
     return NB.review(spark, targets, RUN_DAY).top
@@ -410,30 +476,36 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_yearly_sum(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming sums per snapshot, series and year."""
     out, ck = _stream_dirs(spark, "stream_yearly_sum")
     return ST.run_yearly_sum(spark, d, out, ck, LAYOUT)
 
 
 def stream_refresh_best_year(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming best-year report of the newest snapshot."""
     out, ck = _stream_dirs(spark, "stream_refresh_best_year")
     return ST.run_refresh_best_year(spark, d, out, ck, LAYOUT)
 
 
 def stream_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming newest snapshot per dataset."""
     out, ck = _stream_dirs(spark, "stream_latest_snapshot")
     return ST.run_latest_snapshot(spark, d, out, ck, LAYOUT)
 
 
 def stream_manifest_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming manifest merge, last write per path."""
     out, ck = _stream_dirs(spark, "stream_manifest_upsert")
     return ST.run_manifest_upsert(spark, d, out, ck)
 
 
 def stream_line_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming quarantine of rejected lines."""
     out, ck = _stream_dirs(spark, "stream_line_quarantine")
     return ST.run_line_quarantine(spark, d, out, ck)
 
 
 def stream_land_files(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming landing of fetched payloads, latest fetch per file."""
     out, ck = _stream_dirs(spark, "stream_land_files")
     return ST.run_land_files(spark, d, out, ck, LAYOUT)
