@@ -22,15 +22,18 @@ def ingest_date(path: Column | str) -> Column:
     """Snapshot date of an object path; missing month or day is 1.
 
     Paths without ``ingest_dt=`` and four digits give null.  An impossible date
-    such as month 13 raises when evaluated (ANSI ``make_date``), failing the query.
-    One regex match per row captures ``YYYY[/MM[/DD]]``; the parts are then cut
-    at fixed positions.
+    such as month 13 raises when evaluated, failing the query, whatever the
+    session's ANSI setting.  One regex match per row captures
+    ``YYYY[/MM[/DD]]``; the parts are then cut at fixed positions.
     """
-    run = F.regexp_extract(_col(path), INGEST_DT_RUN, 1)
-    year = F.substring(run, 1, 4).cast("int")
-    month = F.nullif(F.substring(run, 6, 2), F.lit("")).cast("int")
-    day = F.nullif(F.substring(run, 9, 2), F.lit("")).cast("int")
-    return F.when(run != "", F.make_date(year, F.coalesce(month, F.lit(1)), F.coalesce(day, F.lit(1))))
+    p = _col(path)
+    run = F.regexp_extract(p, INGEST_DT_RUN, 1)
+    month = F.coalesce(F.nullif(F.substring(run, 6, 2), F.lit("")), F.lit("01"))
+    day = F.coalesce(F.nullif(F.substring(run, 9, 2), F.lit("")), F.lit("01"))
+    date = F.try_to_date(F.concat(F.substring(run, 1, 4), F.lit("-"), month, F.lit("-"), day),
+                         "yyyy-MM-dd")
+    impossible = F.raise_error(F.concat(F.lit("impossible snapshot date in "), p)).cast("date")
+    return F.when(run != "", F.coalesce(date, impossible))
 
 
 def day_path(date: Column) -> Column:

@@ -69,3 +69,13 @@ def test_landing_catalog_fails_when_nothing_matches(spark):
     df = _objects(spark, [ROOT + "landing/population/ingest_dt=2025/population.json"])
     with pytest.raises(RuntimeError):
         SN.landing_catalog(df, layout=LAYOUT)
+
+
+def test_impossible_date_fails_without_ansi(spark):
+    df = _objects(spark, [ROOT + "landing/labour/pr/ingest_dt=2025/02/30/f"])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            SN.parse_ingest_date(df).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
