@@ -1,13 +1,16 @@
 """Shared pieces of the streaming jobs: sources, versioned outputs, running to completion.
 
 Sources are file streams over a folder of Parquet files (new files are new
-data).  Outputs follow one of two exactly-once patterns:
+data).  Outputs follow exactly-once patterns keyed by the micro-batch id:
 
-* **versioned result** -- a stateful aggregation in complete mode publishes its
-  whole result per micro-batch to ``v=<batch_id>``; a replayed batch rewrites
-  the same folder, and readers take the highest version with ``_SUCCESS``;
 * **batch-keyed append** -- each batch writes ``batch=<batch_id>``; a replay
-  overwrites its own folder, so rows are appended exactly once.
+  overwrites its own folder, so rows are appended exactly once.  Update-mode
+  aggregations use it as a change log: readers keep each group's row from
+  the latest batch that changed it;
+* **versioned result** -- a small result (a report, or a complete-mode
+  aggregation with few groups) is published whole per batch to
+  ``v=<batch_id>``; a replayed batch rewrites the same folder, and readers
+  take the highest version with ``_SUCCESS``.
 
 Progress (source offsets and aggregation state) lives in the checkpoint
 location, so a restart neither loses nor double-counts input.
