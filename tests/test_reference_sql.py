@@ -113,3 +113,29 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, sql):
     expected = _rows(duck.execute(sql).fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+ODD_SUBSET = ["parse_time_series", "line_quarantine", "report_best_year", "report_joined", "series_summary",
+              "duplicate_observations", "parse_ingest_date", "latest_snapshot", "parse_population_envelope",
+              "parse_population_flat", "population_rejects", "manifest_upsert", "manifest_state_by_day",
+              "snapshot_completeness", "land_files"]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_root):
+    import os
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_root, 'odd')}/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", ODD_SUBSET)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, duck_odd, name):
+    import os
+    sql = dict(PAIRS)[name]
+    odd = os.path.join(data_root, "odd")
+    got = _rows(getattr(runs, name)(spark, odd).collect())
+    assert got == _rows(duck_odd.execute(sql).fetchall())
