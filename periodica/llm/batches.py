@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,12 @@ def struct_array(kind: pa.StructType, columns: list) -> pa.StructArray:
     return pa.StructArray.from_arrays(
         [pa.array(values, field.type) for values, field in zip(columns, kind, strict=True)],
         fields=list(kind))
+
+
+def joinable(side: DataFrame) -> DataFrame:
+    """A grouped table, dealt out evenly, as the small side of a join on its group key.
+
+    Without this Spark would join it where it was grouped, and could not split
+    the other side's rows of a frequent key over several tasks.
+    """
+    return side.hint("rebalance")

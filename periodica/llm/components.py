@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodica.llm.batches import joinable
+
 
 def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         links = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("low"))
-        links = (links.join(least, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = (links.join(joinable(least), "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(least).distinct().checkpoint())
     return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
             .union(links.select("b", "b").distinct()))

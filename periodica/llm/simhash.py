@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from periodica.llm.batches import slices, utf8
+from periodica.llm.batches import joinable, slices, utf8
 from periodica.llm.components import connected_components
 
 BITS = 64
@@ -157,7 +157,7 @@ def near_links(prints: DataFrame, max_distance: int = 2, max_shard: int = 1024)
         filed = (waiting.select("fp", F.explode(finer[F.col("mask")]).alias("mask"))
                  .withColumn("shared", F.col("fp").bitwiseAND(F.col("mask"))))
         sizes = filed.groupBy("mask", "shared").agg(F.count("*").alias("size")).filter("size > 1")
-        filed = filed.join(sizes, ["mask", "shared"]).checkpoint()
+        filed = filed.join(joinable(sizes), ["mask", "shared"]).checkpoint()
         links.append(filed.filter(F.col("size") <= max_shard).groupBy("mask", "shared")
                      .agg(F.sort_array(F.collect_list("fp")).alias("members"))
                      .select(F.explode(search("members")).alias("link")).select("link.*"))
@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     groups = roots.join(nodes, "fp").groupBy("root").agg(F.min("least").alias("group_least"))
     linked = roots.join(groups, "root").select("fp", "group_least")
     found = nodes.join(linked, "fp", "left").select("fp", F.coalesce("group_least", "least").alias("component_id"))
-    return prints.join(found, "fp").select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
+    return prints.join(joinable(found), "fp").select(F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0"))
                                            .alias("fingerprint"), "component_id")
 
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodica.llm.batches import joinable
+
 END = "\r\n"
 RECORD_END = END * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -41,7 +43,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 1000, id_col: str = "pag
                             F.octet_length(payload).cast("bigint").alias("bytes"), F.sha1(payload.cast("binary")).alias("digest"))
     originals = (captures.filter(F.col("bytes") >= min_bytes).groupBy("digest")
                  .agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return (captures.join(originals, "digest", "left")
+    return (captures.join(joinable(originals), "digest", "left")
             .withColumn("original", F.when(F.col("id") != F.col("first"), F.col("first"))).drop("first"))
 
 
