@@ -144,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, options: FitOptions = FitOptions(),
             for data, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
                 text = data.decode("utf-8", "replace")
                 rows.append((toxic, at(features(text)), []))
-                rows += [(None, a, b) for mine, its in swap_differences(text) if (a := at(mine)) or (b := at(its))]
+                rows += [(None, at(mine), at(its)) for mine, its in swap_differences(text)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in
                  zip(zip(*rows), (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())), strict=True)],
@@ -152,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, options: FitOptions = FitOptions(),
 
     rows = sample.mapInArrow(encode, "toxic int, present array<int>, instead array<int>").collect()
     examples = sorted((row.toxic, row.present) for row in rows if row.toxic is not None)
-    swaps = sorted((row.present, row.instead) for row in rows if row.toxic is None)
+    swaps = sorted((row.present, row.instead) for row in rows if row.toxic is None and (row.present or row.instead))
     weights, bias = solve([x for _, x in examples], np.array([y for y, _ in examples], float), swaps,
                           len(names), options)
     return ToxicityModel({name: float(w) for name, w in zip(names, weights, strict=True)}, float(bias))
