@@ -76,8 +76,13 @@ def key_of(path: Column | str, layout: Layout) -> Column:
 
 
 def utc_wallclock(ts: Column | str) -> Column:
-    """A timestamp as UTC wall-clock ``timestamp_ntz``, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    """A timestamp as UTC wall-clock ``timestamp_ntz``, whatever the session zone.
+
+    Counted from the epoch, not from local time: an hour that a zone repeats in
+    autumn has two instants for each local time.
+    """
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column | str) -> Column:

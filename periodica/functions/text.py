@@ -14,10 +14,11 @@ from pyspark.sql import Column, functions as F
 ASCII_WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 # A line is data when its first character is an ASCII letter or digit.
 DATA_LINE_START = r"^[A-Za-z0-9]"
-# A plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+# A plain decimal number: optional sign, digits, optional fraction.  \z is the very end:
+# $ would let a final line separator pass.
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # A number in decimal or exponent notation.
-FLOAT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The first token of a header line.
 HEADER_FIRST_TOKEN = "series_id"
 
