@@ -10,7 +10,7 @@ from periodica.functions import paths as P
 from periodica.layout import DEFAULT_LAYOUT, Layout
 from periodica.operators import landing as L
 from periodica.operators import reports as R
-from periodica.operators.series import series_history
+from periodica.operators.series import parse_time_series, tag_files
 from periodica.plans.ingest import IngestTargets, ingest_population_snapshot, ingest_series_snapshot
 from periodica.plans.refresh import RefreshTargets, refresh_reports
 from periodica.sinks import tables as S
@@ -65,46 +65,38 @@ def backfill_best_year(zone: LandingZone, layout: Layout = DEFAULT_LAYOUT,
     """
     if days is None:
         days = sorted(r["ingest_date"] for r in _run_dates(zone, layout).collect())
-    obs = series_history(zone.lines, layout, dates=days)
-    sums = obs.groupBy("ingest_date", "series_id", "year").agg(F.sum("value").alias("year_sum"))
-    return R.best_of_yearly_sums(sums, "ingest_date").withColumnRenamed("ingest_date", "run_date")
+    uri = layout.dataset_uri(layout.series_dataset)
+    files = [(f"{uri}ingest_dt={day:%Y/%m/%d}/{layout.series_file}", day) for day in days]
+    obs = parse_time_series(tag_files(zone.lines, files, "source_path string, run_date date"), keep=["run_date"])
+    sums = obs.groupBy("run_date", "series_id", "year").agg(R.exact_sum("value").alias("year_sum"))
+    return R.best_of_yearly_sums(sums, "run_date")
 
 
-def write_backfill(spark: SparkSession, zone: LandingZone, reports_root: str,
-                   layout: Layout = DEFAULT_LAYOUT, days_per_batch: int = 7) -> DataFrame:
-    """Write each day's report under ``run_date=D/``, oldest days first, resuming after a stop.
+def write_backfill(spark: SparkSession, zone: LandingZone, reports_root: str, layout: Layout = DEFAULT_LAYOUT,
+                   days_per_batch: int = 7, stop_after: int | None = None) -> DataFrame | None:
+    """Write each day's report under ``run_date=D/``, oldest days first; a rerun replaces them.
 
-    Days go out in batches; each batch is one job that reads only its days'
-    files and replaces exactly its days' folders.  Days already present are
-    skipped, so a stopped backfill resumes from the first unwritten day, and
-    ``reports_root`` read back gives every day once.
+    Days go out in batches, one job each.  A progress log beside the reports
+    tells a stopped run, which is resumed from its first unwritten batch, from a
+    finished one, after which every day is written again.  ``stop_after`` ends
+    the run after that many batches, as a stop would.
     """
     root = reports_root.rstrip("/")
     days = sorted(r["ingest_date"] for r in _run_dates(zone, layout).collect())
-    done = set(_written_days(spark, root))
-    todo = [d for d in days if d not in done]
-    for i in range(0, len(todo), days_per_batch):
-        chunk = todo[i:i + days_per_batch]
-        (backfill_best_year(zone, layout, chunk)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", "true").partitionBy("run_date").csv(root))
-    schema = "series_id string, best_year int, summed_value_for_best_year double, run_date date"
-    return (spark.read.schema(schema).option("header", "true").csv(root)
-            .select("run_date", "series_id", "best_year", "summed_value_for_best_year"))
-
-
-def _written_days(spark: SparkSession, root: str) -> list[dt.date]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("run_date="):
-            try:
-                out.append(dt.date.fromisoformat(name[len("run_date="):]))
-            except ValueError:
-                continue
-    return out
+    log = S.ProgressLog(spark, f"{root}/_progress")
+    done = log.open_run()
+    todo = [day for day in days if f"{day}" not in done]
+    for start in range(0, len(todo), days_per_batch):
+        if stop_after is not None and start >= stop_after * days_per_batch:
+            return None
+        chunk = todo[start:start + days_per_batch]
+        report = backfill_best_year(zone, layout, chunk).persist()
+        report.write.mode("overwrite").options(**S.CSV_OPTIONS, partitionOverwriteMode="dynamic").partitionBy("run_date").csv(root)
+        with_rows = {row.run_date for row in report.select("run_date").distinct().collect()}
+        for day in set(chunk) - with_rows:  # an empty report replaces an earlier one, too
+            report.where("false").drop("run_date").write.mode("overwrite").options(**S.CSV_OPTIONS).csv(f"{root}/run_date={day}")
+        report.unpersist()
+        log.add([f"{day}" for day in chunk])
+    log.close_run()
+    return (spark.read.schema(f"{S.BEST_YEAR_SCHEMA}, run_date date").options(**S.CSV_OPTIONS).csv(root)
+            .select("run_date", *R.BEST_YEAR_COLUMNS))

@@ -1,7 +1,7 @@
 """Ingest jobs: land a day's fetched payloads, record manifest puts, return receipts.
 
 Downloading is outside Spark; these jobs start from the fetched payload table.
-Landing replaces exactly the (dataset, day) partitions of the batch, and the
+Landing replaces the dataset's day, also when nothing was fetched, and the
 manifest merge is last-write-wins by ``source_path``, so rerunning a day (or
 restarting after a stop part-way) ends with one clean copy of the day's objects
 and one manifest row per object.
@@ -55,7 +55,7 @@ def ingest_series_snapshot(spark: SparkSession, pages: DataFrame, fetched: DataF
     an interrupted first attempt would have landed).
     """
     batch = payloads if payloads is not None else L.series_payloads(pages, fetched, day, layout)
-    S.write_landed(batch, targets.landing_root)
+    S.replace_landed_day(batch, targets.landing_root, layout.series_dataset, day)
     landed = _landed_day(spark, targets, layout.series_dataset, day)
     _record(spark, targets, landed, clock, env, layout)
     return landed.agg(F.array_sort(F.collect_set("key")).alias("uploaded_keys")).select(
@@ -76,7 +76,7 @@ def ingest_population_snapshot(spark: SparkSession, fetched: DataFrame, targets:
     if n == 0:
         batch.unpersist()
         raise RuntimeError(f"no successful population fetch on {day}")
-    S.write_landed(batch.select(*L.LANDED_COLUMNS), targets.landing_root)
+    S.replace_landed_day(batch, targets.landing_root, layout.population_dataset, day)
     batch.unpersist()
     landed = _landed_day(spark, targets, layout.population_dataset, day)
     _record(spark, targets, landed, clock, env, layout)

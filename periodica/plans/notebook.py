@@ -34,3 +34,13 @@ def review(spark: SparkSession, targets: RefreshTargets, run_date: dt.date, k: i
     top = R.top_series(summary, k).select("rank", "series_id", "min_year", "max_year", "n_obs",
                                           "mean_value")
     return Review(ts, pop, best, joined, summary, top)
+
+
+def check_reports(found: Review) -> None:
+    """Read both reports and fail if they do not cover exactly the processed table's series."""
+    series = found.time_series.select("series_id").distinct()
+    for name, report in ((BEST_YEAR_REPORT, found.best_year), (JOINED_REPORT, found.joined)):
+        named = report.select("series_id").distinct()
+        missing, unknown = series.exceptAll(named).count(), named.exceptAll(series).count()
+        if missing or unknown:
+            raise RuntimeError(f"{name}: {missing} series of the processed table are missing, {unknown} are not in it")

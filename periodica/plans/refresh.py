@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from periodica.layout import DEFAULT_LAYOUT, Layout
 from periodica.operators import population as POP
 from periodica.operators import reports as R
-from periodica.operators.series import parse_time_series, snapshot_lines
+from periodica.operators.series import line_quarantine, parse_time_series, quarantine_reason, snapshot_lines
 from periodica.operators.snapshots import Snapshot, newest_snapshot
 from periodica.sinks import tables as S
 from periodica.sources.tables import LandingZone
@@ -72,6 +72,20 @@ class RefreshTargets:
     def population(self) -> str:
         return f"{self.processed_root.rstrip('/')}/population"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.processed_root.rstrip('/')}/quarantine"
+
+
+def route_lines(spark: SparkSession, zone: LandingZone, targets: RefreshTargets,
+                layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Write the newest series snapshot's clean lines to the processed table and the others, with
+    a reason, to the quarantine table; return the latter."""
+    _, lines = newest_series_lines(zone, layout)
+    line_quarantine(lines).write.mode("overwrite").parquet(targets.quarantine)
+    S.write_by_year(parse_time_series(lines.where(quarantine_reason().isNull())), targets.time_series)
+    return spark.read.parquet(targets.quarantine)
+
 
 BEST_YEAR_REPORT = "report_best_year"
 JOINED_REPORT = "report_joined"
@@ -102,4 +116,4 @@ def refresh_reports(spark: SparkSession, zone: LandingZone, targets: RefreshTarg
         return None
     S.write_csv_report(R.report_joined(ts, popr), targets.reports_root, run_date, JOINED_REPORT,
                        single_part_reports)
-    return best
+    return S.read_csv_report(spark, targets.reports_root, run_date, BEST_YEAR_REPORT, S.BEST_YEAR_SCHEMA)

@@ -6,7 +6,7 @@ Each writer states its overwrite scope:
 * reports -- one ``run_date=YYYY-MM-DD/<name>.csv`` folder is replaced, other
   run dates stay;
 * landed objects -- exactly the (dataset, ingest_date) partitions in the batch
-  are replaced (dynamic overwrite);
+  are replaced (dynamic overwrite), or one named day, even by nothing;
 * manifest -- each merge writes a new numbered version, since Spark cannot
   overwrite a path it is reading.
 
@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodica.operators.manifest import MANIFEST_COLUMNS, manifest_upsert
 
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 TIME_SERIES_SCHEMA = "series_id string, period string, year int, value double"
 POPULATION_SCHEMA = "year int, population bigint"
 BEST_YEAR_SCHEMA = "series_id string, best_year int, summed_value_for_best_year double"
+LABELLED_SCHEMA = ("series_id string, series_title string, best_year int, summed_value_for_best_year double, "
+                   "in_data boolean")
 JOINED_SCHEMA = "series_id string, period string, year int, value double, population bigint"
 LANDED_SCHEMA = "file_name string, key string, content binary, dataset string, ingest_date date"
 
@@ -62,18 +65,18 @@ def write_csv_report(df: DataFrame, reports_root: str, run_date: dt.date, name:
 
     Only that folder is replaced.  Parts are written in parallel unless
     ``single_part`` is asked for (one task then writes the whole report).
-    Nulls are written as empty fields.
+    Nulls are written as empty fields; texts keep the white space at their ends.
     """
     out = report_dir(reports_root, run_date, name)
     data = df.repartition(1) if single_part else df
-    data.write.mode("overwrite").option("header", "true").csv(out)
+    data.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
     return out
 
 
 def read_csv_report(spark: SparkSession, reports_root: str, run_date: dt.date, name: str,
                     schema: str) -> DataFrame:
     """Every CSV part of one report of one run date; markers are skipped."""
-    return (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
             .csv(report_dir(reports_root, run_date, name)))
 
 
@@ -97,6 +100,13 @@ def write_landed(landed: DataFrame, landing_root: str) -> None:
            .partitionBy("dataset", "ingest_date").parquet(landing_root))
 
 
+def replace_landed_day(landed: DataFrame, landing_root: str, dataset: str, day: dt.date) -> None:
+    """Make one dataset's day hold exactly the given objects, also when there are none."""
+    escape = landed.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    (landed.select("file_name", "key", "content").write.mode("overwrite")
+     .parquet(f"{landing_root.rstrip('/')}/dataset={escape(dataset)}/ingest_date={day:%Y-%m-%d}"))
+
+
 def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     return (spark.read.schema(LANDED_SCHEMA).parquet(landing_root)
             .select("dataset", "ingest_date", "file_name", "key", "content"))
@@ -152,3 +162,39 @@ class ManifestStore:
         nxt = 0 if v is None else v + 1
         merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
         return nxt
+
+
+class ProgressLog:
+    """Which steps of a repeated job are done, kept as empty marker files.
+
+    Each run has a folder; a run without its ``finished`` marker was stopped and
+    is continued, otherwise a new one begins.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.root, self.run = root, ""
+
+    def _names(self, folder: str) -> set[str]:
+        path = self.path(folder)
+        return {status.getPath().getName() for status in self.fs.listStatus(path)} if self.fs.exists(path) else set()
+
+    def open_run(self) -> set[str]:
+        """Continue the stopped run, or begin one; returns the steps it has done."""
+        runs = self._names(self.root)
+        self.run = f"{self.root}/run={max(len(runs) - 1, 0):06d}"
+        done = self._names(self.run)
+        if "finished" in done:
+            self.run, done = f"{self.root}/run={len(runs):06d}", set()
+        self.fs.mkdirs(self.path(self.run))
+        return done
+
+    def add(self, steps: list[str]) -> None:
+        """Mark steps of the open run as done."""
+        for step in steps:
+            self.fs.create(self.path(f"{self.run}/{step}"), True).close()
+
+    def close_run(self) -> None:
+        """Mark the open run as finished."""
+        self.add(["finished"])

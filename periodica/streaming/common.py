@@ -18,7 +18,7 @@ location, so a restart neither loses nor double-counts input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periodica.sources.tables import SCHEMAS
@@ -79,10 +79,14 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def read_appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every appended batch; an empty result before the first batch."""
+def read_appended(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every appended batch, or those older than ``before``; an empty result before the first batch.
+
+    A batch that is replayed after a stop must not read what it wrote itself.
+    """
     fs, jvm = _fs(spark, root)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(root)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*cols)
+    batches = spark.read.schema(f"{schema}, batch bigint").parquet(root)
+    return (batches if before is None else batches.where(F.col("batch") < before)).select(*cols)

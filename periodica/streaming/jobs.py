@@ -201,7 +201,7 @@ def run_land_files(spark: SparkSession, source: str, out: str, checkpoint: str,
         touched = F.lit(False)
         for ds, day in days:
             touched = touched | ((F.col("dataset") == ds) & (F.col("ingest_date") == F.lit(day)))
-        before = landed_view(C.read_appended(spark, f"{root}/candidates", CANDIDATE_SCHEMA).where(touched))
+        before = landed_view(C.read_appended(spark, f"{root}/candidates", CANDIDATE_SCHEMA, before=bid).where(touched))
         newer = (batch.alias("b").join(before.alias("a"), keys, "left")
                  .where(F.col("a.fetched_at").isNull()
                         | (F.struct("b.fetched_at", "b.fetch_id") > F.struct("a.fetched_at", "a.fetch_id")))
