@@ -80,7 +80,7 @@ def snapshot_diff(history: DataFrame, a: dt.date | None = None, b: dt.date | Non
 
 
 def best_year_by_snapshot(history: DataFrame) -> DataFrame:
-    sums = history.groupBy("ingest_date", "series_id", "year").agg(F.sum("value").alias("year_sum"))
+    sums = history.groupBy("ingest_date", "series_id", "year").agg(R.exact_sum("value").alias("year_sum"))
     return R.best_of_yearly_sums(sums, "ingest_date")
 
 
@@ -149,3 +149,41 @@ def latest_vs_alldata(lines: DataFrame, layout=None, latest_file: str = "pr.data
     return per.where(keep).select(
         "ingest_date", *KEY, "latest_value", "alldata_value",
         F.when(F.col("in_alldata"), F.lit("differs")).otherwise(F.lit("missing")).alias("status"))
+
+
+def distinct_value_means(obs: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` the mean of its distinct values, so that repeated lines change nothing."""
+    return (obs.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.lit(1).alias("_"))
+            .groupBy(*keys).agg(F.avg("value").alias("value")))
+
+
+def year_over_year_growth(obs: DataFrame) -> DataFrame:
+    """Every (series, period, year) with the same period of the year before; gaps are not bridged."""
+    key = ["series_id", "period"]
+    values = distinct_value_means(obs.where(F.col("year").isNotNull() & F.col("period").isNotNull()), *key, "year")
+    by_year = Window.partitionBy(*key).orderBy("year")
+    with_previous = values.select("*", F.lag("year").over(by_year).alias("_before"), F.lag("value").over(by_year).alias("prev_value"))
+    return with_previous.where(F.col("_before") == F.col("year").cast("bigint") - 1).select(
+        *key, "year", "value", "prev_value", F.try_divide("value", "prev_value").alias("ratio"))
+
+
+def revision_size_by_age(history: DataFrame, dates: list[dt.date], least: float = 1e-9) -> DataFrame:
+    """Sizes of quarterly value revisions between consecutive snapshots, by the observation's age in quarters.
+
+    ``dates`` are all snapshot dates in order.  Quartiles are exact: Spark counts
+    equal sizes before it ranks them.
+    """
+    quarterly = history.where(F.col("year").isNotNull() & F.col("period").isin(list(R.QUARTERS)))
+    values = distinct_value_means(quarterly, *KEY, "ingest_date")
+    by_date = Window.partitionBy(*KEY).orderBy("ingest_date")
+    pairs = history.sparkSession.createDataFrame(list(zip(dates, dates[1:])), "_before date, ingest_date date")
+    changes = (values.select("*", F.lag("ingest_date").over(by_date).alias("_before"),
+                             (F.col("value") - F.lag("value").over(by_date)).alias("change"))
+               .join(F.broadcast(pairs), ["_before", "ingest_date"]).where(F.abs("change") > least))
+    age = ((F.year("ingest_date") - F.col("year").cast("bigint")) * 4 + F.quarter("ingest_date")
+           - F.substring("period", 3, 1).cast("int"))
+    size = F.abs("change")
+    return changes.groupBy(age.alias("age_quarters")).agg(
+        F.count(F.lit(1)).alias("n_revisions"), F.count_if(F.col("change") > 0).alias("n_up"), F.avg(size).alias("mean_size"),
+        *(F.percentile(size, share).alias(name) for share, name in ((0.25, "p25_size"), (0.5, "median_size"), (0.75, "p75_size"))),
+        F.max(size).alias("max_size"))

@@ -10,6 +10,7 @@ cross the network once and a file fetched many times does not make a hot task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -17,6 +18,7 @@ from periodica.functions import encoding as E
 from periodica.functions import json as J
 from periodica.functions import paths as P
 from periodica.layout import DEFAULT_LAYOUT, Layout
+from periodica.operators.joins import broadcast_if_bounded
 from periodica.operators.listing import listed_names
 
 LANDED_COLUMNS = ["dataset", "ingest_date", "file_name", "key", "content"]
@@ -40,13 +42,28 @@ def landing_key(dataset: Column | str, ingest_date: Column | str, file_name: Col
                     F.lit("/"), c(file_name))
 
 
-def latest_per_key(candidates: DataFrame, keys: list[str], full: DataFrame) -> DataFrame:
+def payloads(fetched: DataFrame, url_prefixes: list[str], day: dt.date | None = None) -> DataFrame:
+    """``(fetch_id, content)`` of successful fetches from these URLs (on ``day``).
+
+    The conditions are on plain columns, so the scan skips other payloads' row
+    groups and no failed or older payload is moved.
+    """
+    url = F.col("url")
+    ok = fetched.where((F.col("http_status") == 200)
+                       & reduce(Column.__or__, [url.startswith(prefix) for prefix in url_prefixes]))
+    if day is not None:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        ok = ok.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1))))
+    return ok.select("fetch_id", "content")
+
+
+def latest_per_key(candidates: DataFrame, keys: list[str], contents: DataFrame) -> DataFrame:
     """Per ``keys`` the candidate with the greatest ``(fetched_at, fetch_id)``, with its
-    full row joined back from ``full`` by ``fetch_id``."""
+    content joined back from ``contents`` by ``fetch_id``."""
     winners = (candidates.groupBy(*keys)
                .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
                .select(*keys, F.col("_w.fetch_id").alias("fetch_id")))
-    return winners.join(full.select("fetch_id", "content"), "fetch_id")
+    return broadcast_if_bounded(winners).join(contents, "fetch_id")
 
 
 def land_files(fetched: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -54,7 +71,7 @@ def land_files(fetched: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     ok = (classify_fetches(fetched.drop("content"), layout)
           .where((F.col("http_status") == 200) & F.col("dataset").isNotNull()))
     keys = ["dataset", "ingest_date", "file_name"]
-    won = latest_per_key(ok, keys, fetched)
+    won = latest_per_key(ok, keys, payloads(fetched, [layout.series_url, layout.population_url]))
     return won.select(*keys, landing_key("dataset", "ingest_date", "file_name").alias("key"), "content")
 
 
@@ -66,7 +83,8 @@ def series_payloads(pages: DataFrame, fetched: DataFrame, day: dt.date,
           .where((F.col("http_status") == 200) & (F.col("dataset") == layout.series_dataset)
                  & (F.col("ingest_date") == F.lit(day))))
     listed = ok.join(names, ok.file_name == names.name, "left_semi")
-    won = latest_per_key(listed, ["url", "dataset", "ingest_date", "file_name"], fetched)
+    won = latest_per_key(listed, ["url", "dataset", "ingest_date", "file_name"],
+                         payloads(fetched, [layout.series_url], day))
     return won.select("dataset", "ingest_date", "file_name",
                       landing_key("dataset", "ingest_date", "file_name").alias("key"), "content")
 
@@ -84,7 +102,7 @@ def population_payloads(fetched: DataFrame, layout: Layout = DEFAULT_LAYOUT,
           .where((F.col("http_status") == 200) & (F.col("dataset") == layout.population_dataset)))
     if day is not None:
         ok = ok.where(F.col("ingest_date") == F.lit(day))
-    won = latest_per_key(ok, ["dataset", "ingest_date", "file_name"], fetched)
+    won = latest_per_key(ok, ["dataset", "ingest_date", "file_name"], payloads(fetched, [layout.population_url], day))
     text = E.decode_utf8("content")
     what = F.concat(F.lit("population fetch of "), F.col("ingest_date").cast("string"))
     body = J.strict_one_line_json(text, what) if strict else J.one_line_json(text)
@@ -93,16 +111,12 @@ def population_payloads(fetched: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                       body.alias("body")).withColumn("content", F.encode("body", "UTF-8"))
 
 
-def land_json(fetched: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``(ingest_date, key, body)`` per day; an invalid chosen body fails the run."""
-    return population_payloads(fetched, layout).select("ingest_date", "key", "body")
-
-
 def landed_zone_rows(landed: DataFrame, landed_at: dt.datetime, layout: Layout = DEFAULT_LAYOUT):
     """The landing-zone view of landed objects: listing rows, series lines, documents.
 
     Lines are the UTF-8 text split at line feeds (a final empty piece after a
-    trailing line feed is no line); each payload explodes inside one task.
+    trailing line feed is no line).  A payload is cut into lines in one task; the
+    lines are then dealt out evenly, so that many tasks parse them.
     """
     path = F.concat(F.lit(layout.root), F.col("key"))
     objects = landed.select(path.alias("object_path"),
@@ -111,7 +125,7 @@ def landed_zone_rows(landed: DataFrame, landed_at: dt.datetime, layout: Layout =
                             F.md5("content").alias("etag"))
     series = landed.where(F.col("dataset") == layout.series_dataset)
     lines = series.select(path.alias("source_path"),
-                          F.explode(E.split_lines(E.decode_utf8("content"))).alias("value"))
+                          F.explode(E.split_lines(E.decode_utf8("content"))).alias("value")).hint("rebalance")
     docs = (landed.where(F.col("dataset") == layout.population_dataset)
             .select(path.alias("source_path"), E.decode_utf8("content").alias("body")))
     return objects, lines, docs

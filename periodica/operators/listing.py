@@ -33,10 +33,19 @@ def listed_names(pages: DataFrame, pattern: str = DEFAULT_LAYOUT.listing_pattern
 
 
 def distinct_listed_files(pages: DataFrame, pattern: str = DEFAULT_LAYOUT.listing_pattern) -> DataFrame:
-    """Per listing day, the distinct names in ascending binary order, ranked 1, 2, ..."""
-    names = listed_names(pages, pattern).select("fetch_date", "name").distinct()
-    rank = F.row_number().over(Window.partitionBy("fetch_date").orderBy("name"))
-    return names.select("fetch_date", "name", rank.alias("rank"))
+    """Per listing day, the distinct names in ascending binary order, ranked 1, 2, ...
+
+    Names are dealt out in ranges and ranked inside each; the sizes of a day's
+    earlier ranges give the offset, so a day's names need not fit in one task.
+    """
+    names = (listed_names(pages, pattern).select("fetch_date", "name").distinct()
+             .repartitionByRange("fetch_date", "name").withColumn("part", F.spark_partition_id()).checkpoint())
+    sizes = names.groupBy("fetch_date", "part").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("fetch_date").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("fetch_date", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("fetch_date", "part").orderBy("name"))
+    return (names.withColumn("within", within).join(offsets, ["fetch_date", "part"])
+            .select("fetch_date", "name", (F.col("offset") + F.col("within")).cast("int").alias("rank")))
 
 
 def resolve_file_url(pages: DataFrame, pattern: str = DEFAULT_LAYOUT.listing_pattern) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from periodica.operators.joins import broadcast_if_bounded
 
@@ -20,7 +20,17 @@ JOINED_COLUMNS = ["series_id", "period", "year", "value", "population"]
 
 def yearly_sum(obs: DataFrame) -> DataFrame:
     """Sum of non-null values per (series_id, year) over all periods and repeats."""
-    return obs.groupBy("series_id", "year").agg(F.sum("value").alias("year_sum"))
+    return obs.groupBy("series_id", "year").agg(exact_sum("value").alias("year_sum"))
+
+
+def exact_sum(value: str) -> Column:
+    """The sum of a double column's decimal values, the same whatever order the rows come in.
+
+    Doubles that no decimal with nine places holds make the sum a plain one.
+    """
+    exact = F.col(value).try_cast("decimal(28,9)")
+    held = F.count(value) == F.count(F.when(exact.cast("double") == F.col(value), exact))
+    return F.when(held, F.try_sum(exact).cast("double")).otherwise(F.sum(value))
 
 
 def best_of_yearly_sums(sums: DataFrame, *keys: str) -> DataFrame:
@@ -52,8 +62,7 @@ def report_joined(obs: DataFrame, population: DataFrame) -> DataFrame:
     yearly dimension, broadcast after a row-count check.
     """
     pop = broadcast_if_bounded(population.select("year", "population"))
-    return (obs.alias("t").join(pop.alias("p"), F.col("t.year") == F.col("p.year"), "left")
-            .select("t.series_id", "t.period", "t.year", "t.value", "p.population"))
+    return obs.join(pop, "year", "left").select(*JOINED_COLUMNS)
 
 
 def series_summary(obs: DataFrame) -> DataFrame:
@@ -127,21 +136,44 @@ def union_report_parts(parts: list[DataFrame], columns: list[str] | None = None)
     return out.select(*columns) if columns else out
 
 
+ASCII_SPACE = " \t\n\x0b\f\r"
+
+
+def catalogue_titles(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``(series_id, series_title)`` of catalogue lines: id, first tab, title; of several titles the least."""
+    at = F.instr(column, "\t")
+    clean = lambda text: F.btrim(text, F.lit(ASCII_SPACE))
+    series = clean(F.substring_index(column, "\t", 1))
+    title = F.when(at > 0, F.nullif(clean(F.substr(column, at + 1)), F.lit("")))
+    return (lines.select(series.alias("series_id"), title.alias("series_title"))
+            .where(~F.col("series_id").isin("", "series_id"))
+            .groupBy("series_id").agg(F.min("series_title").alias("series_title")))
+
+
+def labelled_report(best: DataFrame, titles: DataFrame) -> DataFrame:
+    """The best-year report with titles, and the catalogue's series without data."""
+    found = best.withColumn("in_data", F.lit(True)).join(titles, "series_id", "full")
+    return found.select("series_id", "series_title", *BEST_YEAR_COLUMNS[1:], F.coalesce("in_data", F.lit(False)).alias("in_data"))
+
+
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 
 
 def series_gaps(obs: DataFrame, periods: tuple[str, ...] = QUARTERS) -> DataFrame:
-    """Quarters missing inside each series' span of quarterly observations.
+    """Runs of years that lack a quarter inside each series' span of quarterly observations.
 
-    A series' span runs from the first to the last year that has a quarterly
-    row; every (year, quarter) slot in it without a row is a gap.  The slot
-    grid is generated per series from its first and last year (years times
-    quarters, bounded by the span, not by the rows), and present slots are
-    reduced to distinct keys before the anti-join.
+    ``(series_id, period, first_year, last_year)``: the series has that quarter
+    in none of these years, though its span, from the first to the last year with
+    any quarter, covers them.  Only years that are present are compared with
+    their successors, so one stray year makes one long run, not a row per year.
     """
     q = obs.where(F.col("year").isNotNull() & F.col("period").isin(list(periods)))
-    present = q.select("series_id", "year", "period").distinct()
-    span = q.groupBy("series_id").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-    grid = (span.select("series_id", F.explode(F.sequence("y0", "y1")).alias("year"))
-            .select("series_id", "year", F.explode(F.array(*[F.lit(p) for p in periods])).alias("period")))
-    return grid.join(present, ["series_id", "year", "period"], "left_anti")
+    present = q.select("series_id", "period", F.col("year").cast("bigint").alias("year")).distinct()
+    span = present.groupBy("series_id").agg(F.min("year").alias("low"), F.max("year").alias("high"))
+    # The years just outside the span close the first and the last run.
+    edges = (span.select("*", F.explode(F.array(*map(F.lit, periods))).alias("period"))
+             .select("series_id", "period", F.explode(F.array(F.col("low") - 1, F.col("high") + 1)).alias("year")))
+    before = F.lag("year").over(Window.partitionBy("series_id", "period").orderBy("year"))
+    return (present.union(edges).withColumn("before", before).where(F.col("year") - F.col("before") > 1)
+            .select("series_id", "period", (F.col("before") + 1).cast("int").alias("first_year"),
+                    (F.col("year") - 1).cast("int").alias("last_year")))

@@ -154,6 +154,23 @@ def series_history(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT,
                              keep=["ingest_date"])
 
 
+FOOTNOTE_CODES = ("P", "R")  # preliminary, revised
+
+
+def footnote_flags(lines: DataFrame, codes: tuple[str, ...] = FOOTNOTE_CODES) -> DataFrame:
+    """Per series and footnote code: observations carrying it and the years they cover.
+
+    Rows are first reduced to one per series, code and year, map-side.
+    """
+    toks = lines.where(T.is_data_line("value") & ~T.is_header_line("value")).select(T.tokens("value").alias("_t"))
+    rows = toks.select(T.token(F.col("_t"), 0).alias("series_id"), T.token(F.col("_t"), 4).alias("footnote_code"),
+                       T.truncated_int(T.token(F.col("_t"), 1)).alias("year"))
+    per_year = (rows.where(F.col("footnote_code").isin(list(codes)))
+                .groupBy("series_id", "footnote_code", "year").agg(F.count(F.lit(1)).alias("n")))
+    return per_year.groupBy("series_id", "footnote_code").agg(
+        F.sum("n").alias("n_obs"), F.array_sort(F.collect_list("year")).alias("years"))
+
+
 # Reasons a line does not become a clean observation, in the order they are tested.
 QUARANTINE_REASONS = ("dropped", "header", "short", "bad_year", "bad_value")
 

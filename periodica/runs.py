@@ -83,9 +83,8 @@ def parse_time_series(spark: SparkSession, d: str) -> DataFrame:
 
 
 def line_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    """Lines of the newest series snapshot that are not clean observations, with a reason."""
-    _, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
-    return SE.line_quarantine(lines)
+    """Lines of the newest series snapshot that are not clean observations, routed to a side table with a reason."""
+    return RF.route_lines(spark, landing_zone(spark, d), _refresh_targets(spark, "line_quarantine"), LAYOUT)
 
 
 def series_history(spark: SparkSession, d: str) -> DataFrame:
@@ -346,8 +345,14 @@ def decode_utf8(spark: SparkSession, d: str) -> DataFrame:
 # --- manifest ----------------------------------------------------------------------------
 
 def manifest_upsert(spark: SparkSession, d: str) -> DataFrame:
-    """The current manifest: last write per source_path."""
-    return M.manifest_upsert(M.typed_puts(_t(spark, d, "manifest_log")))
+    """The stored manifest after the last day's puts are merged into the earlier ones: last write per source_path."""
+    puts = M.typed_puts(_t(spark, d, "manifest_log"))
+    last = puts.agg(F.date_trunc("day", F.max("updated_at")).alias("day")).first()["day"]
+    store = S.ManifestStore(spark, _ingest_targets(spark, "manifest_upsert").manifest_root)
+    is_new = F.coalesce(F.col("updated_at") >= F.lit(last), F.lit(False))
+    store.merge(puts.where(~is_new))
+    store.merge(puts.where(is_new))
+    return store.read()
 
 
 def manifest_state_by_day(spark: SparkSession, d: str) -> DataFrame:
@@ -385,8 +390,10 @@ def land_files(spark: SparkSession, d: str) -> DataFrame:
 
 
 def land_json(spark: SparkSession, d: str) -> DataFrame:
-    """The day's population body validated and turned into one-line JSON."""
-    return L.land_json(_t(spark, d, "fetched_files"), LAYOUT)
+    """Population bodies validated, landed as one-line JSON and read back."""
+    targets = _ingest_targets(spark, "land_json")
+    S.write_landed(L.population_payloads(_t(spark, d, "fetched_files"), LAYOUT), targets.landing_root)
+    return S.read_landed(spark, targets.landing_root).select("ingest_date", "key", F.decode("content", "UTF-8").alias("body"))
 
 
 def _seeded_ingest(spark, d, name):
@@ -462,10 +469,12 @@ def sink_csv_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def notebook_reports(spark: SparkSession, d: str) -> DataFrame:
-    """The review step: top series by observations from the processed table."""
+    """The review step: checks the run's reports against the processed table, then lists the top series."""
     targets = _refresh_targets(spark, "notebook_reports")
     RF.refresh_reports(spark, landing_zone(spark, d), targets, RUN_DAY, LAYOUT)
-    return NB.review(spark, targets, RUN_DAY).top
+    found = NB.review(spark, targets, RUN_DAY)
+    NB.check_reports(found)
+    return found.top
 
 
 # --- streaming -------------------------------------------------------------------------------------
@@ -509,3 +518,35 @@ def stream_land_files(spark: SparkSession, d: str) -> DataFrame:
     """Streaming landing of fetched payloads, latest fetch per file."""
     out, ck = _stream_dirs(spark, "stream_land_files")
     return ST.run_land_files(spark, d, out, ck, LAYOUT)
+
+
+# --- comparisons and reports for readers ---------------------------------------------------------------
+
+def footnote_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Per series of the newest snapshot, observations carrying each footnote code and the years they cover."""
+    _, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
+    return SE.footnote_flags(lines)
+
+
+def year_over_year_growth(spark: SparkSession, d: str) -> DataFrame:
+    """Growth of every series against the same period a year earlier, in the newest snapshot."""
+    return H.year_over_year_growth(_obs(spark, d))
+
+
+def revision_size_by_age(spark: SparkSession, d: str) -> DataFrame:
+    """How large revisions between consecutive snapshots are, by how many quarters old the observation is."""
+    lines = _t(spark, d, "landed_lines")
+    files = SE.collect_snapshot_files(lines, LAYOUT, full_dates_only=True)
+    history = SE.series_history(lines, LAYOUT, full_dates_only=True, files=files)
+    return H.revision_size_by_age(history, sorted({date for _, date in files}))
+
+
+def publish_labelled_report(spark: SparkSession, d: str) -> DataFrame:
+    """The best-year report with catalogue titles, written as CSV beside the run's other reports."""
+    zone = landing_zone(spark, d)
+    snapshot, lines = RF.newest_series_lines(zone, LAYOUT)
+    catalogue = SE.snapshot_lines(_t(spark, d, "landed_other_lines"), snapshot, "pr.catalog")
+    report = R.labelled_report(R.report_best_year(SE.parse_time_series(lines)), R.catalogue_titles(catalogue))
+    targets = _refresh_targets(spark, "publish_labelled_report")
+    S.write_csv_report(report, targets.reports_root, RUN_DAY, "report_labelled")
+    return S.read_csv_report(spark, targets.reports_root, RUN_DAY, "report_labelled", S.LABELLED_SCHEMA)

@@ -199,16 +199,20 @@ SELECT series_id, year, period, CASE WHEN in_b THEN 'added' ELSE 'removed' END A
 FROM k WHERE in_a <> in_b
 """
 
-_BEST_BY_SNAPSHOT = f"""
+def _best_by_snapshot(history: str) -> str:
+    return f"""
 SELECT ingest_date, series_id, year AS best_year, year_sum AS s FROM (
   SELECT ingest_date, series_id, year, year_sum,
          row_number() OVER (PARTITION BY ingest_date, series_id
                             ORDER BY year_sum DESC NULLS LAST, year DESC NULLS LAST) AS rn
-  FROM (SELECT ingest_date, series_id, year, sum(value) AS year_sum FROM ({SERIES_HISTORY})
+  FROM (SELECT ingest_date, series_id, year, sum(value) AS year_sum FROM ({history})
         GROUP BY ingest_date, series_id, year)
 ) WHERE rn = 1
 """
 
+
+_BEST_BY_SNAPSHOT = _best_by_snapshot(SERIES_HISTORY)
+
 BEST_YEAR_CHANGES = f"""
 WITH b AS ({_BEST_BY_SNAPSHOT}),
 newest AS (SELECT max(ingest_date) AS d FROM b)
@@ -234,7 +238,7 @@ WITH run_dates AS (
   WHERE starts_with(object_path, '{_SERIES_URI}')
 )
 SELECT ingest_date AS run_date, series_id, best_year, s AS summed_value_for_best_year
-FROM ({_BEST_BY_SNAPSHOT}) WHERE ingest_date IN (SELECT d FROM run_dates)
+FROM ({_best_by_snapshot(SERIES_HISTORY_FULL_DATES)}) WHERE ingest_date IN (SELECT d FROM run_dates)
 """
 
 PARSE_INGEST_DATE = f"""
@@ -603,16 +607,17 @@ SELECT 'population', 'ok', 'dev', 'landing-example-test',
 
 SERIES_GAPS = f"""
 WITH q AS (
-  SELECT series_id, year, period FROM ({NEWEST_SERIES_OBSERVATIONS})
+  SELECT DISTINCT series_id, period, year FROM ({NEWEST_SERIES_OBSERVATIONS})
   WHERE year IS NOT NULL AND period IN ('Q01', 'Q02', 'Q03', 'Q04')
 ), span AS (SELECT series_id, min(year) AS y0, max(year) AS y1 FROM q GROUP BY series_id),
-grid AS (
-  SELECT s.series_id, CAST(y.year AS INTEGER) AS year, p.period
+missing AS (
+  SELECT s.series_id, p.period, y.year
   FROM span s, LATERAL (SELECT unnest(range(s.y0, s.y1 + 1)) AS year) y,
        (SELECT unnest(['Q01', 'Q02', 'Q03', 'Q04']) AS period) p
-)
-SELECT g.series_id, g.year, g.period FROM grid g
-WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.series_id = g.series_id AND q.year = g.year AND q.period = g.period)
+  WHERE NOT EXISTS (SELECT 1 FROM q WHERE q.series_id = s.series_id AND q.year = y.year AND q.period = p.period)
+), runs AS (SELECT *, year - row_number() OVER (PARTITION BY series_id, period ORDER BY year) AS run FROM missing)
+SELECT series_id, period, CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year
+FROM runs GROUP BY series_id, period, run
 """
 
 MANIFEST_COVERAGE_BY_DAY = f"""
@@ -646,3 +651,54 @@ SELECT DATE '2026-03-11' AS run_date, * FROM ({best_year_of_snapshot('2026-03-10
 UNION ALL
 SELECT DATE '2026-03-12' AS run_date, * FROM ({BEST_YEAR_PER_SERIES})
 """
+
+FOOTNOTE_FLAGS = f"""
+WITH o AS (
+  SELECT t[1] AS series_id, t[5] AS footnote_code, {_year_of('t[2]')} AS year
+  FROM (SELECT {_toks('value')} AS t FROM ({NEWEST_SERIES_LINES}) WHERE regexp_matches(value, '^[A-Za-z0-9]'))
+  WHERE t[1] <> 'series_id' AND t[5] IN ('P', 'R')
+)
+SELECT series_id, footnote_code, count(*) AS n_obs,
+       COALESCE(list_sort(list(DISTINCT year) FILTER (WHERE year IS NOT NULL)), []) AS years
+FROM o GROUP BY series_id, footnote_code
+"""
+
+YEAR_OVER_YEAR_GROWTH = f"""
+WITH v AS (
+  SELECT series_id, period, year, avg(DISTINCT value) AS value FROM ({NEWEST_SERIES_OBSERVATIONS})
+  WHERE year IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL GROUP BY series_id, period, year
+)
+SELECT b.series_id, b.period, b.year, b.value, a.value AS prev_value, b.value / nullif(a.value, 0) AS ratio
+FROM v b JOIN v a ON a.series_id = b.series_id AND a.period = b.period AND a.year = b.year - 1
+"""
+
+REVISION_SIZE_BY_AGE = f"""
+WITH v AS (
+  SELECT ingest_date AS d, series_id, year, period, avg(DISTINCT value) AS value FROM ({SERIES_HISTORY_FULL_DATES})
+  WHERE year IS NOT NULL AND value IS NOT NULL AND period IN ('Q01', 'Q02', 'Q03', 'Q04')
+  GROUP BY ALL
+), days AS (SELECT d, lag(d) OVER (ORDER BY d) AS before FROM (SELECT DISTINCT ingest_date AS d FROM ({SERIES_HISTORY_FULL_DATES}))),
+r AS (
+  SELECT (year(b.d) - b.year) * 4 + quarter(b.d) - CAST(substr(b.period, 3) AS BIGINT) AS age_quarters, b.value - a.value AS change
+  FROM v b JOIN days ON days.d = b.d JOIN v a ON a.d = days.before AND a.series_id = b.series_id AND a.year = b.year AND a.period = b.period
+  WHERE abs(b.value - a.value) > 1e-9
+)
+SELECT age_quarters, count(*) AS n_revisions, count(*) FILTER (WHERE change > 0) AS n_up, avg(abs(change)) AS mean_size,
+       quantile_cont(abs(change), 0.25) AS p25_size, quantile_cont(abs(change), 0.5) AS median_size,
+       quantile_cont(abs(change), 0.75) AS p75_size, max(abs(change)) AS max_size
+FROM r GROUP BY age_quarters
+"""
+
+PUBLISH_LABELLED_REPORT = f"""
+WITH newest AS (SELECT max({_date_of('object_path')}) AS d FROM landing_objects WHERE starts_with(object_path, '{_SERIES_URI}')),
+lines AS (
+  SELECT trim(split_part(value, chr(9), 1), e' \\t\\n\\x0B\\f\\r') AS series_id,
+         nullif(trim(substr(value, strpos(value, chr(9)) + 1), e' \\t\\n\\x0B\\f\\r'), '') AS title, strpos(value, chr(9)) AS tab
+  FROM landed_other_lines, newest WHERE source_path = '{_SERIES_URI}ingest_dt=' || strftime(d, '%Y/%m/%d') || '/pr.catalog'
+), titles AS (
+  SELECT series_id, min(CASE WHEN tab > 0 THEN title END) AS series_title FROM lines
+  WHERE series_id NOT IN ('', 'series_id') GROUP BY series_id
+)
+SELECT series_id, series_title, best_year, summed_value_for_best_year, b.series_id IS NOT NULL AS in_data
+FROM ({BEST_YEAR_PER_SERIES}) b FULL JOIN titles t USING (series_id)
+"""
