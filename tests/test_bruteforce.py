@@ -122,4 +122,4 @@ def test_land_json_rejects_invalid_bodies(spark):
           200, b'{"data":[{"Year"')],
         "fetch_id bigint, url string, fetched_at timestamp, http_status int, content binary")
     with pytest.raises(Exception):
-        L.land_json(fetched).collect()
+        L.population_payloads(fetched).collect()

@@ -1,7 +1,10 @@
 """Readers over a real landing folder."""
 
+import datetime as dt
 import os
 
+from periodica.plans.refresh import RefreshTargets, refresh_reports
+from periodica.sinks.tables import JOINED_SCHEMA, read_csv_report
 from periodica.sources import files
 
 
@@ -21,3 +24,18 @@ def test_listing_lines_and_documents(spark, scratch):
     assert lines == ["series_id\tyear\r", "A\t2019\tQ01\t1.0\r", "\tB\t2020"]
     docs = files.read_documents(spark, os.path.join(day, "pr.data.1.AllData")).collect()
     assert len(docs) == 1 and docs[0].body.count("\n") == 3
+
+
+def test_any_form_of_location_gives_the_same_zone(spark, scratch):
+    """Made-up folder: an older and a newest snapshot of each dataset."""
+    for day, year in (("2026/03/10", 2018), ("2026/03/11", 2019)):
+        for folder, name, text in (("labour/pr", "pr.data.1.AllData", f"A\t{year}\tQ01\t1.0\n"),
+                                   ("population", "population.json", f'{{"data":[{{"Year":"{year}","Population":7}}]}}')):
+            os.makedirs(f"{scratch}/landing/{folder}/ingest_dt={day}")
+            with open(f"{scratch}/landing/{folder}/ingest_dt={day}/{name}", "w") as f:
+                f.write(text)
+    for n, root in enumerate((scratch, f"file:{scratch}", f"file://{scratch}/")):
+        targets = RefreshTargets(f"{scratch}/out{n}/processed", f"{scratch}/out{n}/reports")
+        refresh_reports(spark, files.landing_folder(spark, root), targets, dt.date(2026, 3, 12))
+        joined = read_csv_report(spark, targets.reports_root, dt.date(2026, 3, 12), "report_joined", JOINED_SCHEMA)
+        assert [tuple(row) for row in joined.collect()] == [("A", "Q01", 2019, 1.0, 7)]

@@ -10,7 +10,8 @@ import pytest
 from periodica import runs
 from periodica import runs_sql as SQL
 
-TABLES = ["landed_lines", "landing_objects", "listing_pages", "fetched_files", "manifest_log", "population_docs"]
+TABLES = ["landed_lines", "landing_objects", "listing_pages", "fetched_files", "manifest_log", "population_docs",
+          "landed_other_lines"]
 
 PAIRS = [
     ("series_history", SQL.SERIES_HISTORY_ROWS),
@@ -76,6 +77,9 @@ PAIRS = [
     ("series_gaps", SQL.SERIES_GAPS),
     ("manifest_coverage_by_day", SQL.MANIFEST_COVERAGE_BY_DAY),
     ("sink_csv_report", SQL.CSV_REPORTS_BY_RUN_DATE),
+    ("footnote_flags", SQL.FOOTNOTE_FLAGS),
+    ("year_over_year_growth", SQL.YEAR_OVER_YEAR_GROWTH),
+    ("publish_labelled_report", SQL.PUBLISH_LABELLED_REPORT),
 ]
 
 
@@ -115,7 +119,16 @@ def test_job_matches_reference_sql(spark, sf001, duck, name, sql):
     assert got == expected
 
 
-ODD_SUBSET = ["parse_time_series", "line_quarantine", "report_best_year", "report_joined", "series_summary",
+def test_revision_sizes_match_reference_sql(spark, sf001, duck):
+    """Interpolated quartiles may differ in the last bits, so they are compared as numbers."""
+    got = sorted(map(tuple, runs.revision_size_by_age(spark, sf001).collect()))
+    expected = sorted(duck.execute(SQL.REVISION_SIZE_BY_AGE).fetchall())
+    assert len(got) == len(expected) > 0
+    assert all(row == pytest.approx(want, abs=1e-9) for row, want in zip(got, expected))
+
+
+ODD_SUBSET = ["footnote_flags", "year_over_year_growth", "publish_labelled_report",
+              "parse_time_series", "line_quarantine", "report_best_year", "report_joined", "series_summary",
               "duplicate_observations", "parse_ingest_date", "latest_snapshot", "parse_population_envelope",
               "parse_population_flat", "population_rejects", "manifest_upsert", "manifest_state_by_day",
               "snapshot_completeness", "land_files"]

@@ -77,7 +77,10 @@ def test_union_report_parts_by_name(spark):
 
 def test_series_gaps(spark):
     rows = [("S", "Q01", 2000, 1.0), ("S", "Q02", 2000, 1.0), ("S", "Q03", 2000, None), ("S", "Q04", 2000, 1.0),
-            ("S", "Q02", 2001, 1.0), ("S", "Q05", 2002, 1.0), ("S", "Q01", None, 1.0), ("T", "Q03", 2010, 2.0)]
+            ("S", "Q02", 2001, 1.0), ("S", "Q05", 2002, 1.0), ("S", "Q01", None, 1.0), ("T", "Q03", 2010, 2.0),
+            ("U", "Q01", 2000, 1.0), ("U", "Q01", 2147483647, 1.0)]
     got = sorted(map(tuple, R.series_gaps(_obs(spark, rows)).collect()))
-    assert got == [("S", 2001, "Q01"), ("S", 2001, "Q03"), ("S", 2001, "Q04"),
-                   ("T", 2010, "Q01"), ("T", 2010, "Q02"), ("T", 2010, "Q04")]
+    last = 2147483647
+    assert got == [("S", "Q01", 2001, 2001), ("S", "Q03", 2001, 2001), ("S", "Q04", 2001, 2001),
+                   ("T", "Q01", 2010, 2010), ("T", "Q02", 2010, 2010), ("T", "Q04", 2010, 2010),
+                   ("U", "Q01", 2001, last - 1), ("U", "Q02", 2000, last), ("U", "Q03", 2000, last), ("U", "Q04", 2000, last)]
