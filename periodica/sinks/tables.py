@@ -7,8 +7,8 @@ Each writer states its overwrite scope:
   run dates stay;
 * landed objects -- exactly the (dataset, ingest_date) partitions in the batch
   are replaced (dynamic overwrite), or one named day, even by nothing;
-* manifest -- each merge writes a new numbered version, since Spark cannot
-  overwrite a path it is reading.
+* manifest -- each merge writes the buckets it changes as a new version, since
+  Spark cannot overwrite a path it is reading.
 
 Spark's commit protocol writes into a staging area and publishes on job
 commit, so a run that stops part-way leaves nothing readers see (they skip
@@ -113,55 +113,58 @@ def read_landed(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 class ManifestStore:
-    """The current manifest kept as numbered Parquet versions under one folder.
-
-    ``merge`` reads the newest complete version, applies last-write-wins with
-    the new puts and writes the next version; a version becomes current only
-    once its ``_SUCCESS`` marker exists, so a stop mid-write leaves the previous
-    version current.  Merging the same puts twice yields the same rows.
+    """The current manifest, kept in numbered versions that hold only the buckets they change.
+
+    Rows are bucketed by the folder of their path, so the puts of one snapshot
+    day touch a few buckets.  ``merge`` reads those, applies last-write-wins with
+    the new puts and writes them as the next version ``v=<n>/bucket=<b>``; a
+    bucket's current rows are those of the newest complete version that has it.
+    A version counts only once its ``_SUCCESS`` marker exists, so a stop
+    mid-write changes nothing.  Merging the same puts twice yields the same rows.
     """
 
     SCHEMA = "source_path string, status string, notes string, env string, updated_at timestamp"
+    BUCKETS = 1024
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(conf), jvm
+    def _versions(self) -> dict[int, set[int]]:
+        """Complete versions, oldest first, with the buckets each of them holds."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+        def numbered(folder: str, prefix: str) -> list[int]:
+            names = [status.getPath().getName() for status in fs.listStatus(path(folder))]
+            return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+        if not fs.exists(path(self.root)):
+            return {}
+        return {v: set(numbered(f"{self.root}/v={v}", "bucket=")) for v in numbered(self.root, "v=")
+                if fs.exists(path(f"{self.root}/v={v}/_SUCCESS"))}
 
     def current_version(self) -> int | None:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return None
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    v = int(name[2:])
-                    best = v if best is None or v > best else best
-        return best
-
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
+        return max(self._versions(), default=None)
+
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of these."""
+        newest = {bucket: v for v, held in self._versions().items() for bucket in held}
+        paths = [f"{self.root}/v={v}/bucket={bucket}" for bucket, v in sorted(newest.items())
+                 if buckets is None or bucket in buckets]
+        if not paths:
             return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/v={v}")
+        return self.spark.read.schema(self.SCHEMA).parquet(*paths)
 
     def merge(self, puts: DataFrame) -> int:
         """Apply ``puts`` (typed: ``updated_at`` a timestamp) and publish a new version."""
-        v = self.current_version()
-        stored = None if v is None else self.read()
-        merged = manifest_upsert(puts.select(*MANIFEST_COLUMNS), stored)
-        nxt = 0 if v is None else v + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        return nxt
+        folder = F.regexp_replace("source_path", r"[^/]*$", "")
+        bucket = F.pmod(F.xxhash64(folder), F.lit(self.BUCKETS)).cast("int")
+        touched = {row.bucket for row in puts.select(bucket.alias("bucket")).distinct().collect()}
+        merged = manifest_upsert(puts.select(*MANIFEST_COLUMNS), self.read(touched)).withColumn("bucket", bucket)
+        version = max(self._versions(), default=-1) + 1
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        return version
 
 
 class ProgressLog:

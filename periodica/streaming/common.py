@@ -48,8 +48,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest ``v=<n>`` folder under ``root`` that holds a ``_SUCCESS`` marker."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Highest ``v=<n>`` folder under ``root`` (below ``before``) that holds a ``_SUCCESS`` marker."""
     fs, jvm = _fs(spark, root)
     base = jvm.org.apache.hadoop.fs.Path(root)
     if not fs.exists(base):
@@ -57,7 +57,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     best = None
     for st in fs.listStatus(base):
         name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
+        if name.startswith("v=") and name[2:].isdigit() and (before is None or int(name[2:]) < before):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 v = int(name[2:])
                 best = v if best is None or v > best else best
@@ -68,8 +68,8 @@ def publish_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
 
 
-def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    v = latest_version(spark, root)
+def read_latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    v = latest_version(spark, root, before)
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={v}")

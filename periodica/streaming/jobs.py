@@ -33,9 +33,10 @@ def _yearly_state(lines: DataFrame, layout: Layout) -> DataFrame:
     """Streaming sums per (snapshot, series, year) of dated series data-file lines."""
     obs = SE.series_history(lines, layout)
     return obs.groupBy("ingest_date", "series_id", "year").agg(
-        F.sum("value").alias("year_sum"), F.count(F.lit(1)).alias("n_rows"))
+        R.exact_sum("value").alias("year_sum"), F.count(F.lit(1)).alias("n_rows"))
 
 
+SUMS_SCHEMA = "ingest_date date, series_id string, year int, year_sum double"
 UPDATE_SCHEMA = "series_id string, year int, year_sum double, n_rows bigint, batch bigint, ingest_date date"
 
 
@@ -45,15 +46,12 @@ def _log_updates(df: DataFrame, root: str, batch_id: int) -> None:
        .parquet(f"{root.rstrip('/')}/updates/batch={batch_id}"))
 
 
-def current_sums(spark: SparkSession, root: str, ingest_date=None) -> DataFrame:
+def current_sums(spark: SparkSession, root: str) -> DataFrame:
     """Current sums: per (snapshot, series, year) the row of the latest batch that changed it.
 
-    Each key has one row per batch in which it changed; with ``ingest_date``
-    only that snapshot's partition folders are read.
+    Each key has one row per batch in which it changed.
     """
     updates = C.read_appended(spark, f"{root.rstrip('/')}/updates", UPDATE_SCHEMA)
-    if ingest_date is not None:
-        updates = updates.where(F.col("ingest_date") == F.lit(ingest_date))
     latest = updates.groupBy("ingest_date", "series_id", "year").agg(
         F.max_by(F.struct("year_sum", "n_rows"), "batch").alias("_s"))
     return latest.select("ingest_date", "series_id", "year", "_s.year_sum", "_s.n_rows")
@@ -81,21 +79,24 @@ def run_refresh_best_year(spark: SparkSession, source: str, out: str, checkpoint
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the best-year report of the newest series snapshot current as lines arrive.
 
-    Sums are kept as in :func:`run_yearly_sum`; after each batch the report is
-    rebuilt from the newest snapshot's partition of the sums and published as
-    a new version.
+    Each batch puts the sums it changed over those of the batch before and keeps
+    the newest snapshot's only, so its cost follows that snapshot's size, not the
+    history's.  The report made from them is published as a new version.
     """
     lines = C.stream_table(spark, source, "landed_lines", max_files_per_trigger)
     root = out.rstrip("/")
 
     def publish(changed: DataFrame, bid: int) -> None:
-        _log_updates(changed, root, bid)
-        newest = C.read_appended(spark, f"{root}/updates", UPDATE_SCHEMA) \
-            .agg(F.max("ingest_date").alias("d")).first()["d"]
-        if newest is None:
-            return
-        sums = current_sums(spark, root, newest).select("series_id", "year", "year_sum")
-        C.publish_version(R.best_of_yearly_sums(sums), f"{root}/report", bid)
+        before = C.read_latest(spark, f"{root}/sums", SUMS_SCHEMA, before=bid)
+        both = (before.withColumn("batch", F.lit(0))
+                .unionByName(changed.select(*before.columns).withColumn("batch", F.lit(1))))
+        newest = both.agg(F.max("ingest_date").alias("ingest_date"))
+        sums = (both.join(F.broadcast(newest), "ingest_date").groupBy("ingest_date", "series_id", "year")
+                .agg(F.max_by(F.struct("year_sum"), "batch").alias("_s"))
+                .select("ingest_date", "series_id", "year", "_s.year_sum"))
+        C.publish_version(sums, f"{root}/sums", bid)
+        kept = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums/v={bid}")
+        C.publish_version(R.best_of_yearly_sums(kept), f"{root}/report", bid)
 
     q = (_yearly_state(lines, layout).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -60,3 +60,12 @@ def test_manifest_store_versions_and_idempotent_merge(spark, scratch):
     # An unfinished version (no _SUCCESS marker) is not current.
     store.read().where(F.lit(False)).write.mode("overwrite").parquet(f"{scratch}/manifest/v=7/_temporary")
     assert store.current_version() == 1
+
+
+def test_manifest_merge_writes_only_the_days_it_changes(spark, scratch):
+    store = S.ManifestStore(spark, f"{scratch}/manifest")
+    put = "SELECT concat('s3://b/landing/ingest_dt=', day, '/f') AS source_path, 'SUCCESS' AS status, 'n' AS notes, 'dev' AS env, now() AS updated_at"
+    store.merge(spark.sql(f"{put} FROM (SELECT explode(sequence(1, 40)) AS day)"))
+    version = store.merge(spark.sql(f"{put} FROM (SELECT 7 AS day)"))
+    assert spark.read.parquet(f"{scratch}/manifest/v={version}").select("bucket").distinct().count() == 1
+    assert store.read().count() == 40
