@@ -89,7 +89,7 @@ def line_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 def series_history(spark: SparkSession, d: str) -> DataFrame:
     """Typed observations of every dated series snapshot, tagged with its date."""
-    return SE.series_history(_t(spark, d, "landed_lines"), LAYOUT)
+    return _history(spark, d, files=_files(spark, d))
 
 
 # --- reports over the newest snapshot -------------------------------------------
@@ -204,7 +204,7 @@ def series_first_seen(spark: SparkSession, d: str) -> DataFrame:
 
 def approx_distinct_series(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct series per dated snapshot."""
-    return A.approx_distinct_series(_history(spark, d))
+    return A.approx_distinct_series(_history(spark, d, files=_files(spark, d)))
 
 
 def approx_top_series(spark: SparkSession, d: str) -> DataFrame:
