@@ -21,6 +21,7 @@ from periodica.operators import landing as L
 from periodica.operators import listing as LI
 from periodica.operators import manifest as M
 from periodica.operators import population as POP
+from periodica.operators import reconcile as RC
 from periodica.operators import reports as R
 from periodica.operators import series as SE
 from periodica.operators import snapshots as SN
@@ -30,6 +31,7 @@ from periodica.plans import notebook as NB
 from periodica.plans import refresh as RF
 from periodica.session import new_work_dir
 from periodica.sinks import tables as S
+from periodica.sinks.versions import SeriesVersions
 from periodica.sources.tables import landing_zone, read_table
 from periodica.streaming import jobs as ST
 
@@ -550,3 +552,18 @@ def publish_labelled_report(spark: SparkSession, d: str) -> DataFrame:
     targets = _refresh_targets(spark, "publish_labelled_report")
     S.write_csv_report(report, targets.reports_root, RUN_DAY, "report_labelled")
     return S.read_csv_report(spark, targets.reports_root, RUN_DAY, "report_labelled", S.LABELLED_SCHEMA)
+
+
+def series_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Every observation's values with the dates they held, kept up by adding one snapshot after the other."""
+    lines = _t(spark, d, "landed_lines")
+    versions = SeriesVersions(spark, new_work_dir(spark, "series_versions"))
+    for path, day, _ in RC.dated_files(lines, LAYOUT.series_file.replace(".", r"\."), LAYOUT):
+        versions.add(SE.parse_time_series(lines.where(F.col("source_path") == path)), day)
+    return versions.read()
+
+
+def reconcile_sector_files(spark: SparkSession, d: str) -> DataFrame:
+    """Sector files against the all-data file of their day; what disagrees is kept in a side table for review."""
+    return RC.reconcile_sector_files(_t(spark, d, "landed_other_lines"), _t(spark, d, "landed_lines"),
+                                     new_work_dir(spark, "sector_review"), LAYOUT)

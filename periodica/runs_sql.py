@@ -702,3 +702,38 @@ lines AS (
 SELECT series_id, series_title, best_year, summed_value_for_best_year, b.series_id IS NOT NULL AS in_data
 FROM ({BEST_YEAR_PER_SERIES}) b FULL JOIN titles t USING (series_id)
 """
+
+SERIES_VERSIONS = f"""
+WITH v AS (
+  SELECT ingest_date AS d, series_id, year, period, round(sum(value), 3) AS value FROM ({SERIES_HISTORY_FULL_DATES}) GROUP BY ALL
+), days AS (SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM v)),
+runs AS (
+  SELECT v.*, n, n - row_number() OVER (PARTITION BY series_id, year, period, value ORDER BY n) AS run FROM v JOIN days USING (d)
+), spans AS (
+  SELECT series_id, year, period, value, min(d) AS valid_from, max(n) + 1 AS after FROM runs GROUP BY series_id, year, period, value, run
+)
+SELECT series_id, year, period, value, valid_from, d AS valid_to FROM spans LEFT JOIN days ON n = after
+"""
+
+RECONCILE_SECTOR_FILES = f"""
+WITH files AS (
+  SELECT DISTINCT source_path, {_date_of('source_path')} AS ingest_date, regexp_extract(source_path, '[^/]+$') AS file_name
+  FROM landed_other_lines
+  WHERE regexp_full_match(source_path, '{_SERIES_URI}ingest_dt=[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/pr[.]data[.][0-9]+[.][^/]+')
+), sector AS (
+  SELECT DISTINCT ingest_date, file_name, t[1] AS series_id, t[3] AS period, {_year_of('t[2]')} AS year, {_value_of('t[4]')} AS value
+  FROM (SELECT source_path, {_toks('value')} AS t FROM landed_other_lines WHERE regexp_matches(value, '^[A-Za-z0-9]'))
+  JOIN files USING (source_path) WHERE t[1] <> 'series_id'
+), alldata AS (SELECT DISTINCT * FROM ({SERIES_HISTORY_FULL_DATES})),
+checked AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM alldata a WHERE a.ingest_date = s.ingest_date AND a.series_id IS NOT DISTINCT FROM s.series_id
+      AND a.year IS NOT DISTINCT FROM s.year AND a.period IS NOT DISTINCT FROM s.period) AS has_key,
+    EXISTS (SELECT 1 FROM alldata a WHERE a.ingest_date = s.ingest_date AND a.series_id IS NOT DISTINCT FROM s.series_id
+      AND a.year IS NOT DISTINCT FROM s.year AND a.period IS NOT DISTINCT FROM s.period
+      AND a.value IS NOT DISTINCT FROM s.value) AS has_value
+  FROM sector s
+)
+SELECT f.ingest_date, f.file_name, count(c.file_name) AS n_obs, count_if(has_value) AS n_confirmed,
+       count_if(has_key AND NOT has_value) AS n_differs, count_if(NOT has_key) AS n_absent
+FROM files f LEFT JOIN checked c USING (ingest_date, file_name) GROUP BY ALL
+"""

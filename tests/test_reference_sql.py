@@ -80,6 +80,8 @@ PAIRS = [
     ("footnote_flags", SQL.FOOTNOTE_FLAGS),
     ("year_over_year_growth", SQL.YEAR_OVER_YEAR_GROWTH),
     ("publish_labelled_report", SQL.PUBLISH_LABELLED_REPORT),
+    ("series_versions", SQL.SERIES_VERSIONS),
+    ("reconcile_sector_files", SQL.RECONCILE_SECTOR_FILES),
 ]
 
 
@@ -127,7 +129,7 @@ def test_revision_sizes_match_reference_sql(spark, sf001, duck):
     assert all(row == pytest.approx(want, abs=1e-9) for row, want in zip(got, expected))
 
 
-ODD_SUBSET = ["footnote_flags", "year_over_year_growth", "publish_labelled_report",
+ODD_SUBSET = ["series_versions", "reconcile_sector_files", "footnote_flags", "year_over_year_growth", "publish_labelled_report",
               "parse_time_series", "line_quarantine", "report_best_year", "report_joined", "series_summary",
               "duplicate_observations", "parse_ingest_date", "latest_snapshot", "parse_population_envelope",
               "parse_population_flat", "population_rejects", "manifest_upsert", "manifest_state_by_day",
