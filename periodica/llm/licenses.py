@@ -6,11 +6,15 @@ predicts the block, the smaller the result.  The templates are ranked by how muc
 they save over no dictionary, and the best ones are confirmed by comparing the
 wording: the words of the template that the block lacks or changes are listed,
 and only a block that keeps enough of them is a notice of that license.
+
+A sentence that is broken over several lines, as in the comment at the head of a
+source file, is put together again where none of its lines is a notice by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -21,23 +25,45 @@ from pyspark.sql import functions as F
 
 from periodica.llm.batches import slices, utf8
 
-#: Short notices by which texts declare their license; ``{version}`` stands for what varies.
-TEMPLATES = {
-    "Apache": "Licensed under the Apache License, Version {version}.",
-    "MIT": "Released under the MIT License.",
-    "GPL": "This work is licensed under the GNU General Public License, version {version}.",
-    "LGPL": "This work is licensed under the GNU Lesser General Public License, version {version}.",
-    "AGPL": "This work is licensed under the GNU Affero General Public License, version {version}.",
-    "MPL": "This work is subject to the terms of the Mozilla Public License, version {version}.",
-    "BSD": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY": "Licensed under CC BY {version}.",
-    "CC-BY-SA": "Licensed under CC BY-SA {version}.",
-    "CC-BY-NC": "Licensed under CC BY-NC {version}.",
-    "CC-BY-ND": "Licensed under CC BY-ND {version}.",
-    "All rights reserved": "All rights reserved.",
-}
-CANDIDATE = re.compile(rb"licen[cs]e|copyright|all rights reserved|\bspdx\b", re.I)
-SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t]+")
+#: (license, wording) of each notice to look for.
+Templates = tuple[tuple[str, str], ...]
+#: Notices by which texts declare their license; ``{version}`` stands for what varies.
+TEMPLATES = (
+    ("Apache", "Licensed under the Apache License, Version {version}."),
+    ("Apache", "SPDX-License-Identifier: Apache-{version}"),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files, to deal in the Software without restriction."),
+    ("GPL", "This work is licensed under the GNU General Public License, version {version}."),
+    ("GPL", "SPDX-License-Identifier: GPL-{version}"),
+    ("GPL", "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+            "Free Software Foundation, version {version}."),
+    ("LGPL", "This work is licensed under the GNU Lesser General Public License, version {version}."),
+    ("LGPL", "SPDX-License-Identifier: LGPL-{version}"),
+    ("LGPL", "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+             "by the Free Software Foundation, version {version}."),
+    ("AGPL", "This work is licensed under the GNU Affero General Public License, version {version}."),
+    ("AGPL", "SPDX-License-Identifier: AGPL-{version}"),
+    ("AGPL", "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+             "by the Free Software Foundation, version {version}."),
+    ("MPL", "This work is subject to the terms of the Mozilla Public License, version {version}."),
+    ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}."),
+    ("MPL", "SPDX-License-Identifier: MPL-{version}"),
+    ("BSD", "Use of this source code is governed by a BSD-style license."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met."),
+    ("BSD", "SPDX-License-Identifier: BSD-{version}-Clause"),
+    ("CC-BY", "Licensed under CC BY {version}."),
+    ("CC-BY-SA", "Licensed under CC BY-SA {version}."),
+    ("CC-BY-NC", "Licensed under CC BY-NC {version}."),
+    ("CC-BY-ND", "Licensed under CC BY-ND {version}."),
+    ("All rights reserved", "All rights reserved."),
+)
+CANDIDATE = re.compile(rb"licen[cs]e|copyright|all rights reserved|redistribut", re.I)
+SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t]+(?![\d])")
+#: What starts a line of a comment in source code.
+COMMENT = re.compile(rb"^\s*(?:/?\*+|//+|#+|--+|;+|%+|<!--)(?=\s)")
 WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|\d+(?:\.\d+)*|\{[a-z]+\}")
 
 NOTICE_DDL = ("array<struct<license: string, line: int, notice: string, saved_bytes: int, version: string, "
@@ -67,46 +93,69 @@ def wording(template: str, block: str) -> tuple[float, list[str], str | None]:
     return 1 - len(missing) / len(fixed), missing, version
 
 
+def sentences(text: bytes) -> Iterator[list[tuple[int, bytes]]]:
+    """Each sentence as its parts (line number, text) on successive lines; a blank line ends a sentence too."""
+    parts: list[tuple[int, bytes]] = []
+    for at, line in enumerate(text.split(b"\n")):
+        line = COMMENT.sub(b"", line).strip()
+        for part in SENTENCE_END.split(line):
+            if part:
+                parts.append((at, part))
+            if parts and (not part or part[-1:] in b".!?"):
+                yield parts
+                parts = []
+    if parts:
+        yield parts
+
+
 class Scanner:
     """The templates as compression dictionaries."""
 
-    def __init__(self, templates: dict[str, str], options: ScanOptions):
+    def __init__(self, templates: Templates, options: ScanOptions):
         self.templates, self.options = templates, options
         self.plain = zstandard.ZstdCompressor(level=options.level)
-        self.primed = {name: zstandard.ZstdCompressor(level=options.level, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in templates.items()}
+        self.primed = [zstandard.ZstdCompressor(level=options.level, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in templates]
         self.seen: dict[bytes, dict | None] = {}
 
     def match(self, block: bytes) -> dict | None:
         """The license whose notice a block is, or None."""
         size = len(self.plain.compress(block))
-        saved = {name: size - len(compressor.compress(block)) for name, compressor in self.primed.items()}
+        saved = [size - len(compressor.compress(block)) for compressor in self.primed]
         text = block.decode("utf-8", "replace")
         best = None
-        for name in sorted(saved, key=lambda name: (-saved[name], name))[:self.options.confirm]:
-            share, missing, version = wording(self.templates[name], text)
+        for at in sorted(range(len(saved)), key=lambda at: (-saved[at], at))[:self.options.confirm]:
+            name, template = self.templates[at]
+            share, missing, version = wording(template, text)
             if share >= self.options.min_wording and (best is None or share > best[0]):
-                best = share, {"license": name, "notice": text, "saved_bytes": saved[name], "version": version,
+                best = share, {"license": name, "notice": text, "saved_bytes": saved[at], "version": version,
                                "missing": missing}
         return best and best[1]
 
+    def known(self, block: bytes) -> dict | None:
+        """``match``, remembered for the blocks seen lately; blocks without licensing words are not compressed."""
+        if not CANDIDATE.search(block):
+            return None
+        if len(self.seen) > 10_000:
+            self.seen.clear()
+        if block not in self.seen:
+            self.seen[block] = self.match(block)
+        return self.seen[block]
+
     def scan(self, text: bytes) -> list[dict]:
-        """The notices among the sentences of a text, with their line numbers from 0."""
+        """The notices among the sentences of a text, with the numbers, from 0, of the lines they start on."""
         if not CANDIDATE.search(text):
             return []
-        if len(self.seen) > 10_000:
-            self.seen.clear()
         notices = []
-        for at, line in enumerate(text.split(b"\n")):
-            for block in filter(CANDIDATE.search, SENTENCE_END.split(line)):
-                if block not in self.seen:
-                    self.seen[block] = self.match(block.strip())
-                if self.seen[block]:
-                    notices.append({"line": at, **self.seen[block]})
+        for sentence in sentences(text):
+            found = [{"line": at, **notice} for at, part in sentence if (notice := self.known(part))]
+            if not found and len(sentence) > 1 and (notice := self.known(b" ".join(part for _, part in sentence))):
+                found = [{"line": sentence[0][0], **notice}]
+            notices += found
         return notices
 
 
-def license_notices(text: Column, templates: dict[str, str], options: ScanOptions) -> Column:
+def license_notices(text: Column, templates: Templates, options: ScanOptions) -> Column:
     """The license notices in a text column; null counts as empty."""
 
     @F.arrow_udf(NOTICE_DDL)
@@ -117,7 +166,7 @@ def license_notices(text: Column, templates: dict[str, str], options: ScanOption
     return scan(utf8(text))
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, options: ScanOptions = ScanOptions(),
+def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES, options: ScanOptions = ScanOptions(),
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice: id, ``license``, ``line`` (number from 0), ``notice``, ``saved_bytes``, ``version``
     and ``missing``, the template's words that the notice lacks.
@@ -125,7 +174,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, opti
     Null, empty and unlicensed texts give no row; repeated rows and repeated
     notices give a row each; other columns are ignored, whatever their names.
     """
-    found = license_notices(F.col(text_col), templates or TEMPLATES, options)
+    found = license_notices(F.col(text_col), templates, options)
     return docs.select(F.col(id_col), F.explode(found).alias("found")).select(
         id_col, *(F.col(f"found.{name}").alias(name)
                   for name in ("license", "line", "notice", "saved_bytes", "version", "missing")))

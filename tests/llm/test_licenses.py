@@ -8,3 +8,43 @@ def test_notices(spark, odd_docs, no_docs):
     found = [(row.doc_id, row.line, row.license, row.version) for row in scan_licenses(docs).orderBy("line").collect()]
     assert found == [(1, 1, "Apache", "2.0"), (1, 2, "CC-BY-SA", "4.0")]
     assert scan_licenses(odd_docs).count() == scan_licenses(no_docs).count() == 0
+
+
+# Heads of source files as many projects have them, wrapped as comments.
+HEADS = {
+    ("Apache", "2.0"): """// Copyright 2020 The Authors
+//
+// Licensed under the Apache License, Version 2.0 (the "License"); you may
+// not use this file except in compliance with the License.""",
+    ("MIT", None): """ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    ("LGPL", "2.1"): """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+    ("GPL", "3"): """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    ("MPL", "2.0"): """-- This Source Code Form is subject to the terms of the Mozilla Public
+-- License, v. 2.0. If a copy of the MPL was not distributed with this""",
+    ("BSD", None): """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    ("AGPL", "3.0"): "# SPDX-License-Identifier: AGPL-3.0-or-later",
+}
+
+
+def test_notices_broken_over_lines(spark):
+    docs = spark.createDataFrame([(i, f"code()\n\n{head}\n\nmore()") for i, head in enumerate(HEADS.values())], "doc_id long, text string")
+    found = scan_licenses(docs).orderBy("doc_id").collect()
+    assert [(row.license, row.version) for row in found] == list(HEADS)
+
+
+def test_repeated_long_and_nameless_texts(spark):
+    """Made-up rows: a notice at the end of a very long text, one given twice, and one in a row without an id."""
+    notice = "Released under the MIT License."
+    rows = [(1, "word " * 200_000 + "\n" + notice), (2, f"{notice} {notice}"), (2, f"{notice} {notice}"), (None, notice)]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, license string")
+    assert sorted(str(row.doc_id) for row in scan_licenses(docs).collect()) == ["1", "2", "2", "2", "2", "None"]
