@@ -191,8 +191,13 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
                                            .alias("fingerprint"), "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The row with the smallest id of each near-duplicate group, with all its columns; one row per id."""
-    groups = near_duplicate_groups(docs, id_col=id_col, **options)
-    kept = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([id_col])
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The row with the smallest id of each near-duplicate group, with all its columns.
+
+    Rows are told apart by id and text, so different texts stay even where they
+    share an id or have none; a row without an id stays only if its group has no other.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("_row"), text_col), id_col="_row", text_col=text_col, **options)
+    kept = groups.select(F.col("component_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

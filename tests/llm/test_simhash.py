@@ -59,3 +59,10 @@ def test_odd_rows(odd_docs, no_docs):
     kept = keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 3, 4, 6]
     assert near_duplicate_groups(no_docs).count() == keep_one_per_group(no_docs).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "first text without id"), (None, "second one without any id"), (None, "shared words of three"), (7, "shared words of three"),
+            (1, "one text under an id"), (1, "quite another text under it"), (1, "one text under an id")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, set(rows) - {(None, "shared words of three")}))
