@@ -1,11 +1,11 @@
 """Main text of web pages: the article without the page furniture around it.
 
 Furniture is found in two ways.  Elements whose tag, role or class says what
-they are (menus, footers, adverts, comments) go at once.  For the rest every
-element subtree gets a hash, Spark counts on how many different pages of a host
-each hash occurs, and subtrees that recur across many of them are the site's
-template and are deleted.  Paragraphs and headings inside an article always
-stay, so a passage that many articles quote is no template.
+they are (menus, footers, adverts, comments) go at once.  Also, every block's
+subtree gets a hash, Spark counts beside how many different articles of a host
+each hash occurs, and subtrees that recur beside several are the site's template
+and are deleted.  Paragraphs and headings go only with a block around them, so a
+passage that many articles quote is no template.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodica.llm.batches import struct_array
+from periodica.llm.batches import joinable
 from periodica.llm.url_filter import host_of
 from periodica.operators.joins import broadcast_if_bounded
 
@@ -160,8 +160,8 @@ def furniture_mask(page: Page) -> bytearray:
     return dropped
 
 
-def content_mask(page: Page, template: frozenset[int] = frozenset()) -> tuple[bytearray, bytearray]:
-    """Per piece, whether it is article text, and whether it lies inside an article (or main) element."""
+def content_mask(page: Page, template: frozenset[int] = frozenset()) -> bytearray:
+    """Per piece, whether it is article text."""
     size = len(page.pieces)
     dropped, inside = furniture_mask(page), bytearray(size + 1)
     for tag in ("article", "main"):
@@ -171,64 +171,97 @@ def content_mask(page: Page, template: frozenset[int] = frozenset()) -> tuple[by
         if any(inside):
             break
     for element in page.elements:
-        if element.hash in template and may_be_template(element, inside):
+        if element.hash in template and may_be_template(element):
             dropped[element.start:element.end] = b"\1" * (element.end - element.start)
     chosen = inside if any(inside) else b"\1" * size
-    return bytearray(a and not b for a, b in zip(chosen, dropped)), inside
+    return bytearray(a and not b for a, b in zip(chosen, dropped))
 
 
-def may_be_template(element: Element, inside: bytearray) -> bool:
-    """Whether recurrence may delete an element: not around or at an article, and no prose inside one."""
+def may_be_template(element: Element) -> bool:
+    """Whether recurrence may delete an element: a block with text, not around or at an article, and not prose by itself."""
     return (element.hash != 0 and not element.holds_article and element.tag not in ("html", "body", "article", "main")
-            and not (inside[element.start] and element.tag in PROSE | INLINE))
+            and element.tag not in PROSE | INLINE)
 
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
     """The article's text, white space collapsed, without furniture and the host's template subtrees."""
     page = parse(source)
-    mask, _ = content_mask(page, template)
+    mask = content_mask(page, template)
     return " ".join("".join(piece for piece, kept in zip(page.pieces, mask) if kept).split())
 
 
-def subtree_hashes(source: str) -> tuple[int, list[int]]:
-    """A hash of the article text, and those of all remaining subtrees that could belong to a template."""
+def subtrees(source: str) -> list[tuple[int, int, bool]]:
+    """(hash, article, kept) of all subtrees that could belong to a template, whatever their markup says.
+
+    ``article`` is a hash of the article's paragraphs outside the subtree, so that
+    copies of an article differing in small things around it count as one.  Without
+    such paragraphs it is one of the other text, or 0 if the subtree holds most of
+    the text and so is the article itself.  ``kept`` tells that the markup alone
+    leaves text of the subtree in the article.
+    """
     page = parse(source)
-    mask, inside = content_mask(page)
-    text = "".join(piece for piece, kept in zip(page.pieces, mask) if kept)
-    dropped = furniture_mask(page)
-    return xxhash.xxh64_intdigest(text) >> 1, sorted({element.hash for element in page.elements if not dropped[element.start]
-                                                      and may_be_template(element, inside)})
+    mask = content_mask(page)
+    prose = bytearray(len(mask))
+    for element in page.elements:
+        if element.tag in PROSE:
+            prose[element.start:element.end] = b"\1" * (element.end - element.start)
+    sums = [(0, 0, 0)]
+    for piece, kept, in_prose in zip(page.pieces, mask, prose):
+        in_paragraphs, in_text, size = sums[-1]
+        if kept and (plain := piece.strip()):
+            digest = xxhash.xxh64_intdigest(plain)
+            in_paragraphs, in_text, size = in_paragraphs + digest * in_prose, in_text + digest, size + len(plain)
+        sums.append((in_paragraphs, in_text, size))
+    found = set()
+    for element in filter(may_be_template, page.elements):
+        within = [last - first for first, last in zip(sums[element.start], sums[element.end])]
+        in_paragraphs, in_text, size = (total - part for total, part in zip(sums[-1], within))
+        article = in_paragraphs or (in_text if size >= within[2] else 0)
+        found.add((element.hash, article % (1 << 63), within[2] > 0))
+    return sorted(found)
+
+
+SUBTREES = pa.list_(pa.struct([("part", pa.int64()), ("article", pa.int64()), ("kept", pa.bool_())]))
+
+
+def page_subtrees(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, page, part, article, kept): the ``subtrees`` of every page with a host; ``page`` is a hash of its source."""
+
+    @F.arrow_udf("array<struct<part: bigint, article: bigint, kept: boolean>>")
+    def found(column: pa.Array) -> pa.Array:
+        return pa.array([subtrees(source.as_py()) for source in column], SUBTREES)
+
+    parsed = (pages.filter(F.col(html_col).isNotNull())
+              .select(host_of(F.col(url_col)).alias("host"), F.xxhash64(html_col).alias("page"), F.col(html_col).alias("_html"))
+              .filter("host <> ''"))
+    return parsed.select("host", "page", F.explode(found("_html")).alias("found")).select("host", "page", "found.*")
 
 
-SUBTREES = pa.struct([("body", pa.int64()), ("parts", pa.list_(pa.int64()))])
+def recurring(found: DataFrame, min_pages: int) -> DataFrame:
+    """(host, part): subtrees found beside at least ``min_pages`` different articles of a host."""
+    return (found.select("host", "part", "article").distinct().groupBy("host", "part").agg(F.count("*").alias("pages"))
+            .filter(F.col("pages") >= min_pages).select("host", "part"))
 
 
-def host_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, url_col: str = "url",
-                   html_col: str = "html") -> DataFrame:
-    """(host, template): hashes of subtrees found on at least ``min_pages`` pages and ``min_share`` of the host's pages.
+def host_templates(pages: DataFrame, min_pages: int = 3, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, part): hashes of the subtrees that make up each host's template.
 
-    Pages with the same article count once, so copies of a page do not turn it into a template.
+    The number of pages it takes does not grow with the host, so a block of one
+    section or language of a large host counts too.
     """
+    return recurring(page_subtrees(pages, url_col, html_col), min_pages)
 
-    @F.arrow_udf("struct<body: bigint, parts: array<bigint>>")
-    def hashes(column: pa.Array) -> pa.Array:
-        found = [subtree_hashes(source.as_py()) for source in column]
-        return struct_array(SUBTREES, [[body for body, _ in found], [parts for _, parts in found]])
 
-    parsed = (pages.filter(F.col(html_col).isNotNull())
-              .select(host_of(F.col(url_col)).alias("host"), hashes(F.col(html_col)).alias("found"))
-              .filter("host <> ''"))
-    # The article itself stands for the host's pages: part 0 is no subtree.
-    seen = parsed.select("host", "found.body", F.explode(F.array_append("found.parts", F.lit(0).cast("bigint"))).alias("part")).distinct()
-    counts = seen.groupBy("host", "part").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
-    counts = counts.checkpoint()
-    totals = counts.filter("part = 0").select("host", F.col("pages").alias("of"))
-    return (counts.filter("part <> 0").join(totals, "host").filter(F.col("pages") >= F.col("of") * min_share)
-            .groupBy("host").agg(F.collect_list("part").alias("template")))
+def page_templates(pages: DataFrame, min_pages: int = 3, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """(host, page, template): for each page whose markup leaves template subtrees in the article, their hashes."""
+    found = page_subtrees(pages, url_col, html_col).checkpoint()
+    template = broadcast_if_bounded(joinable(recurring(found, min_pages).checkpoint()))
+    return (found.filter("kept").join(template, ["host", "part"])
+            .groupBy("host", "page").agg(F.collect_set("part").alias("template")))
 
 
-def extract_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, id_col: str = "page_id",
-                 url_col: str = "url", html_col: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 3, id_col: str = "page_id", url_col: str = "url",
+                 html_col: str = "html") -> DataFrame:
     """One row per input row: id, url, ``text`` (empty for null html or no article) and ``n_chars``.
 
     Repeated rows are extracted one by one; other columns are ignored, whatever
@@ -240,8 +273,9 @@ def extract_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.3, i
         return pa.array([main_text(source.as_py() or "", frozenset(template.as_py() or ()))
                          for source, template in zip(sources, templates, strict=True)], pa.string())
 
-    templates = host_templates(pages, min_pages, min_share, url_col, html_col).checkpoint()
-    rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html"), host_of(F.col(url_col)).alias("host"))
-    found = (rows.join(broadcast_if_bounded(templates, max_rows=10_000), "host", "left")
+    templates = joinable(page_templates(pages, min_pages, url_col, html_col).checkpoint())
+    rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html"), host_of(F.col(url_col)).alias("host"),
+                        F.xxhash64(html_col).alias("page"))
+    found = (rows.join(broadcast_if_bounded(templates, max_rows=10_000), ["host", "page"], "left")
              .select(id_col, url_col, text("_html", "template").alias("text")))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -36,6 +36,18 @@ def test_template_subtrees_are_deleted(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_template_of_one_section_of_a_large_host(spark):
+    """Made-up host: four of 40 pages share a block, marked as an advert on two; others quote a paragraph or copy an article."""
+    story, notice = "<h1>Story {0}</h1><p>Text of {0}.</p><p>Shared quote.</p>", "<div{1}>Read <i>our</i> section.</div>"
+    html = [(story + (notice if i < 4 else "")).format(i, " class=ad" * (i < 2)) for i in range(40)]
+    html += [f"<h1>Copy</h1><div><p>One article.</p></div><div>Seen {i} times</div>" for i in range(5)]
+    pages = spark.createDataFrame([(i, "http://a.example.org/x", source, "", "") for i, source in enumerate(html)], PAGES)
+    found = [row.text for row in extract_text(pages).orderBy("page_id").collect()]
+    assert found[:40] == [f"Story {i} Text of {i}. Shared quote." for i in range(40)]
+    assert found[40:] == [f"Copy One article. Seen {i} times" for i in range(5)]
+    assert host_templates(pages).count() == 1
+
+
 def test_archives_store_a_payload_once(spark, scratch):
     big = "é\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "http://a/\r\nX: y", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (2, None, big)]
