@@ -2,12 +2,15 @@
 
 One automaton holds all terms, so a URL is read once whatever the vocabulary's
 size.  A term counts where it stands alone, that is, not inside a longer run of
-letters.  A URL is blocked for one strict term, or for ``soft_limit`` distinct soft ones.
+letters.  A URL is blocked for one strict term anywhere in it, or for ``soft_limit``
+distinct soft ones before its query, as queries hold what visitors and trackers append.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -29,6 +32,10 @@ SOFT_TERMS = (
 )
 
 
+#: The start of an escape that was escaped again, as in a URL handed on inside another one's query.
+ESCAPED_AGAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+
+
 @dataclass(frozen=True)
 class DomainRule:
     """A verdict for a host, its subdomains, and the paths that start with ``path``."""
@@ -71,20 +78,28 @@ def matching_rule(host: Column, path: Column, rules: tuple[DomainRule, ...]) ->
     return found
 
 
+def readable(part: str) -> str:
+    """Part of a URL in lower case, with the characters its escapes stand for."""
+    return (unquote(ESCAPED_AGAIN.sub("%", part)) if "%" in part else part).lower()
+
+
 def count_terms(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
-    """Distinct strict and soft terms that stand alone in a URL."""
-    lower = url.lower()
+    """Distinct strict terms that stand alone in a URL, and distinct soft ones that do before ``?`` or ``#``."""
+    before_query = re.match(r"[^?#]*", url)[0]
+    address = readable(before_query)
+    lower = address + readable(url[len(before_query):])
     found = set()
     for last, (term, strict) in automaton.iter(lower):
         first = last - len(term) + 1
-        if not (first and lower[first - 1].isalpha()) and not lower[last + 1:last + 2].isalpha():
+        if ((strict or last < len(address)) and not (first and lower[first - 1].isalpha())
+                and not lower[last + 1:last + 2].isalpha()):
             found.add((term, strict))
     strict = sum(kind for _, kind in found)
     return strict, len(found) - strict
 
 
 def term_counts(url: Column, vocabulary: Vocabulary) -> Column:
-    """(strict, soft): how many distinct terms of each kind a URL holds; null counts as empty."""
+    """(strict, soft): the ``count_terms`` of a URL; null counts as empty."""
     kind = pa.struct([("strict", pa.int64()), ("soft", pa.int64())])
 
     @F.arrow_udf("struct<strict: bigint, soft: bigint>")
@@ -104,14 +119,13 @@ def judge_urls(pages: DataFrame, rules: tuple[DomainRule, ...], vocabulary: Voca
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per input row: id, ``host``, ``path``, ``rule``, ``strict_terms``, ``soft_terms`` and ``verdict``.
 
-    The longest matching rule decides; without one the terms in host and path do
-    (queries hold what visitors and trackers append).  URLs
-    that are null or have no ``://`` get an empty host and path.  Repeated rows
-    are judged one by one; other columns are ignored, whatever their names.
+    The longest matching rule decides; without one the terms do.  URLs that are
+    null or have no ``://`` get an empty host and path, so only terms judge them.
+    Repeated rows are judged one by one; other columns are ignored, whatever their names.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"),
-                         term_counts(F.concat(host, path), vocabulary).alias("terms"))
+                         term_counts(F.col(url_col), vocabulary).alias("terms"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     rejected = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= vocabulary.soft_limit)
     return parts.select(id_col, "host", "path", rule["name"].alias("rule"), F.col("terms.strict").alias("strict_terms"),

@@ -77,3 +77,16 @@ def test_url_verdicts(spark):
     found = judge_urls(pages, rules).orderBy("page_id").collect()
     assert [(row.host, row.path, row.rule, row.verdict) for row in found] == list(cases.values())
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_terms_count_in_the_whole_url(spark):
+    cases = {
+        "https://example.org/search?q=porn": (1, 0, "block"), "www.casino.com/slots": (1, 1, "block"),
+        "http://example.org/#/casino": (1, 0, "block"), "free-pills.example.org/a": (0, 2, "block"),
+        "http://example.org/go?to=http%3A%2F%2Fporn.example.com": (1, 0, "block"),
+        "http://example.org/go?to=http%253A%252F%252Fporn.example.com": (1, 0, "block"),
+        "http://example.org/free?click=1&track=2": (0, 1, "allow"), "http://example.org/?q=100%25": (0, 0, "allow"),
+    }
+    pages = spark.createDataFrame([(i, url, None, None, None) for i, url in enumerate(cases)], PAGES)
+    found = judge_urls(pages, ()).orderBy("page_id").collect()
+    assert [(row.strict_terms, row.soft_terms, row.verdict) for row in found] == list(cases.values())
