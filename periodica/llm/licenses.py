@@ -5,7 +5,8 @@ every template in turn as the compressor's dictionary: the better a template
 predicts the block, the smaller the result.  The templates are ranked by how much
 they save over no dictionary, and the best ones are confirmed by comparing the
 wording: the words of the template that the block lacks or changes are listed,
-and only a block that keeps enough of them is a notice of that license.
+and only a block that keeps enough of them is a notice of that license.  A block
+may be a notice of several licenses.
 
 A sentence that is broken over several lines, as in the comment at the head of a
 source file, is put together again where none of its lines is a notice by itself.
@@ -81,16 +82,35 @@ class ScanOptions:
     level: int = 3
 
 
-def wording(template: str, block: str) -> tuple[float, list[str], str | None]:
-    """(share of the template's words that the block holds in order, the words it lacks, the version it names)."""
+@dataclass(frozen=True)
+class Wording:
+    """How a block words a template: where its words are in the block, which ones it lacks, the version it names."""
+
+    words: frozenset[int]
+    missing: list[str]
+    version: str | None
+
+    @property
+    def share(self) -> float:
+        """The share of the template's words that the block holds in order."""
+        return len(self.words) / (len(self.words) + len(self.missing))
+
+
+def wording(template: str, block: str) -> Wording:
+    """Compare a template with a block word by word."""
     wanted, found = WORD.findall(template.lower()), WORD.findall(block.lower())
     fixed = [word for word in wanted if word[0] != "{"]
-    kept: set[int] = set()
+    places: dict[int, int] = {}
     for run in SequenceMatcher(None, fixed, found, autojunk=False).get_matching_blocks():
-        kept.update(range(run.a, run.a + run.size))
-    missing = [word for at, word in enumerate(fixed) if at not in kept]
-    version = next((word for word in found if word[0].isdigit()), None) if "{version}" in wanted else None
-    return 1 - len(missing) / len(fixed), missing, version
+        places.update(zip(range(run.a, run.a + run.size), range(run.b, run.b + run.size)))
+    version = None
+    if "{version}" in wanted:
+        # The number after the words before it, unless another license is named first.
+        before = [place for at, place in places.items() if at < wanted.index("{version}")]
+        following = found[max(before, default=-1) + 1:]
+        version = next((word for word in following if word[0].isdigit() or word in ("or", "and")), None)
+        version = version if version and version[0].isdigit() else None
+    return Wording(frozenset(places.values()), [word for at, word in enumerate(fixed) if at not in places], version)
 
 
 def sentences(text: bytes) -> Iterator[list[tuple[int, bytes]]]:
@@ -116,26 +136,30 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=options.level)
         self.primed = [zstandard.ZstdCompressor(level=options.level, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in templates]
-        self.seen: dict[bytes, dict | None] = {}
+        self.seen: dict[bytes, list[dict]] = {}
+
+    def match(self, block: bytes) -> list[dict]:
+        """The licenses whose notice a block is.
 
-    def match(self, block: bytes) -> dict | None:
-        """The license whose notice a block is, or None."""
+        A template whose words in the block are all words of another one's notice is
+        explained by that one, as the GPL's are by the LGPL's.
+        """
         size = len(self.plain.compress(block))
         saved = [size - len(compressor.compress(block)) for compressor in self.primed]
         text = block.decode("utf-8", "replace")
-        best = None
-        for at in sorted(range(len(saved)), key=lambda at: (-saved[at], at))[:self.options.confirm]:
-            name, template = self.templates[at]
-            share, missing, version = wording(template, text)
-            if share >= self.options.min_wording and (best is None or share > best[0]):
-                best = share, {"license": name, "notice": text, "saved_bytes": saved[at], "version": version,
-                               "missing": missing}
-        return best and best[1]
-
-    def known(self, block: bytes) -> dict | None:
+        ranked = sorted(range(len(saved)), key=lambda at: (-saved[at], at))[:self.options.confirm]
+        worded = [(at, wording(self.templates[at][1], text)) for at in ranked]
+        notices: dict[int, Wording] = {}
+        for at, found in sorted(worded, key=lambda pair: (-len(pair[1].words), -pair[1].share)):
+            if found.share >= self.options.min_wording and not any(found.words <= other.words for other in notices.values()):
+                notices[at] = found
+        return [{"license": self.templates[at][0], "notice": text, "saved_bytes": saved[at], "version": found.version,
+                 "missing": found.missing} for at, found in sorted(notices.items())]
+
+    def known(self, block: bytes) -> list[dict]:
         """``match``, remembered for the blocks seen lately; blocks without licensing words are not compressed."""
         if not CANDIDATE.search(block):
-            return None
+            return []
         if len(self.seen) > 10_000:
             self.seen.clear()
         if block not in self.seen:
@@ -148,9 +172,9 @@ class Scanner:
             return []
         notices = []
         for sentence in sentences(text):
-            found = [{"line": at, **notice} for at, part in sentence if (notice := self.known(part))]
-            if not found and len(sentence) > 1 and (notice := self.known(b" ".join(part for _, part in sentence))):
-                found = [{"line": sentence[0][0], **notice}]
+            found = [{"line": at, **notice} for at, part in sentence for notice in self.known(part)]
+            if not found and len(sentence) > 1:
+                found = [{"line": sentence[0][0], **notice} for notice in self.known(b" ".join(part for _, part in sentence))]
             notices += found
         return notices
 
@@ -168,7 +192,7 @@ def license_notices(text: Column, templates: Templates, options: ScanOptions) ->
 
 def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES, options: ScanOptions = ScanOptions(),
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per notice: id, ``license``, ``line`` (number from 0), ``notice``, ``saved_bytes``, ``version``
+    """One row per notice and license it names: id, ``license``, ``line`` (number from 0), ``notice``, ``saved_bytes``, ``version``
     and ``missing``, the template's words that the notice lacks.
 
     Null, empty and unlicensed texts give no row; repeated rows and repeated

@@ -48,3 +48,19 @@ def test_repeated_long_and_nameless_texts(spark):
     rows = [(1, "word " * 200_000 + "\n" + notice), (2, f"{notice} {notice}"), (2, f"{notice} {notice}"), (None, notice)]
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, license string")
     assert sorted(str(row.doc_id) for row in scan_licenses(docs).collect()) == ["1", "2", "2", "2", "2", "None"]
+
+
+def licenses_of(spark, texts):
+    """Per text, its (license, version) pairs."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = scan_licenses(docs).collect()
+    return [sorted((row.license, row.version) for row in rows if row.doc_id == i) for i in range(len(texts))]
+
+
+def test_every_license_of_a_sentence(spark):
+    gpl = "This work is licensed under the GNU General Public License, version 2"
+    assert licenses_of(spark, [
+        "// SPDX-License-Identifier: MIT OR Apache-2.0", "SPDX-License-Identifier: GPL-2.0-only OR LGPL-3.0-only",
+        f"{gpl}, or the GNU Lesser General Public License, version 2.1.", f"{gpl}.", gpl.replace("General", "Lesser General"),
+    ]) == [[("Apache", "2.0"), ("MIT", None)], [("GPL", "2.0"), ("LGPL", "3.0")], [("GPL", "2"), ("LGPL", "2.1")],
+           [("GPL", "2")], [("LGPL", "2")]]
