@@ -3,7 +3,7 @@
 Sentences that mention licensing words are the candidate blocks.  Each is compressed with
 every template in turn as the compressor's dictionary: the better a template
 predicts the block, the smaller the result.  The templates are ranked by how much
-they save over no dictionary, and the best ones are confirmed by comparing the
+they save over no dictionary, and all that save anything are confirmed by comparing the
 wording: the words of the template that the block lacks or changes are listed,
 and only a block that keeps enough of them is a notice of that license.  A block
 may be a notice of several licenses.
@@ -75,9 +75,8 @@ NOTICE = pa.list_(pa.struct([("license", pa.string()), ("line", pa.int32()), ("n
 
 @dataclass(frozen=True)
 class ScanOptions:
-    """``confirm`` best templates have their wording compared; ``min_wording`` is the share of words that must agree."""
+    """``min_wording`` is the share of a template's words that must agree."""
 
-    confirm: int = 3
     min_wording: float = 0.9
     level: int = 3
 
@@ -136,6 +135,7 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=options.level)
         self.primed = [zstandard.ZstdCompressor(level=options.level, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in templates]
+        self.fixed = [[word for word in WORD.findall(text.lower()) if word[0] != "{"] for _, text in templates]
         self.seen: dict[bytes, list[dict]] = {}
 
     def match(self, block: bytes) -> list[dict]:
@@ -147,8 +147,11 @@ class Scanner:
         size = len(self.plain.compress(block))
         saved = [size - len(compressor.compress(block)) for compressor in self.primed]
         text = block.decode("utf-8", "replace")
-        ranked = sorted(range(len(saved)), key=lambda at: (-saved[at], at))[:self.options.confirm]
-        worded = [(at, wording(self.templates[at][1], text)) for at in ranked]
+        ranked = sorted((at for at in range(len(saved)) if saved[at] > 0), key=lambda at: (-saved[at], at))
+        present = set(WORD.findall(text.lower()))
+        # Templates with too many words that are nowhere in the block cannot agree and are not aligned with it.
+        worded = [(at, wording(self.templates[at][1], text)) for at in ranked
+                  if sum(word in present for word in self.fixed[at]) >= self.options.min_wording * len(self.fixed[at])]
         notices: dict[int, Wording] = {}
         for at, found in sorted(worded, key=lambda pair: (-len(pair[1].words), -pair[1].share)):
             if found.share >= self.options.min_wording and not any(found.words <= other.words for other in notices.values()):

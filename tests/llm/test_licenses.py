@@ -64,3 +64,10 @@ def test_every_license_of_a_sentence(spark):
         f"{gpl}, or the GNU Lesser General Public License, version 2.1.", f"{gpl}.", gpl.replace("General", "Lesser General"),
     ]) == [[("Apache", "2.0"), ("MIT", None)], [("GPL", "2.0"), ("LGPL", "3.0")], [("GPL", "2"), ("LGPL", "2.1")],
            [("GPL", "2")], [("LGPL", "2")]]
+
+
+def test_notice_among_the_words_of_longer_ones(spark):
+    """Made-up sentence: three long templates save more bytes than the short notice it starts with."""
+    text = ("All rights reserved, though you can redistribute it and/or modify it under the terms published by the "
+            "Free Software Foundation.")
+    assert licenses_of(spark, [text]) == [[("All rights reserved", None)]]
