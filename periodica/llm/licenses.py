@@ -61,7 +61,8 @@ TEMPLATES = (
     ("CC-BY-ND", "Licensed under CC BY-ND {version}."),
     ("All rights reserved", "All rights reserved."),
 )
-CANDIDATE = re.compile(rb"licen[cs]e|copyright|all rights reserved|redistribut", re.I)
+#: Single words, as a notice may be broken over lines anywhere; every template holds one.
+CANDIDATE = re.compile(rb"licen[cs]e|copyright|reserved|redistribut|hereby", re.I)
 SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t]+(?![\d])")
 #: What starts a line of a comment in source code.
 COMMENT = re.compile(rb"^\s*(?:/?\*+|//+|#+|--+|;+|%+|<!--)(?=\s)")

@@ -1,4 +1,4 @@
-from periodica.llm.licenses import scan_licenses
+from periodica.llm.licenses import TEMPLATES, scan_licenses
 
 
 def test_notices(spark, odd_docs, no_docs):
@@ -71,3 +71,11 @@ def test_notice_among_the_words_of_longer_ones(spark):
     text = ("All rights reserved, though you can redistribute it and/or modify it under the terms published by the "
             "Free Software Foundation.")
     assert licenses_of(spark, [text]) == [[("All rights reserved", None)]]
+
+
+def test_every_template_finds_itself(spark):
+    texts = [text.replace("{version}", "2.0") for _, text in TEMPLATES]
+    expected = [[(name, "2.0" if "{version}" in text else None)] for name, text in TEMPLATES]
+    assert licenses_of(spark, texts) == expected
+    assert licenses_of(spark, [text.replace(" ", "\n// ", 2) for text in texts if not text.startswith("SPDX")]) == [
+        found for found, text in zip(expected, texts) if not text.startswith("SPDX")]
