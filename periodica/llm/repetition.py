@@ -33,12 +33,16 @@ STATS_DDL = "struct<" + ", ".join(f"{field.name}: bigint" for field in STATS) +
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Limits of the quality rules; counts and lengths are in words."""
+    """Limits of the quality rules; counts and lengths are in words.
+
+    ``max_covered_percent`` lies between a short text that repeats its headline
+    (about 20) and a long one with a block pasted at three places (about 30).
+    """
 
     min_words: int = 50
     max_repeat_words_percent: int = 50
     min_repeat: int = 10
-    max_covered_percent: int = 40
+    max_covered_percent: int = 25
     max_longest_repeat: int = 100
 
 

@@ -38,6 +38,22 @@ def test_verdicts(spark):
     assert {row.doc_id for row in keep_good(docs).collect()} == {1, 5}
 
 
+def test_pasted_blocks_and_clean_text(spark):
+    """Made-up texts: a 95-word block pasted at separate places of 1,000 words, and short texts that repeat a headline."""
+    words = [f"w{i}" for i in range(1000)]
+
+    def pasted(size, length, times):
+        block, rest = [f"b{i}" for i in range(length)], size - length * times
+        parts = [words[rest * i // times:rest * (i + 1) // times] for i in range(times)]
+        return " ".join(word for part in parts for word in block + part)
+
+    texts = {"four": pasted(1000, 95, 4), "three": pasted(1000, 95, 3), "headline": pasted(120, 13, 2), "clean": " ".join(words)}
+    found = {row.doc_id: row for row in judge_quality(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()}
+    assert [found["four"].covered_words, found["three"].covered_words, found["headline"].covered_words] == [380, 285, 26]
+    assert not any(row.base_failed for row in found.values())
+    assert {name for name, row in found.items() if row.kept} == {"headline", "clean"}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge_quality(odd_docs).collect()
     assert len(rows) == 8
