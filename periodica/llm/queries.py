@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodica.llm import bpe, decontamination, html_text, licenses, repetition, simhash, toxicity, url_filter, warc
+from periodica.llm import (alignment, bpe, collocations, decontamination, html_text, licenses, repetition, similar_vectors,
+                           simhash, toxicity, url_filter, warc)
 from periodica.session import new_work_dir
 
 URL_RULES = (
@@ -79,3 +80,25 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity, by a model learnt from the labelled documents outside the held-out fold."""
     docs = table(spark, tables, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit(docs, table(spark, tables, "labels")))
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that occur together most."""
+    return collocations.collocations(table(spark, tables, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, how the tokens of two tokenizers lie over each other, with a digest of the shared groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = alignment.TokenizerFiles.read(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    stored = new_work_dir(spark, "aligned")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    (alignment.align_tokens(table(spark, tables, "documents"), files).withColumn("groups_sha256", digest).drop("groups")
+     .write.parquet(stored))
+    return alignment.count_links(spark.read.parquet(stored)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's links to near duplicates of its label, their group, and whether it is the one to keep."""
+    return similar_vectors.near_duplicate_vectors(table(spark, tables, "embeddings"))
