@@ -22,13 +22,15 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from periodica.llm.batches import slices, struct_array, utf8
 
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-MAX_KNOWN = 16 << 20  # characters, with 20 more for each word
+SLICE_BYTES = 1 << 20
+MAX_KNOWN = 8 << 20  # characters, with 20 more for each word
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, groups binary, links array<bigint>"
 ALIGNED_ARROW = pa.struct([(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_overlaps")]
                           + [("groups", pa.binary()), ("links", pa.list_(pa.int64()))])
@@ -193,14 +195,18 @@ def align_tokens(docs: DataFrame, files: TokenizerFiles, id_col: str = "doc_id",
     Texts that are null or empty, or that the tokens spell differently, have no tokens.  Other columns do not matter.
     """
 
-    @F.arrow_udf(ALIGNED)
-    def aligned(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(files)
-        for column in texts:
-            parts = [struct_array(ALIGNED_ARROW, aligner.align([text.decode() for text in some])) for some in slices(column, 2 << 20)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], ALIGNED_ARROW)
-
-    return docs.select(F.col(id_col), aligned(utf8(F.col(text_col))).alias("aligned")).select(id_col, "aligned.*")
+        for batch in batches:
+            at = 0
+            for some in slices(batch.column(1), SLICE_BYTES):
+                found = struct_array(ALIGNED_ARROW, aligner.align([text.decode() for text in some])).flatten()
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(some)), *found],
+                                                 [batch.schema.names[0], *(field.name for field in ALIGNED_ARROW)])
+                at += len(some)
+
+    texts = docs.select(F.col(id_col), utf8(F.col(text_col)).alias("_text"))
+    return texts.mapInArrow(aligned, StructType([texts.schema[0], *StructType.fromDDL(ALIGNED).fields]))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
