@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -23,11 +25,12 @@ from periodica.llm.batches import joinable
 from periodica.llm.url_filter import host_of
 from periodica.operators.joins import broadcast_if_bounded
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?/][^>]*>", re.S | re.I)
+RAW_TEXT = re.compile(r"<(script|style|title|textarea|noscript|template|iframe|svg|math)\b[^>]*+>", re.I)
+#: A tag, with signs > inside quoted values; the second pattern reads a tag to its first >.
+TAG = re.compile(r"""<(/?+)([a-z][^\s/>]*+)((?:[^>=]|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""", re.I)
+PLAIN_TAG = re.compile(r"<(/?+)([a-z][^\s/>]*+)([^>]*+)>", re.I)
+#: Elements nested deeper belong to the one around them, as in browsers.
+MAX_DEPTH = 512
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,6 +50,13 @@ FURNITURE_NAMES = frozenset(
     "consent gdpr notice notices notification banner alert popup modal overlay ad ads advert adverts advertisement "
     "advertising sponsor sponsored promo promotion comment comments disqus replies respond share sharing social related "
     "recommended newsletter subscribe subscription signup login search pagination pager copyright".split())
+#: Of these, articles may speak; they name furniture only beside other such names and the words below.
+TOPICS = frozenset("alert banner comment comments login notice notices notification promo promotion recommended related "
+                   "replies search share sharing signup social sponsor sponsored subscription".split())
+FRAME_WORDS = frozenset(
+    "area article articles author bar block body bottom box button buttons container content entry footer form group head header "
+    "icon icons inner item items left links list main media meta news page panel post posts reply right section site stories text "
+    "thread title top wrap wrapper".split())
 #: Lists of these hold articles of their own (each comment, each teaser), so they go even with an article inside.
 OTHER_ARTICLES = frozenset("comment comments disqus replies related recommended".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead blockquote pre figcaption caption".split())
@@ -82,9 +92,12 @@ def named_furniture(tag: str, attributes: str) -> tuple[bool, bool]:
     """
     names: set[str] = set()
     for name, *values in ATTRIBUTE.findall(attributes):
-        words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(values)).lower())
-        names.update(["banner"] if name.lower() == "role" and not FURNITURE_ROLES.isdisjoint(words) else
-                     words if name.lower() != "role" else ())
+        for value in re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(values)).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", value) if word}
+            if name.lower() == "role":
+                names.update(["popup"] if words & FURNITURE_ROLES else [])
+            else:
+                names.update(words if words <= FURNITURE_NAMES | FRAME_WORDS else words - TOPICS)
     if tag in ("html", "body"):
         return False, False
     if tag in ("article", "main"):
@@ -94,9 +107,39 @@ def named_furniture(tag: str, attributes: str) -> tuple[bool, bool]:
     return False, tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
 
 
+def tags(source: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start and end of all markup in a page, with the match of TAG for tags that matter.
+
+    No sign is read more than a few times, whatever the page looks like: after the
+    last > there are no more tags, and once a quoted value runs to the end of the
+    page, quotes no longer count.
+    """
+    last, tag, at = source.rfind(">"), TAG, source.find("<")
+    while at >= 0:
+        found = None
+        if source.startswith("<!--", at):
+            end = source.find("-->", at + 4) + 3
+            end = end if end > 2 else len(source)
+        elif at > last:
+            return
+        elif raw := RAW_TEXT.match(source, at):
+            closing = re.compile(rf"</{raw[1]}\s*+>", re.I).search(source, raw.end())
+            end = closing.end() if closing else len(source)
+        else:
+            found = tag.match(source, at)
+            if not found and tag is TAG and PLAIN_TAG.match(source, at):
+                tag = PLAIN_TAG
+                found = tag.match(source, at)
+            end = found.end() if found else source.find(">", at) + 1 if source[at + 1] in "!?/" else at
+        if end > at:
+            yield at, end, found
+        at = source.find("<", max(end, at + 1))
+
+
 def parse(source: str) -> Page:
     """Read a page, however badly closed its elements are, in one pass."""
     page, open_ = Page(), []
+    opened, too_deep = Counter(), Counter()
     digest = xxhash.xxh64_intdigest
 
     def text(raw: str) -> None:
@@ -108,6 +151,7 @@ def parse(source: str) -> Page:
     def close(count: int) -> None:
         for _ in range(count):
             element = open_.pop()
+            opened[element.tag] -= 1
             if element.tag not in INLINE:
                 page.pieces.append(" ")
             element.end = len(page.pieces)
@@ -119,6 +163,8 @@ def parse(source: str) -> Page:
                 open_[-1].holds_article = True
 
     def close_nearest(kinds: set[str], within: set[str]) -> None:
+        if not any(opened[kind] for kind in kinds):
+            return None
         for depth, element in enumerate(reversed(open_), 1):
             if element.tag in kinds:
                 return close(depth)
@@ -127,14 +173,17 @@ def parse(source: str) -> Page:
         return None
 
     at = 0
-    for token in TOKEN.finditer(source):
-        text(source[at:token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
-        if not tag:
+    for start, end, token in tags(source):
+        text(source[at:start])
+        at = end
+        if not token:
             continue
-        if token[2]:
-            close_nearest({tag}, set())
+        tag = token[2].lower()
+        if token[1]:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+            else:
+                close_nearest({tag}, set())
             continue
         if tag in ENDS_PARAGRAPH:
             close_nearest({"p"}, {"td", "th", "button", "article", "div", "section"})
@@ -142,9 +191,12 @@ def parse(source: str) -> Page:
             close_nearest(*IMPLIED_END[tag])
         if tag not in INLINE:
             page.pieces.append(" ")
-        if tag not in VOID:
-            element = Element(tag, *named_furniture(tag, token[4]), len(page.pieces))
+        if tag not in VOID and len(open_) >= MAX_DEPTH:
+            too_deep[tag] += 1
+        elif tag not in VOID:
+            element = Element(tag, *named_furniture(tag, token[3]), len(page.pieces))
             open_.append(element)
+            opened[tag] += 1
             page.elements.append(element)
     text(source[at:])
     close(len(open_))
@@ -170,6 +222,10 @@ def content_mask(page: Page, template: frozenset[int] = frozenset()) -> bytearra
                 inside[element.start:element.end] = b"\1" * (element.end - element.start)
         if any(inside):
             break
+    else:  # without an article, a header is the site's, not an article's
+        for element in page.elements:
+            if element.tag == "header":
+                dropped[element.start:element.end] = b"\1" * (element.end - element.start)
     for element in page.elements:
         if element.hash in template and may_be_template(element):
             dropped[element.start:element.end] = b"\1" * (element.end - element.start)

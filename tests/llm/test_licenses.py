@@ -6,7 +6,7 @@ def test_notices(spark, odd_docs, no_docs):
             "Licensed under CC BY-SA 4.0.\nReleased under an MIT License.")
     docs = spark.createDataFrame([(1, text), (2, "copyright law is dull")], "doc_id long, text string")
     found = [(row.doc_id, row.line, row.license, row.version) for row in scan_licenses(docs).orderBy("line").collect()]
-    assert found == [(1, 1, "Apache", "2.0"), (1, 2, "CC-BY-SA", "4.0")]
+    assert found == [(1, 1, "Apache", "2.0"), (1, 2, "CC-BY-SA", "4.0"), (1, 3, "MIT", None)]
     assert scan_licenses(odd_docs).count() == scan_licenses(no_docs).count() == 0
 
 
@@ -79,3 +79,29 @@ def test_every_template_finds_itself(spark):
     assert licenses_of(spark, texts) == expected
     assert licenses_of(spark, [text.replace(" ", "\n// ", 2) for text in texts if not text.startswith("SPDX")]) == [
         found for found, text in zip(expected, texts) if not text.startswith("SPDX")]
+
+
+def test_wordings_people_use(spark):
+    cases = {
+        "Licensed under the MIT license.": [("MIT", None)], "MIT License": [("MIT", None)], "The MIT License (MIT)": [("MIT", None)],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": [("MIT", None)],
+        "License: MIT": [("MIT", None)], "BSD 3-Clause License": [("BSD", "3")], "Licensed under GPLv3.": [("GPL", "3")],
+        "Released under the Apache 2.0 license.": [("Apache", "2.0")], "The code is available under the ISC license.": [("ISC", None)],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": [("CC-BY", "4.0")],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": [("CC-BY-NC", "4.0")],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": [("ISC", None)],
+        "CC0 1.0 Universal": [("CC0", "1.0")], "Published under CC0 1.0.": [("CC0", "1.0")], "GNU GENERAL PUBLIC LICENSE": [("GPL", None)],
+        "You may use it under the GPL 2.0, as it is distributed under the LGPL 2.1 too.": [("LGPL", "2.1")],
+    }
+    assert dict(zip(cases, licenses_of(spark, list(cases)))) == cases
+
+
+def test_sentences_that_are_no_notices(spark):
+    """Made-up sentences that speak of licenses without granting one."""
+    assert not any(licenses_of(spark, [
+        "Not released under the MIT License.", "The library is not licensed under the Apache License, Version 2.0.",
+        "It was never published under the GPL 2.0.", "The MIT License is a popular choice.", "She got her driving license at MIT.",
+        "BSD and MIT license texts differ in one clause.", "A fishing license is issued under state law.",
+        "Copyright law protects all authors.", "The licensed nurse works under the general manager.",
+        "Public domain films are shown on Mondays.", "The Apache helicopter was licensed under contract."]))

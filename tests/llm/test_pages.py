@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import time
 from pathlib import Path
 
 import pytest
@@ -16,12 +17,28 @@ PAGES = "page_id long, url string, html string, text string, host string"
      "<aside>no</aside><div id='comments'><p>c</p></div>", "A&B One two 3 4 <b> a b"),
     ("<script>a='<p>'</script><article class='post comments-open'>kept<section class=comment-list><article>gone</article></section>", "kept"),
     ("<form id=page><article>x</article><input></form>", "x"),
+    ("<body><header>Site name</header><h1>T</h1><p>Text</p>", "T Text"),
+    ("<article><header><h1>Title</h1></header><div class='share-price'><p>The share price rose.</p></div>"
+     "<section class=related-work><h2>Related work</h2></section><div class='share-buttons'>Tweet</div>"
+     "<div class='related posts'>More</div></article>", "Title The share price rose. Related work"),
+    ("<p title='a > b' data-x=\"c > d\">one</p><p title='open>two <b>three</b>", "one two three"),
+    ("<!-- <p>no</p> --><p>yes</p><SCRIPT>no</script ><!-- no", "yes"),
     ("no  markup, a < b", "no markup, a < b"), ("", ""), ("<article>cut <p off", "cut <p off"),
 ])
 def test_main_text(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize("part", ["<a", '<a "', "<a ='>'", '<a class="', "<a b=", "<b>", "</i>", "<ul>", "<li>x", "<!--", "<!", "&", "<script", "<p><button>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    """Made-up pages: one piece of markup over and over, alone, with an end, and after as many open elements."""
+    many = part * (1_000_000 // len(part))
+    began = time.monotonic()
+    for source in (many, many + ">", "<a x='" + many, "<b>" * 100_000 + many):
+        main_text(source)
+    assert time.monotonic() - began < 40
+
+
 def test_template_subtrees_are_deleted(spark):
     """Made-up site: an unnamed block on every page, and a paragraph that several articles quote."""
     page = "<div class=z9>Follow us <i>here</i></div><article><p>Story {0} a b c.</p><p>Shared quote.</p></article>"
