@@ -11,6 +11,7 @@ each distinct word once and puts the texts' tokens together from those.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,8 +30,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from periodica.llm.batches import slices, struct_array, utf8
 
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
-SLICE_BYTES = 1 << 20
-MAX_KNOWN = 8 << 20  # characters, with 20 more for each word
+SLICE_BYTES = 1 << 18
+MAX_KNOWN = 6 << 20  # characters, with 20 more for each word
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, groups binary, links array<bigint>"
 ALIGNED_ARROW = pa.struct([(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_overlaps")]
                           + [("groups", pa.binary()), ("links", pa.list_(pa.int64()))])
@@ -89,6 +90,7 @@ class Aligner:
     """Tokenises texts both ways and relates the tokens."""
 
     def __init__(self, files: TokenizerFiles):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.byte_level = Tokenizer.from_str(files.byte_level)
         self.byte_level.encode_special_tokens = True
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
