@@ -16,12 +16,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodica.layout import DEFAULT_LAYOUT, Layout
 from periodica.operators import population as POP
 from periodica.operators import reports as R
-from periodica.operators.series import line_quarantine, parse_time_series, quarantine_reason, snapshot_lines
+from periodica.operators.series import parse_time_series, quarantine_reason, snapshot_lines
 from periodica.operators.snapshots import Snapshot, newest_snapshot
 from periodica.sinks import tables as S
 from periodica.sources.tables import LandingZone
@@ -82,8 +83,11 @@ def route_lines(spark: SparkSession, zone: LandingZone, targets: RefreshTargets,
     """Write the newest series snapshot's clean lines to the processed table and the others, with
     a reason, to the quarantine table; return the latter."""
     _, lines = newest_series_lines(zone, layout)
-    line_quarantine(lines).write.mode("overwrite").parquet(targets.quarantine)
-    S.write_by_year(parse_time_series(lines.where(quarantine_reason().isNull())), targets.time_series)
+    tagged = lines.withColumn("reason", quarantine_reason()).persist(StorageLevel.DISK_ONLY)
+    rejected = tagged.where(F.col("reason").isNotNull())
+    rejected.select("source_path", F.col("value").alias("line"), "reason").write.mode("overwrite").parquet(targets.quarantine)
+    S.write_by_year(parse_time_series(tagged.where(F.col("reason").isNull())), targets.time_series)
+    tagged.unpersist()
     return spark.read.parquet(targets.quarantine)
 
 

@@ -538,9 +538,8 @@ def year_over_year_growth(spark: SparkSession, d: str) -> DataFrame:
 def revision_size_by_age(spark: SparkSession, d: str) -> DataFrame:
     """How large revisions between consecutive snapshots are, by how many quarters old the observation is."""
     lines = _t(spark, d, "landed_lines")
-    files = SE.collect_snapshot_files(lines, LAYOUT, full_dates_only=True)
-    history = SE.series_history(lines, LAYOUT, full_dates_only=True, files=files)
-    return H.revision_size_by_age(history, sorted({date for _, date in files}))
+    files = [file[:2] for file in RC.dated_files(lines, LAYOUT.series_file.replace(".", r"\."), LAYOUT)]
+    return H.revision_size_by_age(SE.series_history(lines, LAYOUT, files=files), H.snapshot_dates(files))
 
 
 def publish_labelled_report(spark: SparkSession, d: str) -> DataFrame:

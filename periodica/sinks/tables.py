@@ -18,12 +18,17 @@ commit, so a run that stops part-way leaves nothing readers see (they skip
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from periodica.functions.numbered import newest
 from periodica.operators.manifest import MANIFEST_COLUMNS, manifest_upsert
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Lines end with a line feed only, so a carriage return within a text is no line end.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+# Nulls are written as nothing and empty texts as "".  Both stay apart if null reads as a character no text holds.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\uffff", "emptyValue": ""}
 TIME_SERIES_SCHEMA = "series_id string, period string, year int, value double"
 POPULATION_SCHEMA = "year int, population bigint"
 BEST_YEAR_SCHEMA = "series_id string, best_year int, summed_value_for_best_year double"
@@ -65,7 +70,7 @@ def write_csv_report(df: DataFrame, reports_root: str, run_date: dt.date, name:
 
     Only that folder is replaced.  Parts are written in parallel unless
     ``single_part`` is asked for (one task then writes the whole report).
-    Nulls are written as empty fields; texts keep the white space at their ends.
+    Nulls are written as empty fields; texts come back as they are if they hold no line feed.
     """
     out = report_dir(reports_root, run_date, name)
     data = df.repartition(1) if single_part else df
@@ -76,14 +81,14 @@ def write_csv_report(df: DataFrame, reports_root: str, run_date: dt.date, name:
 def read_csv_report(spark: SparkSession, reports_root: str, run_date: dt.date, name: str,
                     schema: str) -> DataFrame:
     """Every CSV part of one report of one run date; markers are skipped."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
             .csv(report_dir(reports_root, run_date, name)))
 
 
 def read_all_reports(spark: SparkSession, reports_root: str, name: str, schema: str) -> DataFrame:
     """Every run date's report, with ``run_date`` recovered from the folder names."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return (spark.read.schema(f"{schema}, run_date date").option("header", "true")
+    return (spark.read.schema(f"{schema}, run_date date").options(**CSV_READ_OPTIONS)
             .option("basePath", reports_root.rstrip("/"))
             .csv(f"{reports_root.rstrip('/')}/run_date=*/{name}.csv")
             .select("run_date", *cols))
@@ -117,10 +122,11 @@ class ManifestStore:
 
     Rows are bucketed by the folder of their path, so the puts of one snapshot
     day touch a few buckets.  ``merge`` reads those, applies last-write-wins with
-    the new puts and writes them as the next version ``v=<n>/bucket=<b>``; a
-    bucket's current rows are those of the newest complete version that has it.
-    A version counts only once its ``_SUCCESS`` marker exists, so a stop
-    mid-write changes nothing.  Merging the same puts twice yields the same rows.
+    the new puts and writes them whole to ``v=<n>/bucket=<b>``.  The small file
+    ``index/<n>`` then names, for every bucket, the version with its current rows,
+    and publishes the version: a stop before that changes nothing.  A merge thus
+    reads one index and the buckets it touches, however many merges came before.
+    Merging the same puts twice yields the same rows.  One job writes at a time.
     """
 
     SCHEMA = "source_path string, status string, notes string, env string, updated_at timestamp"
@@ -129,28 +135,37 @@ class ManifestStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> dict[int, set[int]]:
-        """Complete versions, oldest first, with the buckets each of them holds."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        fs = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-        def numbered(folder: str, prefix: str) -> list[int]:
-            names = [status.getPath().getName() for status in fs.listStatus(path(folder))]
-            return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    def current_version(self) -> int | None:
+        return newest(lambda version: self.fs.exists(self.path(f"{self.root}/index/{version}")))
 
-        if not fs.exists(path(self.root)):
+    def index(self, version: int | None) -> dict[int, int]:
+        """Which version holds each bucket's rows, as of the given one."""
+        if version is None:
             return {}
-        return {v: set(numbered(f"{self.root}/v={v}", "bucket=")) for v in numbered(self.root, "v=")
-                if fs.exists(path(f"{self.root}/v={v}/_SUCCESS"))}
-
-    def current_version(self) -> int | None:
-        return max(self._versions(), default=None)
+        stream = self.fs.open(self.path(f"{self.root}/index/{version}"))
+        try:
+            text = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        return {int(bucket): at for bucket, at in json.loads(text).items()}
+
+    def _publish(self, version: int, index: dict[int, int]) -> None:
+        draft, final = (self.path(f"{self.root}/index/{name}") for name in (f"_{version}", version))
+        stream = self.fs.create(draft, True)
+        stream.write(bytearray(json.dumps(index).encode()))
+        stream.close()
+        if not self.fs.rename(draft, final):
+            raise RuntimeError(f"version {version} of the manifest exists already: another job wrote it")
 
     def read(self, buckets: set[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of these."""
-        newest = {bucket: v for v, held in self._versions().items() for bucket in held}
-        paths = [f"{self.root}/v={v}/bucket={bucket}" for bucket, v in sorted(newest.items())
+        return self._read(self.index(self.current_version()), buckets)
+
+    def _read(self, index: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
+        paths = [f"{self.root}/v={version}/bucket={bucket}" for bucket, version in sorted(index.items())
                  if buckets is None or bucket in buckets]
         if not paths:
             return self.spark.createDataFrame([], self.SCHEMA)
@@ -161,9 +176,11 @@ class ManifestStore:
         folder = F.regexp_replace("source_path", r"[^/]*$", "")
         bucket = F.pmod(F.xxhash64(folder), F.lit(self.BUCKETS)).cast("int")
         touched = {row.bucket for row in puts.select(bucket.alias("bucket")).distinct().collect()}
-        merged = manifest_upsert(puts.select(*MANIFEST_COLUMNS), self.read(touched)).withColumn("bucket", bucket)
-        version = max(self._versions(), default=-1) + 1
+        before = self.current_version()
+        index, version = self.index(before), 0 if before is None else before + 1
+        merged = manifest_upsert(puts.select(*MANIFEST_COLUMNS), self._read(index, touched)).withColumn("bucket", bucket)
         merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        self._publish(version, index | dict.fromkeys(touched, version))
         return version
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from periodica.functions.numbered import newest
 from periodica.operators.manifest import typed_puts
 from periodica.sinks import tables as S
 
@@ -69,3 +71,41 @@ def test_manifest_merge_writes_only_the_days_it_changes(spark, scratch):
     version = store.merge(spark.sql(f"{put} FROM (SELECT 7 AS day)"))
     assert spark.read.parquet(f"{scratch}/manifest/v={version}").select("bucket").distinct().count() == 1
     assert store.read().count() == 40
+
+
+def test_texts_survive_a_csv_report(spark, scratch):
+    """Made-up titles with line ends, quotes and nothing in them."""
+    schema = "series_id string, series_title string, best_year int, summed_value_for_best_year double, in_data boolean"
+    rows = [("A", "a\rb", 2020, 1.5, True), ("B", "", None, None, False), ("C", None, 1, 0.1, True), ("D", ' "x", \\ y\t', 2, None, True),
+            ("E", "\r", 3, 1e300, True), ("", "a,b\r\r", 4, -0.0, False), ("G", '"', 5, 1.0, True), ("H", "back\\", 5, 1.0, True)]
+    S.write_csv_report(spark.createDataFrame(rows, schema), scratch, dt.date(2026, 3, 12), "labelled")
+    found = S.read_csv_report(spark, scratch, dt.date(2026, 3, 12), "labelled", schema).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+    assert S.read_all_reports(spark, scratch, "labelled", schema).where("series_title = ''").count() == 1
+
+
+def test_a_merge_costs_the_same_however_many_came_before(spark, scratch):
+    store = S.ManifestStore(spark, f"{scratch}/manifest")
+    schema = "source_path string, status string, notes string, env string, updated_at timestamp"
+    assert store.current_version() is None and store.read().count() == 0
+
+    def put(day, hour):
+        time = dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame([(f"s3://b/ingest_dt={day}/a", "SUCCESS", str(hour), "dev", time)], schema)
+
+    for hour in range(9):
+        assert store.merge(put(hour % 2, hour)) == hour
+    rows = {row.source_path: row.notes for row in store.read().collect()}
+    assert rows == {"s3://b/ingest_dt=0/a": "8", "s3://b/ingest_dt=1/a": "7"}
+    read = {path.split("/v=")[1].split("/")[0] for path in store.read().inputFiles()}
+    assert read == {"7", "8"} and len(store.index(8)) == 2
+    # A stopped merge leaves a folder but no index.
+    put(0, 12).withColumn("bucket", F.lit(5)).write.partitionBy("bucket").parquet(f"{scratch}/manifest/v=9")
+    assert store.current_version() == 8 and store.merge(put(1, 10)) == 9 and store.read().count() == 2
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 7, 8, 9, 1000])
+def test_newest_number_without_listing(n):
+    asked = []
+    assert newest(lambda at: asked.append(at) or at < n) == (n - 1 if n else None)
+    assert len(asked) <= 22
