@@ -15,12 +15,16 @@ from dataclasses import dataclass
 class Layout:
     # Object store bucket that holds the landing zone.
     bucket: str = "landing-example-test"
+    # Bucket that older landed files move to, under the same keys.
+    archive_bucket: str = "archive-example-test"
     # Dataset names; a dataset's objects live under landing/<dataset>/ingest_dt=...
     series_dataset: str = "labour/pr"
     population_dataset: str = "population"
     # The file each dataset's analytics read from a snapshot.
     series_file: str = "pr.data.1.AllData"
     population_file: str = "population.json"
+    # The file of a series snapshot that gives each series a title.
+    catalogue_file: str = "pr.catalog"
     # Source URLs: the series directory listing and the population API.
     series_url: str = "https://stats.example.org/pub/time.series/pr/"
     population_url: str = "https://api.example.org/population/"

@@ -187,3 +187,45 @@ def revision_size_by_age(history: DataFrame, dates: list[dt.date], least: float
         F.count(F.lit(1)).alias("n_revisions"), F.count_if(F.col("change") > 0).alias("n_up"), F.avg(size).alias("mean_size"),
         *(F.percentile(size, share).alias(name) for share, name in ((0.25, "p25_size"), (0.5, "median_size"), (0.75, "p75_size"))),
         F.max(size).alias("max_size"))
+
+
+def snapshot_changes(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """What differs between each snapshot and the one before: ``(*keys, prev_date, ingest_date, prev_<value>, <value>)``.
+
+    ``rows`` has one row per ``ingest_date`` and keys; a missing row counts as a null
+    value.  Each row is grouped once with its own date and once with the next, so
+    snapshots are compared in one shuffle, however many there are.
+    """
+    dates = sorted(row.ingest_date for row in rows.select("ingest_date").distinct().collect())
+    pairs = F.broadcast(rows.sparkSession.createDataFrame(list(zip(dates, dates[1:])), "prev_date date, next_date date"))
+    after = rows.join(pairs, rows.ingest_date == pairs.next_date).select(
+        *keys, "prev_date", "ingest_date", F.lit(None).cast(rows.schema[value].dataType).alias("_before"), F.col(value).alias("_after"))
+    before = rows.join(pairs, rows.ingest_date == pairs.prev_date).select(
+        *keys, "prev_date", F.col("next_date").alias("ingest_date"), F.col(value).alias("_before"), F.lit(None).alias("_after"))
+    return (after.union(before).groupBy(*keys, "prev_date", "ingest_date")
+            .agg(F.max("_before").alias(f"prev_{value}"), F.max("_after").alias(value))
+            .where(~F.col(f"prev_{value}").eqNullSafe(F.col(value))))
+
+
+def _median(values: "F.Column") -> "F.Column":
+    """The exact median of an array without nulls; of an even number, the mean of the middle two."""
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def value_outliers(obs: DataFrame, limit: float = 5, years: int = 5, least: int = 4) -> DataFrame:
+    """Values far from those of the same series and period up to ``years`` years away.
+
+    Far is more than ``limit`` times the median distance of these neighbours from their own median; values with
+    fewer than ``least`` neighbours are not judged.  The window holds at most one value for each of its years.
+    """
+    key = ["series_id", "period", "year"]
+    values = distinct_value_means(obs.where(F.col("year").isNotNull() & F.col("period").isNotNull()), *key)
+    around = Window.partitionBy("series_id", "period").orderBy(F.col("year").cast("bigint")).rangeBetween(-years, years)
+    near = F.filter("_around", lambda other: other["year"] != F.col("year"))
+    return (values.withColumn("_around", F.collect_list(F.struct("year", "value")).over(around))
+            .withColumn("_near", F.transform(near, lambda other: other["value"])).where(F.size("_near") >= least)
+            .withColumn("local_median", _median(F.col("_near")))
+            .withColumn("local_spread", _median(F.transform("_near", lambda value: F.abs(value - F.col("local_median")))))
+            .where(F.round(F.abs(F.col("value") - F.col("local_median")), 6) > F.round(F.lit(float(limit)) * F.col("local_spread"), 6))
+            .select(*key, "value", F.size("_near").cast("bigint").alias("n_neighbours"), "local_median", "local_spread"))

@@ -9,10 +9,17 @@ the casts then truncate decimals exactly.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from itertools import repeat
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from periodica.functions import json as J
 from periodica.functions import text as T
+from periodica.layout import DEFAULT_LAYOUT, Layout
+from periodica.operators.history import snapshot_changes
 
 RECORD_SCHEMA = ("data array<struct<Year:string,Nation:string,Population:string>>, "
                  "Year string, Population string")
@@ -124,3 +131,41 @@ SCAN_SCHEMA = RECORD_SCHEMA
 def scan_json(docs: DataFrame) -> DataFrame:
     """Records of documents with every leaf declared as text: ``(data, Year, Population)``."""
     return records(docs).select("rec.data", "rec.Year", "rec.Population")
+
+
+JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", tuple: "object"}
+
+
+def value_paths(text: str) -> Iterator[tuple[str, str]]:
+    """``(json_path, json_type)`` of every value in a JSON text; a name repeated in one object counts each time."""
+    waiting = [("$", json.loads(text, object_pairs_hook=tuple, parse_int=float))]
+    while waiting:
+        path, value = waiting.pop()
+        yield path.encode("utf-8", "replace").decode(), JSON_TYPES[type(value)]
+        if isinstance(value, tuple):
+            waiting += [(f"{path}.{name}", inner) for name, inner in value]
+        elif isinstance(value, list):
+            waiting += zip(repeat(f"{path}[]"), value)
+
+
+def structure_changes(docs: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``(prev_date, ingest_date, json_path, json_type, change)`` between consecutive dated documents.
+
+    Fields come at any depth and may repeat within an object, which Spark's own
+    JSON types do not show, so each line's distinct fields are listed in Python.
+    """
+
+    @F.arrow_udf("array<struct<json_path: string, json_type: string>>")
+    def fields(lines: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("json_path", pa.string()), ("json_type", pa.string())]))
+        return pa.array([[{"json_path": path, "json_type": name} for path, name in set(value_paths(line.as_py()))]
+                         for line in lines], kind)
+
+    uri = layout.dataset_uri(layout.population_dataset)
+    path = rf"\A\Q{uri}\Eingest_dt=([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/\Q{layout.population_file}\E\z"
+    dated = (docs.withColumn("ingest_date", F.try_to_date(F.regexp_extract("source_path", path, 1), "yyyy/MM/dd"))
+             .where("year(ingest_date) > 0"))
+    found = (json_lines(dated, keep=["ingest_date"]).where("is_valid").select("ingest_date", F.explode(fields("line")).alias("field"))
+             .select("ingest_date", "field.*", F.lit(True).alias("present")).distinct())
+    return snapshot_changes(found, ["json_path", "json_type"], "present").select(
+        "prev_date", "ingest_date", "json_path", "json_type", F.when(F.col("present"), "added").otherwise("removed").alias("change"))

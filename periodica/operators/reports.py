@@ -139,15 +139,19 @@ def union_report_parts(parts: list[DataFrame], columns: list[str] | None = None)
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 
-def catalogue_titles(lines: DataFrame, column: str = "value") -> DataFrame:
-    """``(series_id, series_title)`` of catalogue lines: id, first tab, title; of several titles the least."""
+def catalogue_titles(lines: DataFrame, column: str = "value", keys: list[str] | None = None) -> DataFrame:
+    """``(series_id, series_title)`` of catalogue lines: id, first tab, title; of several titles the least.
+
+    ``keys`` are further columns, such as the date of the catalogue, that each have their own titles.
+    """
+    keys = keys or []
     at = F.instr(column, "\t")
     clean = lambda text: F.btrim(text, F.lit(ASCII_SPACE))
     series = clean(F.substring_index(column, "\t", 1))
     title = F.when(at > 0, F.nullif(clean(F.substr(column, at + 1)), F.lit("")))
-    return (lines.select(series.alias("series_id"), title.alias("series_title"))
+    return (lines.select(*keys, series.alias("series_id"), title.alias("series_title"))
             .where(~F.col("series_id").isin("", "series_id"))
-            .groupBy("series_id").agg(F.min("series_title").alias("series_title")))
+            .groupBy(*keys, "series_id").agg(F.min("series_title").alias("series_title")))
 
 
 def labelled_report(best: DataFrame, titles: DataFrame) -> DataFrame:

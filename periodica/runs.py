@@ -25,6 +25,7 @@ from periodica.operators import reconcile as RC
 from periodica.operators import reports as R
 from periodica.operators import series as SE
 from periodica.operators import snapshots as SN
+from periodica.operators import titles as TI
 from periodica.plans import daily as D
 from periodica.plans import ingest as I
 from periodica.plans import notebook as NB
@@ -542,12 +543,15 @@ def revision_size_by_age(spark: SparkSession, d: str) -> DataFrame:
     return H.revision_size_by_age(SE.series_history(lines, LAYOUT, files=files), H.snapshot_dates(files))
 
 
+def _titles(spark, d, snapshot):
+    return R.catalogue_titles(SE.snapshot_lines(_t(spark, d, "landed_other_lines"), snapshot, LAYOUT.catalogue_file))
+
+
 def publish_labelled_report(spark: SparkSession, d: str) -> DataFrame:
     """The best-year report with catalogue titles, written as CSV beside the run's other reports."""
     zone = landing_zone(spark, d)
     snapshot, lines = RF.newest_series_lines(zone, LAYOUT)
-    catalogue = SE.snapshot_lines(_t(spark, d, "landed_other_lines"), snapshot, "pr.catalog")
-    report = R.labelled_report(R.report_best_year(SE.parse_time_series(lines)), R.catalogue_titles(catalogue))
+    report = R.labelled_report(R.report_best_year(SE.parse_time_series(lines)), _titles(spark, d, snapshot))
     targets = _refresh_targets(spark, "publish_labelled_report")
     S.write_csv_report(report, targets.reports_root, RUN_DAY, "report_labelled")
     return S.read_csv_report(spark, targets.reports_root, RUN_DAY, "report_labelled", S.LABELLED_SCHEMA)
@@ -566,3 +570,39 @@ def reconcile_sector_files(spark: SparkSession, d: str) -> DataFrame:
     """Sector files against the all-data file of their day; what disagrees is kept in a side table for review."""
     return RC.reconcile_sector_files(_t(spark, d, "landed_other_lines"), _t(spark, d, "landed_lines"),
                                      new_work_dir(spark, "sector_review"), LAYOUT)
+
+
+def industry_report(spark: SparkSession, d: str) -> DataFrame:
+    """Yearly averages by measure and industry, with totals, written as CSV beside the run's other reports."""
+    snapshot, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
+    report = TI.industry_report(SE.parse_time_series(lines), _titles(spark, d, snapshot))
+    targets = _refresh_targets(spark, "industry_report")
+    S.write_csv_report(report, targets.reports_root, RUN_DAY, "report_industries")
+    return S.read_csv_report(spark, targets.reports_root, RUN_DAY, "report_industries", S.INDUSTRY_SCHEMA)
+
+
+def rebase_index_series(spark: SparkSession, d: str, base_year: int = 2017) -> DataFrame:
+    """Every index series of the newest snapshot with one year as 100, so that they can be compared."""
+    snapshot, lines = RF.newest_series_lines(landing_zone(spark, d), LAYOUT)
+    return TI.rebase_index_series(SE.parse_time_series(lines), _titles(spark, d, snapshot), base_year)
+
+
+def catalogue_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Series whose title appears, vanishes or changes between consecutive catalogues, archived ones included."""
+    return TI.catalogue_changes(_t(spark, d, "archived_catalogs").union(_t(spark, d, "landed_other_lines")), LAYOUT)
+
+
+def value_outliers(spark: SparkSession, d: str, limit: float = 5) -> DataFrame:
+    """Values of the newest snapshot far from those of the surrounding years, for review before publication."""
+    return H.value_outliers(_obs(spark, d), limit)
+
+
+def population_structure_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Fields of the population document that appear, vanish or change type between consecutive snapshots."""
+    return POP.structure_changes(_t(spark, d, "population_docs"), LAYOUT)
+
+
+def overdue_snapshots(spark: SparkSession, d: str, first_day: dt.date = dt.date(2026, 3, 2)) -> DataFrame:
+    """Streaming alert: dataset-days whose data file had not landed with content when the day closed."""
+    out, ck = _stream_dirs(spark, "overdue_snapshots")
+    return ST.run_overdue_snapshots(spark, d, out, ck, first_day, LAYOUT)

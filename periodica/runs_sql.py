@@ -737,3 +737,72 @@ SELECT f.ingest_date, f.file_name, count(c.file_name) AS n_obs, count_if(has_val
        count_if(has_key AND NOT has_value) AS n_differs, count_if(NOT has_key) AS n_absent
 FROM files f LEFT JOIN checked c USING (ingest_date, file_name) GROUP BY ALL
 """
+
+_TRIM = r"e' \t\n\x0B\f\r'"
+
+CATALOGUE_CHANGES = f"""
+WITH lines AS (
+  SELECT TRY_CAST(replace(regexp_extract(source_path, 'ingest_dt=([0-9/]+)/', 1), '/', '-') AS DATE) AS d,
+         trim(split_part(value, chr(9), 1), {_TRIM}) AS series_id,
+         CASE WHEN strpos(value, chr(9)) > 0 THEN nullif(trim(substr(value, strpos(value, chr(9)) + 1), {_TRIM}), '') END AS title
+  FROM (FROM archived_catalogs UNION ALL FROM landed_other_lines)
+  WHERE regexp_full_match(source_path, 's3://(archive|landing)-example-test/landing/labour/pr/ingest_dt=[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/pr[.]catalog')
+), titles AS (
+  SELECT d, series_id, min(title) AS title FROM lines
+  WHERE d IS NOT NULL AND title IS NOT NULL AND series_id NOT IN ('', 'series_id') GROUP BY ALL
+), days AS (SELECT d, lag(d) OVER (ORDER BY d) AS p FROM (SELECT DISTINCT d FROM titles)),
+now AS (SELECT days.*, series_id, title FROM titles JOIN days USING (d) WHERE p IS NOT NULL),
+old AS (SELECT days.*, series_id, title FROM titles JOIN days ON titles.d = days.p)
+SELECT series_id, p AS prev_date, d AS ingest_date,
+       CASE WHEN old.title IS NULL THEN 'added' WHEN now.title IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       old.title AS prev_title, now.title AS series_title
+FROM now FULL JOIN old USING (d, p, series_id) WHERE now.title IS DISTINCT FROM old.title
+"""
+
+_TITLES = f"SELECT series_id, series_title AS title FROM ({PUBLISH_LABELLED_REPORT}) WHERE series_title IS NOT NULL"
+_KEY_MEANS = f"""
+SELECT series_id, period, year, avg(DISTINCT value) AS value FROM ({NEWEST_SERIES_OBSERVATIONS})
+WHERE year IS NOT NULL AND period IS NOT NULL AND value IS NOT NULL GROUP BY ALL
+"""
+
+INDUSTRY_REPORT = f"""
+WITH named AS (
+  SELECT series_id, nullif(trim(split_part(title, ',', 1), {_TRIM}), '') AS measure,
+         nullif(trim(split_part(title, ',', 2), {_TRIM}), '') AS industry, nullif(trim(split_part(title, ',', 3), {_TRIM}), '') AS unit
+  FROM ({_TITLES})
+)
+SELECT measure, unit, industry, year, grouping(industry) = 1 AS is_total, count(*) AS n_series, avg(value) AS mean_value
+FROM ({_KEY_MEANS}) JOIN named USING (series_id)
+WHERE period = 'Q05' AND measure IS NOT NULL AND industry IS NOT NULL AND unit IS NOT NULL
+GROUP BY GROUPING SETS ((measure, unit, industry, year), (measure, unit, year))
+"""
+
+REBASE_INDEX_SERIES = f"""
+WITH v AS ({_KEY_MEANS})
+SELECT v.*, b.value AS base_value, CASE WHEN b.value <> 0 THEN 100 * (v.value / b.value) END AS rebased_value
+FROM v LEFT JOIN v b ON b.series_id = v.series_id AND b.period = 'Q05' AND b.year = 2017
+WHERE v.series_id IN (SELECT series_id FROM ({_TITLES}) WHERE regexp_matches(title, '(^|,)[ \\t\\n\\x0B\\f\\r]*index', 'i'))
+"""
+
+VALUE_OUTLIERS = f"""
+WITH v AS ({_KEY_MEANS}),
+n AS (
+  SELECT a.series_id, a.period, a.year, a.value, list(b.value) AS near, median(b.value) AS mid
+  FROM v a JOIN v b ON b.series_id = a.series_id AND b.period = a.period AND b.year <> a.year AND abs(b.year::BIGINT - a.year) <= 5
+  GROUP BY ALL
+), s AS (SELECT *, list_aggregate(list_transform(near, lambda x: abs(x - mid)), 'median') AS spread FROM n WHERE len(near) >= 4)
+SELECT series_id, period, year, value, len(near) AS n_neighbours, mid AS local_median, spread AS local_spread
+FROM s WHERE round(abs(value - mid), 6) > round(5 * spread, 6)
+"""
+
+OVERDUE_SNAPSHOTS = f"""
+WITH closed AS (
+  SELECT unnest(range(DATE '2026-03-02', (SELECT max(last_modified)::DATE FROM landing_objects), INTERVAL 1 DAY))::DATE AS d
+), owed AS (SELECT * FROM closed, (VALUES ('labour/pr', 'pr.data.1.AllData'), ('population', 'population.json')) t(dataset, file)),
+found AS (
+  SELECT dataset, d, o.object_path AS path, o.object_path = prefix || file AND o.size_bytes > 0 AS arrived
+  FROM (SELECT *, '{_ROOT}landing/' || dataset || '/ingest_dt=' || strftime(d, '%Y/%m/%d') || '/' AS prefix FROM owed)
+  LEFT JOIN landing_objects o ON starts_with(o.object_path, prefix) AND o.last_modified::DATE <= d AND NOT ends_with(o.object_path, '/')
+)
+SELECT dataset, d AS ingest_date, count(path) AS n_objects FROM found GROUP BY ALL HAVING NOT coalesce(bool_or(arrived), false)
+"""

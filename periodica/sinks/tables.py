@@ -34,6 +34,8 @@ POPULATION_SCHEMA = "year int, population bigint"
 BEST_YEAR_SCHEMA = "series_id string, best_year int, summed_value_for_best_year double"
 LABELLED_SCHEMA = ("series_id string, series_title string, best_year int, summed_value_for_best_year double, "
                    "in_data boolean")
+INDUSTRY_SCHEMA = ("measure string, unit string, industry string, year int, is_total boolean, n_series bigint, "
+                   "mean_value double")
 JOINED_SCHEMA = "series_id string, period string, year int, value double, population bigint"
 LANDED_SCHEMA = "file_name string, key string, content binary, dataset string, ingest_date date"
 

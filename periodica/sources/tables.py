@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "landed_lines": "source_path string, value string",
     "landed_other_lines": "source_path string, value string",
+    "archived_catalogs": "source_path string, value string",
     "landing_objects": "object_path string, size_bytes bigint, last_modified timestamp, etag string",
     "listing_pages": "page_url string, fetched_at timestamp, http_status int, html string",
     "fetched_files": "fetch_id bigint, url string, fetched_at timestamp, http_status int, content binary",

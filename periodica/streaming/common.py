@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from periodica.functions.numbered import newest
 from periodica.sources.tables import SCHEMAS
 
 
@@ -49,19 +50,15 @@ def _fs(spark: SparkSession, root: str):
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Highest ``v=<n>`` folder under ``root`` (below ``before``) that holds a ``_SUCCESS`` marker."""
+    """The newest complete version under ``root``, or the one just before a batch; every batch publishes one."""
     fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return None
-    best = None
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and (before is None or int(name[2:]) < before):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                v = int(name[2:])
-                best = v if best is None or v > best else best
-    return best
+
+    def complete(version: int) -> bool:
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v={version}/_SUCCESS"))
+
+    if before is not None:
+        return before - 1 if before and complete(before - 1) else None
+    return newest(complete)
 
 
 def publish_version(df: DataFrame, root: str, batch_id: int) -> None:

@@ -9,6 +9,8 @@ restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodica.functions import paths as P
@@ -29,77 +31,84 @@ CANDIDATE_SCHEMA = ("file_name string, key string, content binary, fetched_at ti
 PUT_SCHEMA = "source_path string, status string, notes string, env string, updated_at timestamp"
 
 
-def _yearly_state(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Streaming sums per (snapshot, series, year) of dated series data-file lines."""
-    obs = SE.series_history(lines, layout)
-    return obs.groupBy("ingest_date", "series_id", "year").agg(
+SUMS_SCHEMA = "ingest_date date, series_id string, year int, year_sum double"
+PARTIAL_SCHEMA = SUMS_SCHEMA + ", n_rows bigint"
+FOLD_EVERY = 16  # batches
+
+
+def _partial_sums(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Sums per (snapshot, series, year) of one batch's lines of dated series data files."""
+    return SE.series_history(lines, layout).groupBy("ingest_date", "series_id", "year").agg(
         R.exact_sum("value").alias("year_sum"), F.count(F.lit(1)).alias("n_rows"))
 
 
-SUMS_SCHEMA = "ingest_date date, series_id string, year int, year_sum double"
-UPDATE_SCHEMA = "series_id string, year int, year_sum double, n_rows bigint, batch bigint, ingest_date date"
+class SumsLog:
+    """Running sums kept as each batch's own sums, which readers add up.
 
+    Before every sixteenth batch the sums so far are folded into one table, so
+    readers never add up more than that and sixteen batches, and the stream
+    itself keeps no state.  A replayed batch writes its folder again.
+    """
 
-def _log_updates(df: DataFrame, root: str, batch_id: int) -> None:
-    """Append one batch's changed groups, partitioned by snapshot date (a replay rewrites them)."""
-    (df.write.mode("overwrite").partitionBy("ingest_date")
-       .parquet(f"{root.rstrip('/')}/updates/batch={batch_id}"))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
+    def _read(self, folded: int | None, logged: int) -> DataFrame:
+        """The folded table, if there is one, and the batches logged in the given folder."""
+        log = C.read_appended(self.spark, f"{self.root}/log/{logged}", PARTIAL_SCHEMA)
+        if folded is not None:
+            log = log.unionByName(self.spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.root}/folded/v={folded}"))
+        return log.groupBy("ingest_date", "series_id", "year").agg(
+            R.exact_sum("year_sum").alias("year_sum"), F.sum("n_rows").alias("n_rows"))
 
-def current_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Current sums: per (snapshot, series, year) the row of the latest batch that changed it.
+    def add(self, sums: DataFrame, batch_id: int) -> None:
+        group, first = divmod(batch_id, FOLD_EVERY)
+        if group and not first:
+            C.publish_version(self._read(group - 2 if group > 1 else None, group - 1), f"{self.root}/folded", group - 1)
+        C.append_batch(sums, f"{self.root}/log/{group}", batch_id)
 
-    Each key has one row per batch in which it changed.
-    """
-    updates = C.read_appended(spark, f"{root.rstrip('/')}/updates", UPDATE_SCHEMA)
-    latest = updates.groupBy("ingest_date", "series_id", "year").agg(
-        F.max_by(F.struct("year_sum", "n_rows"), "batch").alias("_s"))
-    return latest.select("ingest_date", "series_id", "year", "_s.year_sum", "_s.n_rows")
+    def current(self) -> DataFrame:
+        folded = C.latest_version(self.spark, f"{self.root}/folded")
+        return self._read(folded, 0 if folded is None else folded + 1)
 
 
 def run_yearly_sum(spark: SparkSession, source: str, out: str, checkpoint: str,
                    layout: Layout = DEFAULT_LAYOUT, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running sums per snapshot, series and year over all arriving series lines.
-
-    The aggregation runs in update mode: the state store keeps the sums, each
-    batch appends only the groups it changed, and readers take each group's
-    latest row, so per-batch output grows with the new lines, not the state.
-    """
-    lines = C.stream_table(spark, source, "landed_lines", max_files_per_trigger)
-    q = (_yearly_state(lines, layout).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: _log_updates(df, out, bid))
+    """Running sums per snapshot, series and year over all arriving series lines."""
+    lines, log = C.stream_table(spark, source, "landed_lines", max_files_per_trigger), SumsLog(spark, out)
+    q = (lines.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda df, bid: log.add(_partial_sums(df, layout), bid))
          .trigger(availableNow=True).start())
     C.run_available(q)
-    return current_sums(spark, out)
+    return log.current()
 
 
 def run_refresh_best_year(spark: SparkSession, source: str, out: str, checkpoint: str,
                           layout: Layout = DEFAULT_LAYOUT,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the best-year report of the newest series snapshot current as lines arrive.
+    """Keep the best-year report of the newest snapshot current as lines arrive.
 
-    Each batch puts the sums it changed over those of the batch before and keeps
-    the newest snapshot's only, so its cost follows that snapshot's size, not the
-    history's.  The report made from them is published as a new version.
+    Each batch adds its sums to those of the batch before.  Only the newest
+    snapshot's are kept and lines of older ones are skipped, so the cost of a batch
+    follows that snapshot's size, not the history's.  The report made from them is
+    published as a new version.
     """
     lines = C.stream_table(spark, source, "landed_lines", max_files_per_trigger)
     root = out.rstrip("/")
 
-    def publish(changed: DataFrame, bid: int) -> None:
+    def publish(batch: DataFrame, bid: int) -> None:
         before = C.read_latest(spark, f"{root}/sums", SUMS_SCHEMA, before=bid)
-        both = (before.withColumn("batch", F.lit(0))
-                .unionByName(changed.select(*before.columns).withColumn("batch", F.lit(1))))
+        known = before.select("ingest_date").first()
+        if known:
+            batch = batch.where(P.ingest_date("source_path") >= F.lit(known.ingest_date))
+        both = before.unionByName(_partial_sums(batch, layout).drop("n_rows"))
         newest = both.agg(F.max("ingest_date").alias("ingest_date"))
         sums = (both.join(F.broadcast(newest), "ingest_date").groupBy("ingest_date", "series_id", "year")
-                .agg(F.max_by(F.struct("year_sum"), "batch").alias("_s"))
-                .select("ingest_date", "series_id", "year", "_s.year_sum"))
+                .agg(R.exact_sum("year_sum").alias("year_sum")))
         C.publish_version(sums, f"{root}/sums", bid)
-        kept = spark.read.schema(SUMS_SCHEMA).parquet(f"{root}/sums/v={bid}")
-        C.publish_version(R.best_of_yearly_sums(kept), f"{root}/report", bid)
+        C.publish_version(R.best_of_yearly_sums(C.read_latest(spark, f"{root}/sums", SUMS_SCHEMA)), f"{root}/report", bid)
 
-    q = (_yearly_state(lines, layout).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint).foreachBatch(publish)
+    q = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
          .trigger(availableNow=True).start())
     C.run_available(q)
     return C.read_latest(spark, f"{root}/report", BEST_SCHEMA)
@@ -195,7 +204,7 @@ def run_land_files(spark: SparkSession, source: str, out: str, checkpoint: str,
         keys = ["dataset", "ingest_date", "file_name"]
         won = (ok.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
                .select(*keys, "_w.fetched_at", "_w.fetch_id")
-               .join(df.select("fetch_id", "content"), "fetch_id"))
+               .join(L.payloads(df, [layout.series_url, layout.population_url]), "fetch_id"))
         batch = won.select(*keys, L.landing_key(*keys).alias("key"), "content", "fetched_at", "fetch_id")
         # Only the (dataset, day) partitions this batch touches are read back.
         days = [(r["dataset"], r["ingest_date"]) for r in batch.select("dataset", "ingest_date").distinct().collect()]
@@ -229,3 +238,50 @@ def landed_view(candidates: DataFrame) -> DataFrame:
     won = candidates.groupBy(*keys).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w")) \
                     .select(*keys, F.col("_w.fetch_id").alias("fetch_id"))
     return won.join(candidates.drop(*keys), "fetch_id")
+
+
+OVERDUE_SCHEMA = "dataset string, ingest_date date, n_objects bigint"
+OPEN_DAYS_SCHEMA = "dataset string, ingest_date date, n_objects bigint, arrived boolean"
+
+
+def run_overdue_snapshots(spark: SparkSession, source: str, out: str, checkpoint: str, first_day: dt.date,
+                          layout: Layout = DEFAULT_LAYOUT, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Report each dataset-day whose data file had not landed with content when the day closed.
+
+    Objects arrive in order of their days, so a UTC day closes when an object of a
+    later one arrives; days without any object close too.  Between batches only the
+    counts of days still open are kept, with the date up to which days are closed.
+    """
+    objects = C.stream_table(spark, source, "landing_objects", max_files_per_trigger)
+    root = out.rstrip("/")
+    datasets = spark.createDataFrame([(name, f"{layout.dataset_uri(name)}ingest_dt=", layout.required_file(name))
+                                      for name in layout.datasets], "dataset string, folder string, file string")
+
+    def close_days(batch: DataFrame, bid: int) -> None:
+        closed = C.read_latest(spark, f"{root}/closed", "day date", before=bid).first()
+        closed = closed.day if closed else first_day - dt.timedelta(days=1)
+        last = batch.agg(F.max(P.utc_date("last_modified")).alias("day")).first().day
+        until = max(closed, last - dt.timedelta(days=1)) if last else closed
+        below = F.expr("substr(object_path, length(folder) + 1)")
+        landed = (batch.join(F.broadcast(datasets), F.expr("startswith(object_path, folder) AND NOT endswith(object_path, '/')"))
+                  .where(below.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
+                  .select("dataset", F.try_to_date(F.substring(below, 1, 10), "yyyy/MM/dd").alias("ingest_date"),
+                          P.utc_date("last_modified").alias("landed"),
+                          ((F.substring(below, 12, 1 << 20) == F.col("file")) & (F.col("size_bytes") > 0)).alias("arrived"))
+                  .where((F.col("landed") <= F.col("ingest_date")) & (F.col("ingest_date") > F.lit(closed)))
+                  .groupBy("dataset", "ingest_date").agg(F.count(F.lit(1)).alias("n_objects"), F.max("arrived").alias("arrived")))
+        days = (landed.unionByName(C.read_latest(spark, f"{root}/open", OPEN_DAYS_SCHEMA, before=bid))
+                .groupBy("dataset", "ingest_date").agg(F.sum("n_objects").alias("n_objects"), F.max("arrived").alias("arrived")).cache())
+        owed = spark.createDataFrame([(name, closed + dt.timedelta(days=after)) for name in layout.datasets
+                                      for after in range(1, (until - closed).days + 1)], "dataset string, ingest_date date")
+        overdue = (owed.join(days, ["dataset", "ingest_date"], "left").where(~F.coalesce("arrived", F.lit(False)))
+                   .select("dataset", "ingest_date", F.coalesce("n_objects", F.lit(0)).alias("n_objects")))
+        C.append_batch(overdue, f"{root}/overdue", bid)
+        C.publish_version(days.where(F.col("ingest_date") > F.lit(until)), f"{root}/open", bid)
+        C.publish_version(spark.createDataFrame([(until,)], "day date"), f"{root}/closed", bid)
+        days.unpersist()
+
+    q = (objects.writeStream.option("checkpointLocation", checkpoint).foreachBatch(close_days)
+         .trigger(availableNow=True).start())
+    C.run_available(q)
+    return C.read_appended(spark, f"{root}/overdue", OVERDUE_SCHEMA)

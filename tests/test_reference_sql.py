@@ -11,7 +11,7 @@ from periodica import runs
 from periodica import runs_sql as SQL
 
 TABLES = ["landed_lines", "landing_objects", "listing_pages", "fetched_files", "manifest_log", "population_docs",
-          "landed_other_lines"]
+          "landed_other_lines", "archived_catalogs"]
 
 PAIRS = [
     ("series_history", SQL.SERIES_HISTORY_ROWS),
@@ -82,6 +82,11 @@ PAIRS = [
     ("publish_labelled_report", SQL.PUBLISH_LABELLED_REPORT),
     ("series_versions", SQL.SERIES_VERSIONS),
     ("reconcile_sector_files", SQL.RECONCILE_SECTOR_FILES),
+    ("catalogue_changes", SQL.CATALOGUE_CHANGES),
+    ("industry_report", SQL.INDUSTRY_REPORT),
+    ("rebase_index_series", SQL.REBASE_INDEX_SERIES),
+    ("value_outliers", SQL.VALUE_OUTLIERS),
+    ("overdue_snapshots", SQL.OVERDUE_SNAPSHOTS),
 ]
 
 
@@ -129,7 +134,7 @@ def test_revision_sizes_match_reference_sql(spark, sf001, duck):
     assert all(row == pytest.approx(want, abs=1e-9) for row, want in zip(got, expected))
 
 
-ODD_SUBSET = ["series_versions", "reconcile_sector_files", "footnote_flags", "year_over_year_growth", "publish_labelled_report",
+ODD_SUBSET = ["catalogue_changes", "industry_report", "rebase_index_series", "value_outliers", "overdue_snapshots", "series_versions", "reconcile_sector_files", "footnote_flags", "year_over_year_growth", "publish_labelled_report",
               "parse_time_series", "line_quarantine", "report_best_year", "report_joined", "series_summary",
               "duplicate_observations", "parse_ingest_date", "latest_snapshot", "parse_population_envelope",
               "parse_population_flat", "population_rejects", "manifest_upsert", "manifest_state_by_day",

@@ -4,8 +4,10 @@ The source table is cut into shuffled slices that arrive in two waves; the
 second wave is read by a restarted query on the same checkpoint.
 """
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -91,3 +93,41 @@ def test_land_files_stream(spark, sf0001, scratch):
     run = lambda s, src, out, ck: ST.run_land_files(s, src, out, ck, LAYOUT, max_files_per_trigger=1)
     got = _two_waves(run, spark, sf0001, "fetched_files", scratch, n=4)
     _same(got, L.land_files(read_table(spark, sf0001, "fetched_files"), LAYOUT))
+
+
+def test_sums_stay_right_when_batches_are_folded_and_replayed(spark, scratch):
+    log = ST.SumsLog(spark, scratch)
+    day = dt.date(2026, 3, 2)
+
+    def sums(batch):
+        return spark.createDataFrame([(day, "A", 2020, 0.1, 1), (day, "B", batch % 3, None, 2)], ST.PARTIAL_SCHEMA)
+
+    for batch in range(35):
+        log.add(sums(batch), batch)
+        if batch in (0, 15, 16, 32):
+            log.add(sums(batch), batch)
+    rows = {(row.series_id, row.year): (row.year_sum, row.n_rows) for row in log.current().collect()}
+    assert rows == {("A", 2020): (3.5, 35), ("B", 0): (None, 24), ("B", 1): (None, 24), ("B", 2): (None, 22)}
+    read = {path.split(scratch)[1].split("/part-")[0] for path in log.current().inputFiles()}
+    assert read == {"/folded/v=1", "/log/2/batch=32", "/log/2/batch=33", "/log/2/batch=34"}
+
+
+@pytest.mark.parametrize("objects_a_batch", [1, 3, 100])
+def test_overdue_snapshots_close_day_by_day(spark, scratch, objects_a_batch):
+    """Made-up landing: a file in time, one a day late, an empty one, days without any object, and a restart."""
+    root = LAYOUT.root + "landing/"
+    rows = [("labour/pr/ingest_dt=2026/03/02/pr.data.1.AllData", 5, 2), ("labour/pr/ingest_dt=2026/03/02/pr.txt", 5, 2),
+            ("population/ingest_dt=2026/03/02/", 0, 2), ("population/ingest_dt=2026/03/02/x/population.json", 5, 2),
+            ("population/ingest_dt=2026/03/02/population.json", 5, 3), ("labour/pr/ingest_dt=2026/03/03/pr.data.1.AllData", 0, 3),
+            ("labour/pr/ingest_dt=2026/03/06/pr.data.1.AllData", 9, 3), ("labour/pr/ingest_dt=2026/13/06/pr.txt", 9, 3),
+            ("population/ingest_dt=2026/03/06/population.json", 9, 6), ("other/ingest_dt=2026/03/07/x", 9, 7)]
+    os.makedirs(f"{scratch}/in")
+    for half in (rows[:6], rows[6:]):
+        for at in range(0, len(half), objects_a_batch):
+            some = [(root + path, size, dt.datetime(2026, 3, day, 23, 59, tzinfo=dt.timezone.utc), "e") for path, size, day in half[at:at + objects_a_batch]]
+            table = pa.table(list(zip(*some)), names=["object_path", "size_bytes", "last_modified", "etag"])
+            pq.write_table(table, f"{scratch}/in/landing_objects-{half[0][2]}-{at}.parquet")
+        found = ST.run_overdue_snapshots(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", dt.date(2026, 3, 1), LAYOUT, 1)
+    assert sorted((row.ingest_date.day, row.dataset, row.n_objects) for row in found.collect()) == [
+        (1, "labour/pr", 0), (1, "population", 0), (2, "population", 1), (3, "labour/pr", 1), (3, "population", 0),
+        (4, "labour/pr", 0), (4, "population", 0), (5, "labour/pr", 0), (5, "population", 0)]
