@@ -1,7 +1,8 @@
 """WARC archives that store each payload once: repeated captures become revisit records.
 
-Headers are grouped by payload digest, every repeated payload is resolved to one
-original response, and fresh records are written.  Payloads are UTF-8 text and a
+Headers (ids, sizes and digests) are grouped by payload digest, every repeated
+payload is resolved to one original response, and fresh records are written; the
+payloads stay where they are read unless very many of them repeat.  Payloads are UTF-8 text and a
 WARC record ends with two line ends, so Spark's text writer, with that line end,
 writes the archives to any storage it knows.  They are read back record by
 record, by the lengths their headers state.
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodica.llm.batches import joinable
+from periodica.operators.joins import broadcast_if_bounded
 
 END = "\r\n"
 RECORD_END = END * 2
@@ -42,8 +44,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 1000, id_col: str = "pag
     captures = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
                             F.octet_length(payload).cast("bigint").alias("bytes"), F.sha1(payload.cast("binary")).alias("digest"))
     originals = (captures.filter(F.col("bytes") >= min_bytes).groupBy("digest")
-                 .agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return (captures.join(joinable(originals), "digest", "left")
+                 .agg(F.max("id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint())
+    return (captures.join(broadcast_if_bounded(joinable(originals), max_rows=500_000), "digest", "left")
             .withColumn("original", F.when(F.col("id") != F.col("first"), F.col("first"))).drop("first"))
 
 
@@ -74,8 +76,13 @@ def record_text(date: str | None = None) -> Column:
         F.lit(RECORD_END), http, F.when(revisit, "").otherwise(F.col("payload")))
 
 
-def write_archives(captures: DataFrame, path: str, records_per_file: int = 1000) -> None:
-    """Write resolved captures as gzip-compressed WARC files below ``path``, a folder that must not exist yet."""
+def write_archives(captures: DataFrame, path: str, records_per_file: int = 1000, bytes_per_file: int = 512 << 20) -> None:
+    """Write resolved captures as gzip-compressed WARC files below ``path``, a folder that must not exist yet.
+
+    A file takes fewer records if they are so large that it might pass ``bytes_per_file``.
+    """
+    largest = captures.agg(F.max("bytes")).first()[0] or 0
+    records_per_file = max(1, min(records_per_file, bytes_per_file // max(largest, 1)))
     (captures.select(record_text().alias("value")).write.option("lineSep", RECORD_END)
      .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
 

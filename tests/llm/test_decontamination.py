@@ -1,3 +1,6 @@
+import random
+import re
+
 from periodica.llm import decontamination
 from periodica.llm.decontamination import drop_contaminated, report_contamination
 
@@ -26,3 +29,28 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, benchmark(spark)).columns == odd_docs.columns
     assert report_contamination(no_docs, benchmark(spark)).count() == 0
     assert report_contamination(odd_docs, benchmark(spark).limit(0)).count() == 8
+
+
+def test_random_texts_equal_brute_force(spark):
+    """Made-up texts of few words, so that windows recur in many places and items."""
+    rng = random.Random(2)
+
+    def text(most):
+        return "".join(rng.choice(["a", "B", "é", "c3"]) + rng.choice([" ", ", ", "-", "\n"]) for _ in range(rng.randint(0, most)))
+
+    items, docs = [(at % 25, text(9)) for at in range(30)], [(at, text(60)) for at in range(80)]
+    expected = {}
+    for doc_id, body in docs:
+        words, hit, found = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", body.lower()), set(), set()
+        for item_id, item in items:
+            wanted = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", item.lower())
+            for start in range(max(1, len(wanted) - 3)):
+                window = wanted[start:start + 4]
+                for at in range(len(words) - len(window) + 1) if window else ():
+                    if words[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(str(item_id))
+        expected[doc_id] = (len(words), len(hit), sorted(found))
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    rows = report_contamination(*tables, window=4).collect()
+    assert {row.doc_id: (row.n_words, row.n_hit, row["items"]) for row in rows} == expected

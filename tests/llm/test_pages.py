@@ -7,7 +7,7 @@ import pytest
 
 from periodica.llm.html_text import extract_text, host_templates, main_text
 from periodica.llm.url_filter import DomainRule, judge_urls
-from periodica.llm.warc import archive_pages
+from periodica.llm.warc import archive_pages, read_archives, resolve_revisits, write_archives
 
 PAGES = "page_id long, url string, html string, text string, host string"
 
@@ -107,3 +107,14 @@ def test_terms_count_in_the_whole_url(spark):
     pages = spark.createDataFrame([(i, url, None, None, None) for i, url in enumerate(cases)], PAGES)
     found = judge_urls(pages, ()).orderBy("page_id").collect()
     assert [(row.strict_terms, row.soft_terms, row.verdict) for row in found] == list(cases.values())
+
+
+def test_archives_of_large_pages_are_split(spark, scratch):
+    """Made-up pages of two megabytes each, one of them twice."""
+    large = [f"{at} " * 700_000 for at in range(3)]
+    pages = spark.createDataFrame([(at, "http://a/", html, None, None) for at, html in enumerate([*large, large[0]])], PAGES).coalesce(1)
+    captures = resolve_revisits(pages)
+    write_archives(captures, f"{scratch}/warc", bytes_per_file=3 << 20)
+    assert len(list(Path(scratch, "warc").glob("*.gz"))) == 2
+    found = {row.record_id: (row.record_type, row.refers_to, row.payload_bytes) for row in read_archives(spark, f"{scratch}/warc").collect()}
+    assert found == {"0": ("revisit", "3", 1_400_000), **{str(at): ("response", None, 1_400_000) for at in (1, 2, 3)}}
