@@ -28,6 +28,7 @@ from periodica.operators import snapshots as SN
 from periodica.operators import titles as TI
 from periodica.plans import daily as D
 from periodica.plans import ingest as I
+from periodica.plans import mirror as MI
 from periodica.plans import notebook as NB
 from periodica.plans import refresh as RF
 from periodica.session import new_work_dir
@@ -606,3 +607,10 @@ def overdue_snapshots(spark: SparkSession, d: str, first_day: dt.date = dt.date(
     """Streaming alert: dataset-days whose data file had not landed with content when the day closed."""
     out, ck = _stream_dirs(spark, "overdue_snapshots")
     return ST.run_overdue_snapshots(spark, d, out, ck, first_day, LAYOUT)
+
+
+def sync_source_mirror(spark: SparkSession, d: str) -> DataFrame:
+    """Keeps one current copy of every source file and reports what the run day's fetches changed."""
+    lines = _t(spark, d, "landed_lines").union(_t(spark, d, "landed_other_lines"))
+    return MI.sync_source_mirror(spark, _t(spark, d, "listing_pages"), _t(spark, d, "fetched_files"), lines,
+                                 new_work_dir(spark, "source_mirror"), RUN_DAY, LAYOUT)
