@@ -17,19 +17,21 @@ def list_objects(spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT
     """The object listing of every file under ``root``, empty ones included; the etag is not known here.
 
     Paths are given as the landing zone names them (``layout.root`` and the key),
-    whatever form the location has.  A folder of ``part-`` files, as several tasks
-    write a large file, is one object.  One small row per file passes the driver.
+    whatever form the location has.  A folder that holds only ``part-`` files,
+    as several tasks write a large file, is one object.  One small row per file passes the driver.
     """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     base = fs.getFileStatus(path).getPath().toUri().getPath().rstrip("/") + "/"
-    files, rows = fs.listFiles(path, True), []
+    files, found = fs.listFiles(path, True), []
     while files.hasNext():
         file = files.next()
-        name = file.getPath().toUri().getPath().removeprefix(base)
-        folder, _, last = name.rpartition("/")
-        name = folder if folder and last.startswith("part-") else name
-        rows.append((layout.root + name, file.getLen(), file.getModificationTime()))
+        folder, _, name = file.getPath().toUri().getPath().removeprefix(base).rpartition("/")
+        found.append((folder, name, file.getLen(), file.getModificationTime()))
+    # Names that start with _ or . are markers of the tasks that wrote the parts.
+    mixed = {folder for folder, name, *_ in found if not name.startswith(("part-", "_", "."))} | {""}
+    rows = [(layout.root + (folder if name.startswith("part-") and folder not in mixed else f"{folder}/{name}".lstrip("/")), *rest)
+            for folder, name, *rest in found]
     listed = (spark.createDataFrame(rows, "object_path string, size_bytes bigint, modified bigint")
               .groupBy("object_path").agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified").alias("modified")))
     return listed.select("object_path", "size_bytes", F.timestamp_millis("modified").alias("last_modified"),

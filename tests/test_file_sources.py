@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from periodica.layout import DEFAULT_LAYOUT as LAYOUT
 from periodica.plans.refresh import RefreshTargets, refresh_reports
 from periodica.sinks.tables import JOINED_SCHEMA, read_csv_report
 from periodica.sources import files
@@ -39,3 +40,13 @@ def test_any_form_of_location_gives_the_same_zone(spark, scratch):
         refresh_reports(spark, files.landing_folder(spark, root), targets, dt.date(2026, 3, 12))
         joined = read_csv_report(spark, targets.reports_root, dt.date(2026, 3, 12), "report_joined", JOINED_SCHEMA)
         assert [tuple(row) for row in joined.collect()] == [("A", "Q01", 2019, 1.0, 7)]
+
+
+def test_only_folders_of_parts_are_one_object(spark, scratch):
+    """Made-up folders: one written by two tasks, and one where a landed file happens to be named like a part."""
+    for name in ("a/large/part-00000", "a/large/part-00001", "a/large/_SUCCESS", "b/part-time.txt", "b/other.txt", "part-top"):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write("x")
+    found = {row.object_path.removeprefix(LAYOUT.root): row.size_bytes for row in files.list_objects(spark, scratch).collect()}
+    assert found == {"a/large": 2, "a/large/_SUCCESS": 1, "b/part-time.txt": 1, "b/other.txt": 1, "part-top": 1}
