@@ -207,10 +207,15 @@ def snapshot_changes(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
             .where(~F.col(f"prev_{value}").eqNullSafe(F.col(value))))
 
 
+def _let(value: "F.Column", use) -> "F.Column":
+    """``use(value)``, with the value computed once per row however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _median(values: "F.Column") -> "F.Column":
     """The exact median of an array without nulls; of an even number, the mean of the middle two."""
-    ordered, size = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+    return _let(F.sort_array(values), lambda ordered: (
+        F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int")) + F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))) / 2)
 
 
 def value_outliers(obs: DataFrame, limit: float = 5, years: int = 5, least: int = 4) -> DataFrame:
@@ -222,10 +227,15 @@ def value_outliers(obs: DataFrame, limit: float = 5, years: int = 5, least: int
     key = ["series_id", "period", "year"]
     values = distinct_value_means(obs.where(F.col("year").isNotNull() & F.col("period").isNotNull()), *key)
     around = Window.partitionBy("series_id", "period").orderBy(F.col("year").cast("bigint")).rangeBetween(-years, years)
-    near = F.filter("_around", lambda other: other["year"] != F.col("year"))
-    return (values.withColumn("_around", F.collect_list(F.struct("year", "value")).over(around))
-            .withColumn("_near", F.transform(near, lambda other: other["value"])).where(F.size("_near") >= least)
-            .withColumn("local_median", _median(F.col("_near")))
-            .withColumn("local_spread", _median(F.transform("_near", lambda value: F.abs(value - F.col("local_median")))))
-            .where(F.round(F.abs(F.col("value") - F.col("local_median")), 6) > F.round(F.lit(float(limit)) * F.col("local_spread"), 6))
-            .select(*key, "value", F.size("_near").cast("bigint").alias("n_neighbours"), "local_median", "local_spread"))
+
+    def judge(near: "F.Column") -> "F.Column":
+        return _let(_median(near), lambda median: _let(
+            _median(F.transform(near, lambda other: F.abs(other - median))), lambda spread: F.when(
+                (F.size(near) >= least) & (F.round(F.abs(F.col("value") - median), 6) > F.round(F.lit(float(limit)) * spread, 6)),
+                F.struct(F.size(near).cast("bigint").alias("n_neighbours"), median.alias("local_median"), spread.alias("local_spread")))))
+
+    with_others = values.withColumn("_around", F.collect_list(F.struct("year", "value")).over(around))
+    near = F.transform(F.filter("_around", lambda other: other["year"] != F.col("year")), lambda other: other["value"])
+    # An array of one or no finding: exploding it keeps the outliers without judging twice.
+    return (with_others.select(*key, "value", F.explode(F.array_compact(F.array(_let(near, judge)))).alias("found"))
+            .select(*key, "value", "found.*"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from periodica.functions import paths as P
@@ -101,11 +102,12 @@ def run_refresh_best_year(spark: SparkSession, source: str, out: str, checkpoint
         known = before.select("ingest_date").first()
         if known:
             batch = batch.where(P.ingest_date("source_path") >= F.lit(known.ingest_date))
-        both = before.unionByName(_partial_sums(batch, layout).drop("n_rows"))
+        both = before.unionByName(_partial_sums(batch, layout).drop("n_rows")).persist(StorageLevel.DISK_ONLY)
         newest = both.agg(F.max("ingest_date").alias("ingest_date"))
         sums = (both.join(F.broadcast(newest), "ingest_date").groupBy("ingest_date", "series_id", "year")
                 .agg(R.exact_sum("year_sum").alias("year_sum")))
         C.publish_version(sums, f"{root}/sums", bid)
+        both.unpersist()
         C.publish_version(R.best_of_yearly_sums(C.read_latest(spark, f"{root}/sums", SUMS_SCHEMA)), f"{root}/report", bid)
 
     q = (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
