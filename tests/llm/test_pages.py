@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 import time
 from pathlib import Path
 
@@ -118,3 +119,26 @@ def test_archives_of_large_pages_are_split(spark, scratch):
     assert len(list(Path(scratch, "warc").glob("*.gz"))) == 2
     found = {row.record_id: (row.record_type, row.refers_to, row.payload_bytes) for row in read_archives(spark, f"{scratch}/warc").collect()}
     assert found == {"0": ("revisit", "3", 1_400_000), **{str(at): ("response", None, 1_400_000) for at in (1, 2, 3)}}
+
+
+def test_random_urls_equal_brute_force(spark):
+    """Made-up URLs around a few rules, parsed character by character."""
+    rng = random.Random(6)
+    rules = (DomainRule("block", "net", "/"), DomainRule("allow", "example.net", "/en/"), DomainRule("block", "example.com", "/de/"),
+             DomainRule("allow", "org", "/fr/"), DomainRule("block", "a.org", "/"))
+    pieces = ["://", "/", "?", "#", ".", "example", "Example", "net", "NET", "com", "org", "a", "en/", "de/", "fr/", "\n"]
+    urls = [rng.choice(["", "http", "x"]) + rng.choice(["://", "://", "://", ""]) + "".join(rng.choice(pieces) for _ in range(rng.randint(0, 8)))
+            for _ in range(3000)]
+
+    def judge(url):
+        _, found, rest = url.partition("://")
+        end = min([at for at in map(rest.find, "/?#") if at >= 0], default=len(rest)) if found else 0
+        host = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in rest[:end])
+        path = rest[end:].split("?")[0].split("#")[0] if found else ""
+        fits = [rule for rule in rules if path.startswith(rule.path) and ("." + host).endswith("." + rule.host)]
+        best = max(fits, key=lambda rule: len(rule.name), default=None)
+        return host, path, best and best.name, best.verdict if best else "allow"
+
+    pages = spark.createDataFrame([(at, url, None, None, None) for at, url in enumerate(urls)], PAGES)
+    found = judge_urls(pages, rules).orderBy("page_id").collect()
+    assert [(row.host, row.path, row.rule, row.verdict) for row in found] == list(map(judge, urls))
