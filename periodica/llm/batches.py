@@ -18,6 +18,14 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` is called so."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
     """The values of a binary column in runs of about ``max_bytes``; never an empty run."""
     run, held = [], 0

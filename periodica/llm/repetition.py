@@ -37,6 +37,8 @@ class QualityLimits:
 
     ``max_covered_percent`` lies between a short text that repeats its headline
     (about 20) and a long one with a block pasted at three places (about 30).
+    A single repeat is too long above ``max_longest_repeat`` words, or in a long
+    text, such as a book that quotes a page twice, above ``max_longest_percent`` of it.
     """
 
     min_words: int = 50
@@ -44,6 +46,7 @@ class QualityLimits:
     min_repeat: int = 10
     max_covered_percent: int = 25
     max_longest_repeat: int = 100
+    max_longest_percent: int = 5
 
 
 def suffix_ranks(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
@@ -58,7 +61,8 @@ def suffix_ranks(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     order = np.argsort(tokens, kind="stable")
     starts = np.flatnonzero(np.diff(tokens[order], prepend=-1))
     sizes = np.diff(starts, append=n)
-    rank = np.empty(n, np.int64)
+    # Every level is kept, so ranks take four bytes where they fit.
+    rank = np.empty(n, np.int32 if n < 1 << 31 else np.int64)
     rank[order] = np.repeat(starts, sizes)
     levels = [rank]
     tied = order[np.repeat(sizes > 1, sizes)]
@@ -68,7 +72,7 @@ def suffix_ranks(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         inside = after < ends[tied]
         second = np.zeros(len(tied), np.int64)
         second[inside] = rank[after[inside]] + 1
-        key = rank[tied] * (n + 1) + second
+        key = rank[tied].astype(np.int64) * (n + 1) + second
         by_key = np.argsort(key, kind="stable")
         key, tied = key[by_key], tied[by_key]
         first = rank[tied]
@@ -184,7 +188,8 @@ def base_failed(stats: Column, limits: QualityLimits) -> Column:
 def repeats_too_much(stats: Column, limits: QualityLimits) -> Column:
     """Repeated passages cover too much of the text, or one of them is too long."""
     return ((stats["covered_words"] * 100 > stats["n_words"] * limits.max_covered_percent)
-            | (stats["longest_repeat"] > limits.max_longest_repeat))
+            | ((stats["longest_repeat"] > limits.max_longest_repeat)
+               & (stats["longest_repeat"] * 100 > stats["n_words"] * limits.max_longest_percent)))
 
 
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits(),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from periodica.llm.batches import joinable, slices, utf8
+from periodica.llm.batches import joinable, slices, unused_name, utf8
 from periodica.llm.components import connected_components
 
 BITS = 64
@@ -197,7 +197,8 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows are told apart by id and text, so different texts stay even where they
     share an id or have none; a row without an id stays only if its group has no other.
     """
+    key = unused_name(docs, "row")
     row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    groups = near_duplicate_groups(docs.select(row.alias("_row"), text_col), id_col="_row", text_col=text_col, **options)
-    kept = groups.select(F.col("component_id").alias("_row")).distinct()
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    groups = near_duplicate_groups(docs.select(row.alias(key), text_col), id_col=key, text_col=text_col, **options)
+    kept = groups.select(F.col("component_id").alias(key)).distinct()
+    return docs.withColumn(key, row).join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

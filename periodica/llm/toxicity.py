@@ -12,7 +12,9 @@ every text is scored whole.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +42,14 @@ IDENTITY_TERMS = (
 
 @dataclass(frozen=True)
 class FitOptions:
-    """How the model is fitted; ``max_rows`` bounds the sample of labelled rows."""
+    """How the model is fitted.
+
+    ``max_rows`` bounds the sample of labelled rows, ``max_swaps`` the sentences
+    of each that are paired with a swapped copy.
+    """
 
     max_rows: int = 10_000
+    max_swaps: int = 20
     max_features: int = 512
     min_texts: int = 3
     min_evidence: float = 20.0
@@ -78,14 +85,12 @@ def swapped(sentence: str, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS)
     return changed if changed != lower else None
 
 
-def swap_differences(text: str) -> list[tuple[set[str], set[str]]]:
+def swap_differences(text: str) -> Iterator[tuple[set[str], set[str]]]:
     """For every sentence naming a group: features that only it has, and those only its swapped copy has."""
-    pairs = []
     for sentence in SENTENCE_END.split(text):
         if (other := swapped(sentence)) is not None:
             mine, its = features(sentence), features(other)
-            pairs.append((mine - its, its - mine))
-    return pairs
+            yield mine - its, its - mine
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -144,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, options: FitOptions = FitOptions(),
             for data, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
                 text = data.decode("utf-8", "replace")
                 rows.append((toxic, at(features(text)), []))
-                rows += [(None, at(mine), at(its)) for mine, its in swap_differences(text)]
+                rows += [(None, at(mine), at(its)) for mine, its in islice(swap_differences(text), options.max_swaps)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in
                  zip(zip(*rows), (pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())), strict=True)],

@@ -1,8 +1,11 @@
 import random
 import re
 
+import numpy as np
+import pytest
+
 from periodica.llm import decontamination
-from periodica.llm.decontamination import drop_contaminated, report_contamination
+from periodica.llm.decontamination import drop_contaminated, index_windows, report_contamination, search_texts
 
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
 
@@ -31,8 +34,32 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert report_contamination(odd_docs, benchmark(spark).limit(0)).count() == 8
 
 
-def test_random_texts_equal_brute_force(spark):
+def test_passages_that_items_share_are_filed_once():
+    """Made-up items that all quote one passage, some of them twice."""
+    items = [(str(at), f"start{at} {ITEM} end{at} {ITEM if at % 2 else ''}".encode()) for at in range(50)]
+    index = index_windows(items, {}, 12)
+    shared = [at for at, n in enumerate(np.diff(index.windows[12].bounds)) if n > 1]
+    assert len(shared) == 1
+    n_words, spans, found = search_texts([f"x {ITEM} y".encode()], index)[0]
+    assert (n_words, spans, found) == (14, [(1, 13)], {str(at) for at in range(50)})
+
+
+def test_equal_signatures_are_told_apart_by_their_words(monkeypatch):
+    monkeypatch.setattr(decontamination, "SPREAD", np.uint64(0))
+    index = index_windows([("a", b"rare one two"), ("b", b"rare two one"), ("c", b"rare one two")], {b"one": 5, b"two": 5}, 3)
+    found = search_texts([b"rare two one", b"so rare one two", b"rare one", b""], index)
+    assert [items for _, _, items in found] == [{"b"}, {"a", "c"}, set(), set()]
+
+
+def test_columns_named_like_results_stay(spark):
+    docs = spark.createDataFrame([(1, ITEM, "kept"), (2, "clean", "kept")], "doc_id long, text string, benchmark_text string")
+    assert [tuple(row) for row in drop_contaminated(docs, benchmark(spark)).collect()] == [(2, "clean", "kept")]
+
+
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 60])
+def test_random_texts_equal_brute_force(spark, monkeypatch, block_bytes):
     """Made-up texts of few words, so that windows recur in many places and items."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     rng = random.Random(2)
 
     def text(most):

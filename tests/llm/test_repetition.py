@@ -54,6 +54,13 @@ def test_pasted_blocks_and_clean_text(spark):
     assert {name for name, row in found.items() if row.kept} == {"headline", "clean"}
 
 
+def test_long_texts_may_quote_a_passage_twice(spark):
+    """Made-up texts: one passage of 150 words, twice, in a short and in a long text."""
+    quote = " ".join(f"q{i}" for i in range(150))
+    rows = [(n, f"{quote} {' '.join(f'w{i}' for i in range(n))} {quote}") for n in (1000, 5000)]
+    assert [row.doc_id for row in keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [5000]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = judge_quality(odd_docs).collect()
     assert len(rows) == 8

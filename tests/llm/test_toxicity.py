@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from periodica.llm.toxicity import FitOptions, fit, score_toxicity, drop_toxic, swapped
 
 OPTIONS = FitOptions(min_evidence=5)
@@ -40,6 +42,14 @@ def test_swapping():
     assert swapped("Nobody is named.") is None
 
 
+def test_a_text_gives_a_bounded_number_of_swaps(spark):
+    docs, labels = corpus(spark, biased=True)
+    repeated = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 3))
+    few, many = (fit(repeated, labels, FitOptions(min_evidence=5, max_swaps=n)) for n in (1, 20))
+    assert few.weights.keys() == many.weights.keys()
+    assert few.score("muslims met in town today.") < 0.5
+
+
 def test_odd_rows_and_no_labels(spark, odd_docs, no_docs):
     docs, labels = corpus(spark)
     model = fit(docs, labels, OPTIONS)
