@@ -32,6 +32,7 @@ from periodica.llm.batches import slices, struct_array, utf8
 WORD_START = re.compile(r"(?<=\S) (?=\S)")
 SLICE_BYTES = 1 << 18
 MAX_KNOWN = 6 << 20  # characters, with 20 more for each word
+LISTS_AT_ONCE = 256
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, groups binary, links array<bigint>"
 ALIGNED_ARROW = pa.struct([(name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_overlaps")]
                           + [("groups", pa.binary()), ("links", pa.list_(pa.int64()))])
@@ -224,13 +225,24 @@ def count_links(aligned: DataFrame) -> DataFrame:
     links, often = (counts.column(name).to_numpy() for name in ("link", "count"))
     best = np.zeros(int((links & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(best, links & 0xFFFFFFFF, often)
-    is_best = often == best[links & 0xFFFFFFFF]
+    is_best = (often == best[links & 0xFFFFFFFF]).astype(np.int64)
 
     @F.arrow_udf("n_links bigint, n_best bigint, count_sum bigint")
     def summed(column: pa.Array) -> pa.Array:
-        ends = np.r_[0, np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))]
-        at = np.searchsorted(links, column.flatten().to_numpy(zero_copy_only=False))
-        kind = pa.struct([(name, pa.int64()) for name in ("n_links", "n_best", "count_sum")])
-        return struct_array(kind, [np.diff(ends), *(np.diff(np.r_[0, np.cumsum(values[at])][ends]) for values in (is_best.astype(np.int64), often))])
+        return link_sums(column, links, is_best, often)
 
     return aligned.withColumn("_counted", summed("links")).select(*aligned.columns, "_counted.*")
+
+
+def link_sums(column: pa.Array, links: np.ndarray, is_best: np.ndarray, often: np.ndarray) -> pa.StructArray:
+    """Per list of links their number and the sums of ``is_best`` and ``often``, which go with the sorted ``links``.
+
+    A batch can hold thousands of long texts, so only some lists at a time are looked up.
+    """
+    sums = [np.zeros((3, 0), np.int64)]
+    for first in range(0, len(column), LISTS_AT_ONCE):
+        some = column.slice(first, LISTS_AT_ONCE)
+        ends = np.r_[0, np.cumsum(some.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))]
+        at = np.searchsorted(links, some.flatten().to_numpy(zero_copy_only=False))
+        sums.append(np.stack([np.diff(ends), *(np.diff(np.r_[0, np.cumsum(values[at])][ends]) for values in (is_best, often))]))
+    return struct_array(pa.struct([(name, pa.int64()) for name in ("n_links", "n_best", "count_sum")]), list(np.hstack(sums)))

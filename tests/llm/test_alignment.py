@@ -1,13 +1,16 @@
 """Token alignment against comparing every pair of tokens, text by text."""
 
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from periodica.llm.alignment import TokenizerFiles, align_tokens, count_links
+from periodica.llm.alignment import TokenizerFiles, align_tokens, count_links, link_sums
 from periodica.llm.bpe import read_ranks
 
 DOCS = "doc_id long, text string"
@@ -82,3 +85,15 @@ def test_empty_table_long_text_and_clashing_columns(spark, files):
     docs = spark.createDataFrame([(1, "word and other words " * 20_000, "x", 2)], DOCS + ", links string, n_a int")
     row = count_links(align_tokens(docs, files).checkpoint()).first()
     assert row.n_a >= 80_000 and row.n_links == row.n_groups == row.n_best
+
+
+def test_links_of_a_large_batch_are_summed_a_few_texts_at_a_time():
+    links, often = np.arange(10), np.arange(10) + 1
+    column = pa.array([None, []] + [[1, 3, 3]]).take(pa.array([0, 1] + [2] * 500))
+    assert [tuple(row.values()) for row in link_sums(column, links, often % 2, often).to_pylist()] == [(0, 0, 0)] * 2 + [(3, 0, 10)] * 500
+    large = pa.ListArray.from_arrays(np.arange(0, 2_000_001, 200, dtype=np.int32), np.arange(2_000_000) % 10)
+    tracemalloc.start()
+    assert link_sums(large, links, often % 2, often).field("n_links").to_pylist() == [200] * 10_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < large.nbytes / 2
