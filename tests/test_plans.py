@@ -1,7 +1,11 @@
 """Physical plans: pushed filters, pruned columns, broadcast join, JVM-side parsing."""
 
+import datetime as dt
+
 from periodica.layout import DEFAULT_LAYOUT as LAYOUT
 from periodica.operators import reports as R
+from periodica.operators.reconcile import disagreeing_observations
+from periodica.operators.series import in_years_of
 from periodica.plans import refresh as RF
 from periodica.sources.tables import landing_zone
 
@@ -30,3 +34,22 @@ def test_best_year_has_map_side_partial_aggregation(spark, sf001):
     best = R.report_best_year(RF.newest_observations(landing_zone(spark, sf001), LAYOUT))
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan
+
+
+DAY = dt.date(2026, 1, 1)
+OBSERVATIONS = "ingest_date date, series_id string, year int, period string, value double"
+
+
+def test_sector_files_and_all_data_move_once(spark):
+    lines = spark.createDataFrame([("p", "A 2020 Q01 1")], "source_path string, value string")
+    plan = _plan(disagreeing_observations(lines, lines, [("p", DAY, "s")], [("p", DAY, "a")]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+
+
+def test_only_years_of_the_recent_file_are_compared(spark):
+    next_day = DAY + dt.timedelta(1)
+    history = spark.createDataFrame([(day, "A", year, "Q01", 1.0) for day in (DAY, next_day) for year in (1990, 2020, None)], OBSERVATIONS)
+    recent = spark.createDataFrame([(DAY, "B", 2020, "Q02", 2.0), (next_day, "B", None, None, None)], OBSERVATIONS)
+    assert {(row.ingest_date, row.year) for row in in_years_of(history, recent).collect()} == {(DAY, 2020), (next_day, None)}
