@@ -7,6 +7,7 @@ from periodica.operators import reports as R
 from periodica.operators.reconcile import disagreeing_observations
 from periodica.operators.series import in_years_of
 from periodica.plans import refresh as RF
+from periodica.sinks.versions import SeriesVersions
 from periodica.sources.tables import landing_zone
 
 
@@ -46,6 +47,13 @@ def test_sector_files_and_all_data_move_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
+def test_versions_group_once_by_hash(spark, scratch):
+    table = SeriesVersions(spark, f"{scratch}/versions")
+    rows = spark.createDataFrame([(DAY, "A", 2020, "Q01", 1.0)], OBSERVATIONS)
+    table.add(rows, DAY)
+    plan = _plan(table.versions_at(rows, DAY + dt.timedelta(1)))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan
+
 
 
 def test_only_years_of_the_recent_file_are_compared(spark):
