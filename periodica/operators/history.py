@@ -171,10 +171,14 @@ def revision_size_by_age(history: DataFrame, dates: list[dt.date], least: float
     """Sizes of quarterly value revisions between consecutive snapshots, by the observation's age in quarters.
 
     ``dates`` are all snapshot dates in order.  Quartiles are exact: Spark counts
-    equal sizes before it ranks them.
+    equal sizes before it ranks them.  Rows move once, by key: each later step
+    groups by that key and more.
     """
-    quarterly = history.where(F.col("year").isNotNull() & F.col("period").isin(list(R.QUARTERS)))
-    values = distinct_value_means(quarterly, *KEY, "ingest_date")
+    counts = F.col("year").isNotNull() & F.col("period").isin(list(R.QUARTERS)) & F.col("value").isNotNull()
+    # An array of one or no observation: a plain filter would be tested below the parse and split each line again.
+    quarterly = (history.select("ingest_date", F.explode(F.array_compact(F.array(F.when(counts, F.struct(*KEY, "value"))))).alias("_o"))
+                 .select("ingest_date", "_o.*"))
+    values = distinct_value_means(quarterly.repartition(*KEY), *KEY, "ingest_date")
     by_date = Window.partitionBy(*KEY).orderBy("ingest_date")
     pairs = history.sparkSession.createDataFrame(list(zip(dates, dates[1:])), "_before date, ingest_date date")
     changes = (values.select("*", F.lag("ingest_date").over(by_date).alias("_before"),

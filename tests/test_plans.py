@@ -3,9 +3,10 @@
 import datetime as dt
 
 from periodica.layout import DEFAULT_LAYOUT as LAYOUT
+from periodica.operators import history as H
 from periodica.operators import reports as R
 from periodica.operators.reconcile import disagreeing_observations
-from periodica.operators.series import in_years_of
+from periodica.operators.series import in_years_of, parse_time_series
 from periodica.plans import refresh as RF
 from periodica.sinks.versions import SeriesVersions
 from periodica.sources.tables import landing_zone
@@ -55,6 +56,11 @@ def test_versions_group_once_by_hash(spark, scratch):
     assert plan.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in plan
 
 
+def test_revisions_move_once_and_split_lines_once(spark):
+    lines = spark.createDataFrame([(DAY, "A 2020 Q01 1")], "ingest_date date, value string")
+    plan = _plan(H.revision_size_by_age(parse_time_series(lines, keep=["ingest_date"]), [DAY, DAY + dt.timedelta(1)]))
+    assert plan.count("Exchange hashpartitioning(series_id") == 1 and plan.count("split(") == 1
+
 
 def test_only_years_of_the_recent_file_are_compared(spark):
     next_day = DAY + dt.timedelta(1)
