@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from periodica.functions import paths as P
 from periodica.layout import DEFAULT_LAYOUT
 from periodica.operators import reports as R
-from periodica.operators.series import parse_time_series, tag_files
+from periodica.operators.series import in_years_of, parse_time_series, tag_files
 
 KEY = ["series_id", "year", "period"]
 
@@ -120,7 +120,8 @@ def latest_vs_alldata(lines: DataFrame, layout=None, latest_file: str = "pr.data
     the daily job parses its data file and reduced to one value per
     (day, key) and file (non-null year and period, values rounded to three
     decimals), in one aggregation.  A row per key of the recent file whose
-    all-data value differs (``differs``) or is absent (``missing``).
+    all-data value differs (``differs``) or is absent (``missing``).  Of the
+    all-data file only years that the recent file has are grouped.
     """
     layout = layout or DEFAULT_LAYOUT
     uri = layout.dataset_uri(layout.series_dataset)
@@ -136,9 +137,15 @@ def latest_vs_alldata(lines: DataFrame, layout=None, latest_file: str = "pr.data
     for r in files:
         kinds.setdefault(r["d"], set()).add(r["f"])
     chosen = [(r["source_path"], r["d"], r["f"] == latest_file) for r in files if len(kinds[r["d"]]) == 2]
-    picked = tag_files(lines.select("source_path", "value"), chosen,
-                       "source_path string, ingest_date date, is_latest boolean")
-    obs = parse_time_series(picked, keep=["ingest_date", "is_latest"])
+
+    def parsed(is_latest: bool) -> DataFrame:
+        picked = tag_files(lines.select("source_path", "value"), [file[:2] for file in chosen if file[2] == is_latest],
+                           "source_path string, ingest_date date")
+        return parse_time_series(picked, keep=["ingest_date"])
+
+    latest = parsed(True)
+    obs = latest.withColumn("is_latest", F.lit(True)).union(
+        in_years_of(parsed(False), latest).withColumn("is_latest", F.lit(False)))
     per = (obs.groupBy("ingest_date", *KEY)
            .agg(F.round(F.sum(F.when(F.col("is_latest"), F.col("value"))), 3).alias("latest_value"),
                 F.round(F.sum(F.when(~F.col("is_latest"), F.col("value"))), 3).alias("alldata_value"),
